@@ -1,0 +1,46 @@
+"""Each sync step and the whole sync against its reference SQL at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from termsync.plans import sync as sync_jobs
+from termsync.plans import sync_steps
+from termsync.plans.sql import reference_sql
+from tests.helpers import assert_same_bag, spark_rows, sql_rows
+
+STEP_JOBS = [
+    "next_concept_id",
+    "assign_concept_ids",
+    "prune_vocabularies",
+    "register_vocabularies",
+    "stale_concepts",
+    "delete_concepts",
+    "resolve_targets",
+    "new_concepts",
+    "changed_concepts",
+    "concept_changeset",
+    "merge_conflicts",
+    "purge_custom_relationships",
+    "purge_orphan_relationships",
+    "maps_to_edges",
+    "maps_from_edges",
+    "rebuild_relationships",
+]
+
+
+@pytest.mark.parametrize("name", STEP_JOBS)
+def test_step_matches_sql(spark, duck001, sf001, name):
+    df = getattr(sync_steps, name)(spark, sf001)
+    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql(name)), name)
+
+
+def test_merge_concepts_equals_sync_concept_sql(spark, duck001, sf001):
+    df = sync_steps.merge_concepts(spark, sf001)
+    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql("sync_concept")), "merge")
+
+
+@pytest.mark.parametrize("name", ["sync_vocabulary", "sync_concept", "sync_concept_relationship"])
+def test_sync_matches_sql(spark, duck001, sf001, name):
+    df = getattr(sync_jobs, name)(spark, sf001)
+    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql(name)), name)
