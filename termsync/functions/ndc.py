@@ -15,54 +15,59 @@ unknown) is invalid.  Only ASCII digits count; white space around the code is ig
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsync.functions.text import strip_ws
 
 INVALID = "invalid"
 
-# Layout name and the full-match pattern of each accepted way of writing a code.
-LAYOUTS = [
-    ("4-4-2", r"^[0-9]{4}-[0-9]{4}-[0-9]{2}$"),
-    ("5-3-2", r"^[0-9]{5}-[0-9]{3}-[0-9]{2}$"),
-    ("5-4-1", r"^[0-9]{5}-[0-9]{4}-[0-9]{1}$"),
-    ("5-4-2", r"^[0-9]{5}-[0-9]{4}-[0-9]{2}$"),
-    ("11-digit", r"^[0-9]{11}$"),
-]
+# Dashed layouts by the lengths of their three digit groups.
+DASHED_LAYOUTS = {"442": "4-4-2", "532": "5-3-2", "541": "5-4-1", "542": "5-4-2"}
+ELEVEN_DIGITS = "11-digit"
 
-_DASHED = r"^([0-9]{4,5})-([0-9]{3,4})-([0-9]{1,2})$"
-_PLAIN = r"^([0-9]{5})([0-9]{4})([0-9]{2})$"
+_DASHED = r"^[0-9]{4,5}-[0-9]{3,4}-[0-9]{1,2}$"
+_PLAIN = r"^[0-9]{11}$"
+_WIDTHS = (5, 4, 2)
 
 
-def ndc_layout(raw: Column) -> Column:
-    """Layout name of a raw drug code, ``'invalid'`` when it fits none."""
-    value = strip_ws(raw)
-    expr = None
-    for name, pattern in LAYOUTS:
-        cond = value.rlike(pattern)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+def _shape_of(value: Column) -> Column:
+    """``'11'`` for eleven plain digits, the three group lengths (such as ``'442'``)
+    for dashed digit groups of plausible sizes, else NULL."""
+    groups = F.split(value, "-")
+    lengths = F.concat(*[F.length(F.get(groups, i)).cast("string") for i in range(3)])
+    return F.when(value.rlike(_PLAIN), F.lit("11")).when(value.rlike(_DASHED), lengths)
+
+
+def _layout_from_shape(shape: Column) -> Column:
+    expr = F.when(shape == F.lit("11"), F.lit(ELEVEN_DIGITS))
+    for lengths, name in DASHED_LAYOUTS.items():
+        expr = expr.when(shape == F.lit(lengths), F.lit(name))
     return expr.otherwise(F.lit(INVALID))
 
 
-def ndc_542(raw: Column, layout: Column | None = None) -> Column:
-    """The 5-4-2 form with dashes, NULL for invalid codes."""
-    value = strip_ws(raw)
-    layout = ndc_layout(raw) if layout is None else layout
+def _layout_of(value: Column) -> Column:
+    return _layout_from_shape(_shape_of(value))
 
-    def dashed(group: int, width: int) -> Column:
-        return F.lpad(F.regexp_extract(value, _DASHED, group), width, "0")
 
-    def plain(group: int) -> Column:
-        return F.regexp_extract(value, _PLAIN, group)
+def _padded_groups(value: Column, layout: Column) -> list[Column]:
+    """The three groups of a valid code, each padded to its 5-4-2 width."""
+    groups = F.split(value, "-")
+    dashed = [F.lpad(F.get(groups, i), w, "0") for i, w in enumerate(_WIDTHS)]
+    plain = [F.substring(value, 1, 5), F.substring(value, 6, 4), F.substring(value, 10, 2)]
+    return [F.when(layout == F.lit(ELEVEN_DIGITS), p).otherwise(d) for p, d in zip(plain, dashed)]
 
-    padded = F.concat_ws("-", dashed(1, 5), dashed(2, 4), dashed(3, 2))
-    split = F.concat_ws("-", plain(1), plain(2), plain(3))
-    return (
-        F.when(layout == F.lit(INVALID), F.lit(None).cast("string"))
-        .when(layout == F.lit("11-digit"), split)
-        .otherwise(padded)
-    )
+
+def ndc_layout(raw: Column) -> Column:
+    """Layout name of a raw drug code, ``'invalid'`` when it fits none."""
+    return _layout_of(strip_ws(raw))
+
+
+def ndc_542(raw: Column) -> Column:
+    """The 5-4-2 form with dashes, NULL for invalid codes."""
+    value = strip_ws(raw)
+    layout = _layout_of(value)
+    return F.when(layout != F.lit(INVALID), F.concat_ws("-", *_padded_groups(value, layout)))
 
 
 def ndc_key(ndc542: Column) -> Column:
@@ -70,11 +75,23 @@ def ndc_key(ndc542: Column) -> Column:
     return F.regexp_replace(ndc542, "-", "")
 
 
-def with_ndc_columns(df, raw_col: str = "drug_source_value"):
-    """Add ``ndc_layout``, ``ndc_542`` and ``ndc_key`` computed from ``raw_col``."""
-    layout = ndc_layout(F.col(raw_col))
+def with_ndc_columns(df: DataFrame, raw_col: str = "drug_source_value") -> DataFrame:
+    """Add ``ndc_layout``, ``ndc_542`` and ``ndc_key`` computed from ``raw_col``.
+
+    The trimmed code and the layout are computed once each, as columns, so the
+    optimiser keeps them in separate projections instead of repeating the string work
+    in every expression that uses them.
+    """
+    value, layout = F.col("_ndc_value"), F.col("ndc_layout")
+    staged = (
+        df.withColumn("_ndc_value", strip_ws(F.col(raw_col)))
+        .withColumn("_ndc_shape", _shape_of(value))
+        .withColumn("ndc_layout", _layout_from_shape(F.col("_ndc_shape")))
+    )
+    groups = _padded_groups(value, layout)
+    valid = layout != F.lit(INVALID)
     return (
-        df.withColumn("ndc_layout", layout)
-        .withColumn("ndc_542", ndc_542(F.col(raw_col), F.col("ndc_layout")))
-        .withColumn("ndc_key", ndc_key(F.col("ndc_542")))
+        staged.withColumn("ndc_542", F.when(valid, F.concat_ws("-", *groups)))
+        .withColumn("ndc_key", F.when(valid, F.concat(*groups)))
+        .drop("_ndc_value", "_ndc_shape")
     )

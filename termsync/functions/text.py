@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 # Unicode-aware white space (tabs and no-break spaces included), as Java regex.
 _WS = r"(?U)\s"
+# The same white space as a character set: the Unicode White_Space characters.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` only removes
     spaces)."""
-    return F.regexp_replace(col, rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column) -> Column:
