@@ -17,6 +17,7 @@ from termsync.config import VALID_END, VALID_START, SyncConfig
 from termsync.functions.predicates import differs, equal, matches_prefix
 from termsync.operators.ids import assign_dense_ids, next_concept_id_value
 from termsync.schemas import CONCEPT_COLUMNS
+from termsync.sources.workspace import materialize
 
 
 class MergeConflictError(RuntimeError):
@@ -125,21 +126,30 @@ def _concept_row(id_col):
 
 
 def inserts_after_delete(
-    remaining: DataFrame, source_map: DataFrame, start: int, cfg: SyncConfig = SyncConfig()
+    remaining: DataFrame,
+    source_map: DataFrame,
+    start: int,
+    cfg: SyncConfig = SyncConfig(),
+    resolved: DataFrame | None = None,
 ) -> DataFrame:
-    """New concepts against the post-delete table ``remaining``, ids from ``start``."""
-    resolved = resolve_targets(source_map, remaining)
+    """New concepts against the post-delete table ``remaining``, ids from ``start``.
+    ``resolved`` may pass in ``resolve_targets(source_map, remaining)`` when it is
+    already materialised."""
+    resolved = resolve_targets(source_map, remaining) if resolved is None else resolved
     unknown = resolved.join(_concept_keys(remaining), _map_matches_key(cfg), "left_anti")
     numbered = assign_dense_ids(unknown, start, _ORDER, id_col="_new_id")
     return numbered.select(*_concept_row(F.col("_new_id")))
 
 
 def updates_after_delete(
-    remaining: DataFrame, source_map: DataFrame, cfg: SyncConfig = SyncConfig()
+    remaining: DataFrame,
+    source_map: DataFrame,
+    cfg: SyncConfig = SyncConfig(),
+    resolved: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct update rows for concepts whose target now has another domain or
     class; they keep their ids."""
-    resolved = resolve_targets(source_map, remaining)
+    resolved = resolve_targets(source_map, remaining) if resolved is None else resolved
     existing = remaining.select(
         F.col("concept_id").alias("_e_id"),
         F.col("concept_name").alias("_k_name"),
@@ -221,14 +231,18 @@ def sync_concept_table(
     """Run the concept part of a sync.
 
     Returns the new concept table and the intermediate tables (``stale``,
-    ``remaining``, ``inserts``, ``updates``, ``changes``).  The change set is
-    checkpointed to the shared folder, checked for conflicts and then merged.
+    ``remaining``, ``inserts``, ``updates``, ``changes``).  The post-delete table and
+    the resolved map rows are each used by several steps, so they are written to the
+    shared folder once instead of being recomputed (each is a shuffle join).  Inserts
+    are fixed once their ids are assigned, updates are written, and the change set is
+    checked for conflicts before it is merged.
     """
     start = next_concept_id_value(concept, cfg.id_floor)
     stale = stale_concepts(concept, source_map, cfg)
-    remaining = delete_concepts(concept, stale)
-    inserts = inserts_after_delete(remaining, source_map, start, cfg).checkpoint(eager=True)
-    updates = updates_after_delete(remaining, source_map, cfg).checkpoint(eager=True)
+    remaining = materialize(delete_concepts(concept, stale), "sync_remaining_concepts")
+    resolved = materialize(resolve_targets(source_map, remaining), "sync_resolved_map")
+    inserts = inserts_after_delete(remaining, source_map, start, cfg, resolved)
+    updates = materialize(updates_after_delete(remaining, source_map, cfg, resolved), "sync_updates")
     changes = inserts.unionByName(updates)
     merged = merge_concepts(remaining, changes, check=True)
     return merged, {

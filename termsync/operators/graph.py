@@ -1,7 +1,7 @@
 """Graph jobs over concept edges and map links, as iterated joins.
 
 Each iteration is a join and an aggregate over the whole edge set, so the work is
-spread over the cluster.  Every new frontier is checkpointed to the shared folder:
+spread over the cluster.  Every new frontier is written to the shared folder:
 lineage stays short and a lost executor costs one step, not the whole loop.  The
 Spark driver only decides whether another iteration is needed.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsync.sources.workspace import materialize
+
 
 def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a path of one or more edges, with the length
@@ -22,8 +24,8 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
     search because no new pair can be found.
     """
     step = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    step = step.checkpoint(eager=True)
-    frontier = step.withColumn("levels", F.lit(1)).checkpoint(eager=True)
+    step = materialize(step, "closure_edges")
+    frontier = materialize(step.withColumn("levels", F.lit(1)), "closure_level")
     found = [frontier]
     level = 1
     while max_levels is None or level < max_levels:
@@ -37,10 +39,9 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
             .select("src", "dst")
             .distinct()
         )
-        new = (
-            extended.join(known.select("src", "dst"), ["src", "dst"], "left_anti")
-            .withColumn("levels", F.lit(level))
-            .checkpoint(eager=True)
+        new = materialize(
+            extended.join(known.select("src", "dst"), ["src", "dst"], "left_anti").withColumn("levels", F.lit(level)),
+            "closure_level",
         )
         if new.isEmpty():
             break
@@ -92,7 +93,8 @@ def mapping_components(source_map: DataFrame) -> DataFrame:
     """
     links = source_map.where(
         F.col("target_concept_id").isNotNull() & (F.col("target_concept_id") != F.lit(0))
-    ).select("source_vocabulary_id", "source_code", "target_concept_id").distinct().checkpoint(eager=True)
+    ).select("source_vocabulary_id", "source_code", "target_concept_id").distinct()
+    links = materialize(links, "component_links")
     keys = ["source_vocabulary_id", "source_code"]
 
     def code_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -100,14 +102,12 @@ def mapping_components(source_map: DataFrame) -> DataFrame:
         cond = F.col("source_vocabulary_id").eqNullSafe(F.col("_v")) & (F.col("source_code") == F.col("_c"))
         return left.join(r, cond).drop("_v", "_c")
 
-    labels = links.groupBy(*keys).agg(F.min("target_concept_id").alias("label")).checkpoint(eager=True)
+    labels = materialize(links.groupBy(*keys).agg(F.min("target_concept_id").alias("label")), "component_labels")
     while True:
         per_target = code_join(links, labels).groupBy("target_concept_id").agg(F.min("label").alias("_tlabel"))
-        new_labels = (
-            links.join(per_target, "target_concept_id")
-            .groupBy(*keys)
-            .agg(F.min("_tlabel").alias("label"))
-            .checkpoint(eager=True)
+        new_labels = materialize(
+            links.join(per_target, "target_concept_id").groupBy(*keys).agg(F.min("_tlabel").alias("label")),
+            "component_labels",
         )
         old = labels.select(F.col("source_vocabulary_id").alias("_v"), F.col("source_code").alias("_c"), F.col("label").alias("_old"))
         dropped = new_labels.join(

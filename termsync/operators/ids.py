@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsync.config import ID_FLOOR
+from termsync.sources.workspace import materialize
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
@@ -45,9 +46,9 @@ def assign_dense_ids(
     Strings compare by their UTF-8 bytes.  Rows equal in every ``order`` column may
     receive their ids in any order among themselves.  A unique tie-breaker is added
     to the range-partitioning key, so even a key held by a large share of the rows is
-    spread over many tasks.  The numbered rows are checkpointed to the shared folder
-    before the partition sizes are counted, so both passes see the same partitioning
-    even if executors are lost in between.
+    spread over many tasks.  The numbered rows are written to the shared folder before
+    the partition sizes are counted, so both passes see the same numbering even if
+    executors are lost in between.
     """
     spark = df.sparkSession
     n = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -59,8 +60,8 @@ def assign_dense_ids(
         .sortWithinPartitions(*keys, F.col("_tie"))
         .withColumn("_pos", F.monotonically_increasing_id())
         .drop("_tie")
-        .checkpoint(eager=True)
     )
+    numbered = materialize(numbered, "dense_ids")
     part = F.shiftright(F.col("_pos"), _PARTITION_SHIFT)
     numbered = numbered.withColumn("_part", part).withColumn(
         "_local", F.col("_pos") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)

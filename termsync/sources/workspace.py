@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +34,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the shared folder for one run of a job."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/termsync/{label}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below the shared folder and read it
+    back, cutting its lineage.
+
+    Compared with ``DataFrame.checkpoint`` this is one job instead of two (no second
+    pass to write the checkpoint), the data is compressed and columnar, and later
+    reads only load the columns they use.  The folder is on shared storage, so the
+    result survives the loss of any executor.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
