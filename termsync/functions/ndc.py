@@ -31,43 +31,53 @@ _PLAIN = r"^[0-9]{11}$"
 _WIDTHS = (5, 4, 2)
 
 
-def _shape_of(value: Column) -> Column:
-    """``'11'`` for eleven plain digits, the three group lengths (such as ``'442'``)
-    for dashed digit groups of plausible sizes, else NULL."""
-    groups = F.split(value, "-")
-    lengths = F.concat(*[F.length(F.get(groups, i)).cast("string") for i in range(3)])
-    return F.when(value.rlike(_PLAIN), F.lit("11")).when(value.rlike(_DASHED), lengths)
-
-
-def _layout_from_shape(shape: Column) -> Column:
-    expr = F.when(shape == F.lit("11"), F.lit(ELEVEN_DIGITS))
-    for lengths, name in DASHED_LAYOUTS.items():
-        expr = expr.when(shape == F.lit(lengths), F.lit(name))
-    return expr.otherwise(F.lit(INVALID))
-
-
-def _layout_of(value: Column) -> Column:
-    return _layout_from_shape(_shape_of(value))
-
+class _Parts:
+    """Row-level pieces of a trimmed code ``value``.
+
+    Every output is a single ``CASE`` over two plain tests (eleven digits; dashed
+    groups of an accepted shape).  Keeping the tests flat matters: filters such as
+    ``ndc_key IS NOT NULL`` that Spark infers for joins are pushed below these
+    projections, and nested ``CASE`` expressions would be expanded there branch by
+    branch.
+    """
 
-def _padded_groups(value: Column, layout: Column) -> list[Column]:
-    """The three groups of a valid code, each padded to its 5-4-2 width."""
-    groups = F.split(value, "-")
-    dashed = [F.lpad(F.get(groups, i), w, "0") for i, w in enumerate(_WIDTHS)]
-    plain = [F.substring(value, 1, 5), F.substring(value, 6, 4), F.substring(value, 10, 2)]
-    return [F.when(layout == F.lit(ELEVEN_DIGITS), p).otherwise(d) for p, d in zip(plain, dashed)]
+    def __init__(self, value: Column):
+        self.value = value
+        groups = F.split(value, "-")
+        self.groups = [F.get(groups, i) for i in range(3)]
+        self.shape = F.concat(*[F.length(g).cast("string") for g in self.groups])
+        self.plain = value.rlike(_PLAIN)
+        self.dashed = value.rlike(_DASHED) & F.array_contains(
+            F.array(*[F.lit(k) for k in DASHED_LAYOUTS]), self.shape
+        )
+        self.padded = [F.lpad(g, w, "0") for g, w in zip(self.groups, _WIDTHS)]
+        self.split_plain = [F.substring(value, 1, 5), F.substring(value, 6, 4), F.substring(value, 10, 2)]
+
+    def layout(self) -> Column:
+        names = F.create_map(*[x for k, v in DASHED_LAYOUTS.items() for x in (F.lit(k), F.lit(v))])
+        return (
+            F.when(self.plain, F.lit(ELEVEN_DIGITS))
+            .when(self.dashed, F.try_element_at(names, self.shape))
+            .otherwise(F.lit(INVALID))
+        )
+
+    def form_542(self) -> Column:
+        return F.when(self.plain, F.concat_ws("-", *self.split_plain)).when(
+            self.dashed, F.concat_ws("-", *self.padded)
+        )
+
+    def key(self) -> Column:
+        return F.when(self.plain, self.value).when(self.dashed, F.concat(*self.padded))
 
 
 def ndc_layout(raw: Column) -> Column:
     """Layout name of a raw drug code, ``'invalid'`` when it fits none."""
-    return _layout_of(strip_ws(raw))
+    return _Parts(strip_ws(raw)).layout()
 
 
 def ndc_542(raw: Column) -> Column:
     """The 5-4-2 form with dashes, NULL for invalid codes."""
-    value = strip_ws(raw)
-    layout = _layout_of(value)
-    return F.when(layout != F.lit(INVALID), F.concat_ws("-", *_padded_groups(value, layout)))
+    return _Parts(strip_ws(raw)).form_542()
 
 
 def ndc_key(ndc542: Column) -> Column:
@@ -78,20 +88,13 @@ def ndc_key(ndc542: Column) -> Column:
 def with_ndc_columns(df: DataFrame, raw_col: str = "drug_source_value") -> DataFrame:
     """Add ``ndc_layout``, ``ndc_542`` and ``ndc_key`` computed from ``raw_col``.
 
-    The trimmed code and the layout are computed once each, as columns, so the
-    optimiser keeps them in separate projections instead of repeating the string work
-    in every expression that uses them.
+    The trimmed code is computed once, as a column, and shared by the three outputs.
     """
-    value, layout = F.col("_ndc_value"), F.col("ndc_layout")
-    staged = (
-        df.withColumn("_ndc_value", strip_ws(F.col(raw_col)))
-        .withColumn("_ndc_shape", _shape_of(value))
-        .withColumn("ndc_layout", _layout_from_shape(F.col("_ndc_shape")))
-    )
-    groups = _padded_groups(value, layout)
-    valid = layout != F.lit(INVALID)
+    parts = _Parts(F.col("_ndc_value"))
     return (
-        staged.withColumn("ndc_542", F.when(valid, F.concat_ws("-", *groups)))
-        .withColumn("ndc_key", F.when(valid, F.concat(*groups)))
-        .drop("_ndc_value", "_ndc_shape")
+        df.withColumn("_ndc_value", strip_ws(F.col(raw_col)))
+        .withColumn("ndc_layout", parts.layout())
+        .withColumn("ndc_542", parts.form_542())
+        .withColumn("ndc_key", parts.key())
+        .drop("_ndc_value")
     )
