@@ -253,3 +253,40 @@ def sync_concept_table(
         "changes": changes,
         "start": start,
     }
+
+
+def sync_preview_by_vocabulary(
+    concept: DataFrame, source_map: DataFrame, cfg: SyncConfig = SyncConfig()
+) -> DataFrame:
+    """Dry run of the concept step, per vocabulary: rows before, deleted, inserted,
+    updated and after.  Nothing is written and no ids are assigned, so it is cheap to
+    run before a sync; a NULL vocabulary is one group."""
+    stale_ids = stale_concepts(concept, source_map, cfg).select(F.col("concept_id").alias("_sid")).distinct()
+    remaining = delete_concepts(concept, stale_concepts(concept, source_map, cfg))
+    resolved = resolve_targets(source_map, remaining)
+    inserts = resolved.join(_concept_keys(remaining), _map_matches_key(cfg), "left_anti")
+    updates = updates_after_delete(remaining, source_map, cfg, resolved)
+    overwritten = remaining.join(
+        updates.select(F.col("concept_id").alias("_uid")).distinct(), F.col("concept_id") == F.col("_uid"), "left_semi"
+    )
+    before = concept.groupBy("vocabulary_id").agg(F.count(F.lit(1)).alias("n_before"))
+    deleted = (
+        concept.join(stale_ids, F.col("concept_id") == F.col("_sid"), "left_semi")
+        .groupBy("vocabulary_id")
+        .agg(F.count(F.lit(1)).alias("n_deleted"))
+    )
+    inserted = inserts.groupBy(F.col("source_vocabulary_id").alias("vocabulary_id")).agg(
+        F.count(F.lit(1)).alias("n_inserted")
+    )
+    updated = overwritten.groupBy("vocabulary_id").agg(F.count(F.lit(1)).alias("n_updated"))
+    out = before
+    for part in (deleted, inserted, updated):
+        other = part.withColumnRenamed("vocabulary_id", "_v")
+        out = out.join(other, F.col("vocabulary_id").eqNullSafe(F.col("_v")), "full_outer").select(
+            F.coalesce(F.col("vocabulary_id"), F.col("_v")).alias("vocabulary_id"),
+            *[c for c in out.columns if c != "vocabulary_id"],
+            *[c for c in other.columns if c != "_v"],
+        )
+    counts = ["n_before", "n_deleted", "n_inserted", "n_updated"]
+    out = out.select("vocabulary_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return out.withColumn("n_after", F.col("n_before") - F.col("n_deleted") + F.col("n_inserted"))

@@ -99,3 +99,9 @@ def maps_from_edges(spark: SparkSession, tables_dir: str, cfg: SyncConfig | None
 def rebuild_relationships(spark: SparkSession, tables_dir: str, cfg: SyncConfig | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return R.rebuild_relationships(t.concept_relationship, t.concept, t.source_to_concept_map, _cfg(cfg))
+
+
+def sync_preview_by_vocabulary(spark: SparkSession, tables_dir: str, cfg: SyncConfig | None = None) -> DataFrame:
+    """What the next sync would do to the concept table, per vocabulary, without running it."""
+    t = Tables(spark, tables_dir)
+    return C.sync_preview_by_vocabulary(t.concept, t.source_to_concept_map, _cfg(cfg))

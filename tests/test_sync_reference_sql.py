@@ -26,6 +26,7 @@ STEP_JOBS = [
     "maps_to_edges",
     "maps_from_edges",
     "rebuild_relationships",
+    "sync_preview_by_vocabulary",
 ]
 
 
