@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from dataclasses import dataclass, replace
 
-# Session setting that pins the run date of jobs that do not receive one explicitly.
+# Session setting, then environment variable, that pin the run date of jobs that do
+# not receive one explicitly.
 RUN_DATE_CONF = "spark.termsync.runDate"
+RUN_DATE_ENV = "TERMSYNC_RUN_DATE"
 
 # Constants of the sync: custom ids start here, and generated rows carry this
 # validity interval.
@@ -27,7 +30,8 @@ class SyncConfig:
     reference_tag   ``vocabulary_reference`` of vocabularies the sync registers
     id_floor        first custom concept id
     run_date        date written as ``vocabulary_version`` of registered vocabularies;
-                    ``None`` means the session's ``spark.termsync.runDate`` or today
+                    ``None`` means the session's ``spark.termsync.runDate``, else the
+                    ``TERMSYNC_RUN_DATE`` environment variable, else today
     reverse_label   relationship id of the reverse mapping edge
     literal_prefix  match the prefix literally instead of as a ``LIKE`` pattern, so
                     ``_`` is not a wildcard
@@ -50,6 +54,8 @@ class SyncConfig:
         value = self.run_date
         if value is None and spark is not None:
             value = spark.conf.get(RUN_DATE_CONF, None)
+        if value is None:
+            value = os.environ.get(RUN_DATE_ENV) or None
         if value is None:
             value = _dt.date.today()
         if isinstance(value, _dt.date):

@@ -8,20 +8,32 @@ directory (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if the session names none."""
+    """The session's shared checkpoint folder.
+
+    With a ``local`` master every executor runs in one process on one machine, so a
+    folder of that machine is shared by all of them; if the session names none, one
+    is created and set as the checkpoint folder.  On a cluster a missing setting is
+    an error.
+    """
     path = None
+    context = None
     try:
-        path = spark.sparkContext.getCheckpointDir()
+        context = spark.sparkContext
+        path = context.getCheckpointDir()
     except Exception:  # Spark Connect sessions have no SparkContext
         path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and context is not None and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="termsync-"))
+        path = context.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "termsync needs a shared folder: set spark.checkpoint.dir (or call "
