@@ -95,25 +95,8 @@ def unresolved_codes(source_map: DataFrame, concept: DataFrame) -> DataFrame:
     )
 
 
-def suggest_target_concepts(
-    source_map: DataFrame, concept: DataFrame, top: int = 3, seed_per_word: int = 64
-) -> DataFrame:
-    """For each unresolved code, the ``top`` valid standard concepts whose names share
-    the most words with its description (Jaccard similarity of word sets; ties go to
-    the smaller concept id).  Exact.
-
-    Joining every code to every concept that shares a word grows with the square of
-    the data when words are common.  Instead:
-
-    1. each code gets a threshold ``t``: the ``top``-th best similarity among a bounded
-       seed of real candidates (concepts holding its rarest word), which is a lower
-       bound of the true ``top``-th best;
-    2. a concept reaches ``t`` only if it holds at least ``ceil(t * |Q|)`` of the
-       code's ``|Q|`` words, so it must hold one of the code's
-       ``|Q| - ceil(t * |Q|) + 1`` rarest words, and its size ``m`` must lie within
-       ``t * |Q| <= m <= |Q| / t``; only such pairs are generated;
-    3. the generated pairs are scored exactly and ranked.
-    """
+def _suggestion_inputs(source_map: DataFrame, concept: DataFrame):
+    """Codes with their word sets, candidates with theirs, and the inverted index."""
     codes = (
         unresolved_codes(source_map, concept)
         .withColumn("_qw", word_set(F.col("source_code_description")))
@@ -126,49 +109,75 @@ def suggest_target_concepts(
         .where(F.col("_cw").isNotNull() & (F.size("_cw") > 0))
     )
     index = candidates.select("concept_id", F.size("_cw").alias("_m"), F.explode("_cw").alias("_w"))
-    rarity = index.groupBy("_w").agg(F.count(F.lit(1)).alias("_df"))
+    return codes, candidates, index
+
+
+def _score(pairs: DataFrame, codes: DataFrame, candidates: DataFrame) -> DataFrame:
+    full = pairs.join(codes.select("_qid", "_qw"), "_qid").join(candidates, "concept_id")
+    inter = F.size(F.array_intersect("_qw", "_cw"))
+    union = F.size("_qw") + F.size("_cw") - inter
+    return full.select("_qid", "concept_id", (inter / union).cast("double").alias("similarity"))
+
+
+_BEST_FIRST = [F.col("similarity").desc(), F.col("concept_id")]
+
 
+def candidate_pairs(codes: DataFrame, candidates: DataFrame, index: DataFrame, top: int, seed_per_word: int) -> DataFrame:
+    """Every (code, concept) pair that can reach a code's ``top`` best similarities."""
+    rarity = index.groupBy("_w").agg(F.count(F.lit(1)).alias("_df"))
     # words of each code in global order, rarest first (words no concept holds drop out)
     q_words = (
         codes.select("_qid", F.size("_qw").alias("_n"), F.explode("_qw").alias("_w"))
         .join(rarity, "_w")
         .withColumn("_pos", F.row_number().over(Window.partitionBy("_qid").orderBy("_df", "_w")))
     )
-
-    def score(pairs: DataFrame) -> DataFrame:
-        full = pairs.join(codes.select("_qid", "_qw"), "_qid").join(candidates, "concept_id")
-        inter = F.size(F.array_intersect("_qw", "_cw"))
-        union = F.size("_qw") + F.size("_cw") - inter
-        return full.select("_qid", "concept_id", (inter / union).cast("double").alias("similarity"))
-
     # 1. seed threshold from a bounded sample of concepts holding the rarest word
     seed_index = index.withColumn(
         "_k", F.row_number().over(Window.partitionBy("_w").orderBy("concept_id"))
     ).where(F.col("_k") <= seed_per_word)
     seed_pairs = q_words.where(F.col("_pos") == 1).select("_qid", "_w").join(seed_index.select("_w", "concept_id"), "_w")
-    seeded = score(seed_pairs.select("_qid", "concept_id").distinct())
-    kth = Window.partitionBy("_qid").orderBy(F.col("similarity").desc(), F.col("concept_id"))
+    seeded = _score(seed_pairs.select("_qid", "concept_id").distinct(), codes, candidates)
     threshold = (
-        seeded.withColumn("_r", F.row_number().over(kth))
+        seeded.withColumn("_r", F.row_number().over(Window.partitionBy("_qid").orderBy(*_BEST_FIRST)))
         .where(F.col("_r") == top)
         .select("_qid", F.col("similarity").alias("_t"))
     )
-
     # 2. prefix and size filtering against the threshold
     eps = F.lit(1e-9)
     bounded = q_words.join(threshold, "_qid", "left").withColumn("_t", F.coalesce(F.col("_t"), F.lit(0.0)))
     need = F.ceil(F.col("_t") * F.col("_n") - eps)
     prefix = bounded.where(F.col("_pos") <= F.col("_n") - need + F.lit(1))
-    pairs = prefix.join(index, "_w").where(
+    return prefix.join(index, "_w").where(
         (F.col("_t") <= F.lit(0.0))
         | ((F.col("_m") >= F.col("_t") * F.col("_n") - eps) & (F.col("_m") * F.col("_t") <= F.col("_n") + eps))
     ).select("_qid", "concept_id").distinct()
 
-    # 3. exact scores and ranking
+
+def suggest_target_concepts(
+    source_map: DataFrame, concept: DataFrame, top: int = 3, seed_per_word: int = 256
+) -> DataFrame:
+    """For each unresolved code, the ``top`` valid standard concepts whose names share
+    the most words with its description (Jaccard similarity of word sets; ties go to
+    the smaller concept id).  Exact.
+
+    Joining every code to every concept that shares a word grows with the square of
+    the data when words are common.  Instead:
+
+    1. each code gets a threshold ``t``: the ``top``-th best similarity among a bounded
+       seed of real candidates (concepts holding its rarest word), which is a lower
+       bound of the true ``top``-th best;
+    2. a concept reaches ``t`` only if it holds at least ``ceil(t * |Q|)`` of the
+       code's ``|Q|`` words, so it must hold one of the code's
+       ``|Q| - ceil(t * |Q|) + 1`` rarest words, and its size ``m`` must lie within
+       ``t * |Q| <= m <= |Q| / t``; only such pairs are generated;
+    3. the generated pairs are scored exactly and ranked.
+    """
+    codes, candidates, index = _suggestion_inputs(source_map, concept)
+    pairs = candidate_pairs(codes, candidates, index, top, seed_per_word)
     ranked = (
-        score(pairs)
+        _score(pairs, codes, candidates)
         .where(F.col("similarity") > F.lit(0.0))
-        .withColumn("rank", F.row_number().over(kth).cast("int"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("_qid").orderBy(*_BEST_FIRST)).cast("int"))
         .where(F.col("rank") <= top)
     )
     return ranked.join(codes.select("_qid", *_CODE), "_qid").select(*_CODE, "rank", "concept_id", "similarity")
