@@ -119,7 +119,8 @@ def _score(pairs: DataFrame, codes: DataFrame, candidates: DataFrame) -> DataFra
     return full.select("_qid", "concept_id", (inter / union).cast("double").alias("similarity"))
 
 
-_BEST_FIRST = [F.col("similarity").desc(), F.col("concept_id")]
+def _best_first():
+    return [F.col("similarity").desc(), F.col("concept_id")]
 
 
 def candidate_pairs(codes: DataFrame, candidates: DataFrame, index: DataFrame, top: int, seed_per_word: int) -> DataFrame:
@@ -138,7 +139,7 @@ def candidate_pairs(codes: DataFrame, candidates: DataFrame, index: DataFrame, t
     seed_pairs = q_words.where(F.col("_pos") == 1).select("_qid", "_w").join(seed_index.select("_w", "concept_id"), "_w")
     seeded = _score(seed_pairs.select("_qid", "concept_id").distinct(), codes, candidates)
     threshold = (
-        seeded.withColumn("_r", F.row_number().over(Window.partitionBy("_qid").orderBy(*_BEST_FIRST)))
+        seeded.withColumn("_r", F.row_number().over(Window.partitionBy("_qid").orderBy(*_best_first())))
         .where(F.col("_r") == top)
         .select("_qid", F.col("similarity").alias("_t"))
     )
@@ -177,7 +178,7 @@ def suggest_target_concepts(
     ranked = (
         _score(pairs, codes, candidates)
         .where(F.col("similarity") > F.lit(0.0))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("_qid").orderBy(*_BEST_FIRST)).cast("int"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("_qid").orderBy(*_best_first())).cast("int"))
         .where(F.col("rank") <= top)
     )
     return ranked.join(codes.select("_qid", *_CODE), "_qid").select(*_CODE, "rank", "concept_id", "similarity")
