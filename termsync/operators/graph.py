@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsync.sources.workspace import materialize
+from termsync.sources.workspace import materialize, new_work_dir
 
 
 def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
@@ -21,36 +21,33 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
     ``edges`` has columns ``src`` and ``dst`` (non-null).  Breadth-first: level ``k``
     extends the pairs first found at level ``k - 1`` by one edge and keeps only pairs
     not seen before, so each pair appears once at its shortest length.  Cycles end the
-    search because no new pair can be found.
+    search because no new pair can be found.  Each level is written as partition
+    ``level=k`` of one folder, so the pairs found so far are read as one table.
     """
-    step = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    step = materialize(step, "closure_edges")
-    frontier = materialize(step.withColumn("levels", F.lit(1)), "closure_level")
-    found = [frontier]
+    spark = edges.sparkSession
+    step = materialize(
+        edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(),
+        "closure_edges",
+    )
+    root = new_work_dir(spark, "closure_levels")
+    step.write.parquet(f"{root}/level=1")
+    frontier = spark.read.parquet(f"{root}/level=1")
     level = 1
     while max_levels is None or level < max_levels:
         level += 1
-        known = found[0]
-        for part in found[1:]:
-            known = known.unionByName(part)
+        known = spark.read.parquet(root).select("src", "dst")
         extended = (
             frontier.select(F.col("src"), F.col("dst").alias("_via"))
             .join(step.select(F.col("src").alias("_via"), F.col("dst")), "_via")
             .select("src", "dst")
             .distinct()
         )
-        new = materialize(
-            extended.join(known.select("src", "dst"), ["src", "dst"], "left_anti").withColumn("levels", F.lit(level)),
-            "closure_level",
-        )
-        if new.isEmpty():
+        path = f"{root}/level={level}"
+        extended.join(known, ["src", "dst"], "left_anti").write.parquet(path)
+        frontier = spark.read.parquet(path)
+        if frontier.isEmpty():
             break
-        found.append(new)
-        frontier = new
-    closure = found[0]
-    for part in found[1:]:
-        closure = closure.unionByName(part)
-    return closure
+    return spark.read.parquet(root).select("src", "dst", F.col("level").cast("int").alias("levels"))
 
 
 def is_a_ancestors(concept_relationship: DataFrame) -> DataFrame:
