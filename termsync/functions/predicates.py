@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def matches_prefix(col: Column, prefix: str, literal: bool = False) -> Column:
