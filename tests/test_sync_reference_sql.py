@@ -41,7 +41,10 @@ def test_merge_concepts_equals_sync_concept_sql(spark, duck001, sf001):
     assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql("sync_concept")), "merge")
 
 
-@pytest.mark.parametrize("name", ["sync_vocabulary", "sync_concept", "sync_concept_relationship"])
+@pytest.mark.parametrize(
+    "name",
+    ["sync_vocabulary", "sync_concept", "sync_concept_relationship", "sync_run_summary", "concept_change_log", "churning_concepts"],
+)
 def test_sync_matches_sql(spark, duck001, sf001, name):
     df = getattr(sync_jobs, name)(spark, sf001)
     assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql(name)), name)
