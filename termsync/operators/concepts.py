@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from termsync.config import VALID_END, VALID_START, SyncConfig
 from termsync.functions.predicates import differs, equal, matches_prefix
 from termsync.operators.ids import assign_dense_ids, next_concept_id_value
+from termsync.operators.skew import salted_lookup_join
 from termsync.schemas import CONCEPT_COLUMNS
 from termsync.sources.workspace import materialize
 
@@ -92,15 +93,16 @@ def remaining_concepts(
 
 def resolve_targets(source_map: DataFrame, concept: DataFrame) -> DataFrame:
     """Each map row (repeats kept) with its target's domain and class; rows whose
-    target is NULL or unknown drop out.  The target need not be standard or valid."""
+    target is NULL or unknown drop out.  The target need not be standard or valid.
+    Targets are skewed (a few concepts take a large share of the map), so the join is
+    salted on hot targets."""
     targets = concept.select(
         F.col("concept_id").alias("target_concept_id"),
         F.col("domain_id").alias("target_domain_id"),
         F.col("concept_class_id").alias("target_concept_class_id"),
     )
-    return source_map.select(
-        "source_code", "source_vocabulary_id", "source_code_description", "target_concept_id"
-    ).join(targets, "target_concept_id").select(
+    rows = source_map.select("source_code", "source_vocabulary_id", "source_code_description", "target_concept_id")
+    return salted_lookup_join(rows, targets, ["target_concept_id"], "inner").select(
         "source_code",
         "source_vocabulary_id",
         "source_code_description",

@@ -20,6 +20,7 @@ from termsync.operators.ndc import (
     with_match_flag,
 )
 from termsync.operators.records import current_records
+from termsync.operators.skew import salted_lookup_join
 
 
 def _keyed(records: DataFrame, *cols: str) -> DataFrame:
@@ -202,7 +203,7 @@ def map_drug_records_to_standard(records: DataFrame, concept: DataFrame, concept
     """
     lookup = ndc_concepts(concept).join(standard_drug_targets(concept, concept_relationship), "drug_concept_id", "left")
     keyed = normalize_ndc(records.select("record_id", "person_id", "drug_source_value"))
-    return keyed.join(lookup, "ndc_key", "left").select(
+    return salted_lookup_join(keyed, lookup, ["ndc_key"], "left").select(
         "record_id",
         "person_id",
         "ndc_key",
@@ -215,13 +216,14 @@ def map_local_codes(records: DataFrame, source_map: DataFrame) -> DataFrame:
     """Each record with the distinct targets of its local code (NULL target kept as a
     value); unmatched records give one row with a NULL target and ``matched`` false."""
     targets = source_map.select(
-        F.col("source_code").alias("_code"),
-        F.col("source_vocabulary_id").alias("_vocab"),
+        F.col("source_code").alias("local_code"),
+        F.col("source_vocabulary_id").alias("local_vocabulary_id"),
         "target_concept_id",
     ).distinct().withColumn("_hit", F.lit(True))
-    joined = records.select("record_id", "person_id", "local_code", "local_vocabulary_id").join(
+    joined = salted_lookup_join(
+        records.select("record_id", "person_id", "local_code", "local_vocabulary_id"),
         targets,
-        (F.col("local_code") == F.col("_code")) & (F.col("local_vocabulary_id") == F.col("_vocab")),
+        ["local_code", "local_vocabulary_id"],
         "left",
     )
     return joined.select(

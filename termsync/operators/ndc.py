@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsync.functions.ndc import INVALID, with_ndc_columns
+from termsync.operators.skew import salted_lookup_join
 
 NDC_VOCABULARY = "NDC"
 
@@ -36,13 +37,20 @@ def matched_ndc_keys(concept: DataFrame, vocabulary_id: str = NDC_VOCABULARY) ->
     )
 
 
-def match_ndc(records: DataFrame, concept: DataFrame, raw_col: str = "drug_source_value") -> DataFrame:
+def match_ndc(
+    records: DataFrame, concept: DataFrame, raw_col: str = "drug_source_value", balanced: bool = True
+) -> DataFrame:
     """Normalise and look up each record; unmatched and invalid rows are kept with a
-    NULL ``drug_concept_id``, and a key held by several concepts gives one row each."""
+    NULL ``drug_concept_id``, and a key held by several concepts gives one row each.
+
+    ``balanced`` salts hot codes and NULL keys (see :mod:`termsync.operators.skew`);
+    streams pass ``False`` and join each micro-batch directly.
+    """
     normalized = normalize_ndc(records, raw_col)
-    return normalized.join(ndc_concepts(concept), "ndc_key", "left").select(
-        *normalized.columns, "drug_concept_id"
-    )
+    lookup = ndc_concepts(concept)
+    if balanced:
+        return salted_lookup_join(normalized, lookup, ["ndc_key"], "left")
+    return normalized.join(lookup, "ndc_key", "left").select(*normalized.columns, "drug_concept_id")
 
 
 def with_match_flag(df: DataFrame, concept: DataFrame) -> DataFrame:

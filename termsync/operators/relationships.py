@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termsync.config import VALID_END, VALID_START, SyncConfig
 from termsync.functions.predicates import matches_prefix
+from termsync.operators.skew import salted_lookup_join
 from termsync.schemas import RELATIONSHIP_COLUMNS
 
 MAPS_TO = "Maps to"
@@ -20,6 +21,22 @@ def _edge_columns():
     ]
 
 
+def flag_ends(rel: DataFrame, lookup: DataFrame, flags: list[str]) -> DataFrame:
+    """Attach ``flags`` of ``lookup`` (keyed by ``concept_id``, one row per id) to both
+    ends of every edge, as ``<flag>_1`` and ``<flag>_2``.
+
+    Hub concepts sit at an end of a large share of the edges, so each end is looked up
+    with a salted join (see :mod:`termsync.operators.skew`).
+    """
+    out = rel
+    for end in ("1", "2"):
+        side = lookup.select(
+            F.col("concept_id").alias(f"concept_id_{end}"), *[F.col(f).alias(f"{f}_{end}") for f in flags]
+        )
+        out = salted_lookup_join(out, side, [f"concept_id_{end}"], "left")
+    return out
+
+
 def prefixed_concept_ids(concept: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
     """Distinct non-null ids of concepts whose vocabulary matches the prefix (``_pid``)."""
     return (
@@ -34,12 +51,9 @@ def purge_custom_relationships(
     rel: DataFrame, concept: DataFrame, cfg: SyncConfig = SyncConfig()
 ) -> DataFrame:
     """Edges with no prefixed concept at either end, whatever the relationship."""
-    ids = prefixed_concept_ids(concept, cfg)
-    out = rel.join(ids, F.col("concept_id_1") == F.col("_pid"), "left_anti")
-    out = out.join(
-        ids.withColumnRenamed("_pid", "_pid2"), F.col("concept_id_2") == F.col("_pid2"), "left_anti"
-    )
-    return out.select(*RELATIONSHIP_COLUMNS)
+    ids = prefixed_concept_ids(concept, cfg).select(F.col("_pid").alias("concept_id"), F.lit(True).alias("_custom"))
+    flagged = flag_ends(rel, ids, ["_custom"])
+    return flagged.where(F.col("_custom_1").isNull() & F.col("_custom_2").isNull()).select(*RELATIONSHIP_COLUMNS)
 
 
 def _not_in_flags(concept: DataFrame):
@@ -64,13 +78,11 @@ def purge_orphan_relationships(rel: DataFrame, concept: DataFrame) -> DataFrame:
     unknown, so nothing is removed.  Otherwise an edge goes when a non-null end is not
     an id; a NULL end alone never removes it.
     """
-    ids = concept.select(F.col("concept_id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
+    ids = concept.select("concept_id").where(F.col("concept_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
     is_empty, has_null = _not_in_flags(concept)
-    joined = rel.join(
-        ids.select(F.col("_id").alias("_id1")), F.col("concept_id_1") == F.col("_id1"), "left"
-    ).join(ids.select(F.col("_id").alias("_id2")), F.col("concept_id_2") == F.col("_id2"), "left")
+    joined = flag_ends(rel, ids, ["_known"])
     keep = _keeps_under_not_in(
-        is_empty, has_null, F.col("_id1").isNotNull(), F.col("_id2").isNotNull()
+        is_empty, has_null, F.col("_known_1").isNotNull(), F.col("_known_2").isNotNull()
     )
     return joined.where(keep).select(*RELATIONSHIP_COLUMNS)
 
@@ -142,20 +154,13 @@ def purge_relationships(rel: DataFrame, concept: DataFrame, cfg: SyncConfig = Sy
         concept.where(F.col("concept_id").isNotNull())
         .groupBy("concept_id")
         .agg(F.max(prefixed).alias("_custom"))
+        .withColumn("_known", F.lit(True))
     )
     is_empty, has_null = _not_in_flags(concept)
-    joined = rel.join(
-        ends.select(F.col("concept_id").alias("_id1"), F.col("_custom").alias("_custom1")),
-        F.col("concept_id_1") == F.col("_id1"),
-        "left",
-    ).join(
-        ends.select(F.col("concept_id").alias("_id2"), F.col("_custom").alias("_custom2")),
-        F.col("concept_id_2") == F.col("_id2"),
-        "left",
-    )
-    custom = F.coalesce(F.col("_custom1"), F.lit(False)) | F.coalesce(F.col("_custom2"), F.lit(False))
+    joined = flag_ends(rel, ends, ["_custom", "_known"])
+    custom = F.coalesce(F.col("_custom_1"), F.lit(False)) | F.coalesce(F.col("_custom_2"), F.lit(False))
     keep = ~custom & _keeps_under_not_in(
-        is_empty, has_null, F.col("_id1").isNotNull(), F.col("_id2").isNotNull()
+        is_empty, has_null, F.col("_known_1").isNotNull(), F.col("_known_2").isNotNull()
     )
     return joined.where(keep).select(*RELATIONSHIP_COLUMNS)
 

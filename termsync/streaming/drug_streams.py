@@ -44,7 +44,7 @@ def stream_map_drug_records(
     The file sink commits each micro-batch once, through the checkpoint, so the
     output holds every input row exactly once across restarts.
     """
-    mapped = N.match_ndc(records, concept).select(
+    mapped = N.match_ndc(records, concept, balanced=False).select(
         *DRUG_RECORD_COLUMNS, "ndc_layout", "ndc_542", "ndc_key", "drug_concept_id"
     )
     writer = mapped.writeStream.format("parquet").option("path", out_dir).option(
@@ -118,7 +118,9 @@ def stream_daily_drug_counts(
     spark = records.sparkSession
     table = UpsertLog(spark, target_root, ["day", "drug_concept_id"])
     matched = N.match_ndc(
-        records.select("drug_source_value", "recorded_at").withWatermark("recorded_at", allowed_lateness), concept
+        records.select("drug_source_value", "recorded_at").withWatermark("recorded_at", allowed_lateness),
+        concept,
+        balanced=False,
     ).where(F.col("drug_concept_id").isNotNull())
     counts = matched.groupBy(F.window("recorded_at", "1 day"), "drug_concept_id").agg(
         F.count(F.lit(1)).alias("n_records")
