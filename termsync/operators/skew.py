@@ -4,7 +4,8 @@ A plain shuffle join sends every row of a key to one task, so a key held by a th
 a large table becomes one enormous task; NULL keys, which never match, are also sent to
 one partition.  :func:`salted_lookup_join` spreads such keys:
 
-1. rows per key are counted with a map-side-combined aggregate;
+1. rows per key are counted with a map-side-combined aggregate, written once (it has
+   one row per distinct key);
 2. keys holding at least one partition's share of the rows are *hot*.  There are at
    most ``P`` of them (``P`` = shuffle partitions), so the hot-key table is broadcast
    with a proven size bound; a key with share ``s`` gets ``ceil(s * P)`` salts;
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsync.sources.workspace import materialize
+
 
 def salted_sides(
     big: DataFrame, lookup: DataFrame, keys: list[str], partitions: int, seed: int = 17
@@ -30,7 +33,9 @@ def salted_sides(
     for k in keys:
         has_keys = F.col(k).isNotNull() if has_keys is None else has_keys & F.col(k).isNotNull()
     p = F.lit(partitions)
-    counts = big.where(has_keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # one row per distinct key: small, so it is written once and read by both the
+    # total and the hot-key filter instead of scanning the large side twice more
+    counts = materialize(big.where(has_keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "key_counts")
     total = counts.agg(F.sum("_n").alias("t")).scalar()
     hot = counts.where(F.col("_n") * p >= total).select(*keys, F.ceil(F.col("_n") * p / total).cast("int").alias("_salts"))
     salts = F.when(~has_keys, p).when(F.col("_salts").isNotNull(), F.col("_salts")).otherwise(F.lit(1))
