@@ -33,7 +33,7 @@ from termsync.sources.snapshots import (
     write_snapshot_table,
 )
 from termsync.sources.tables import Tables
-from termsync.sources.workspace import new_work_dir
+from termsync.sources.workspace import intermediate_folders, new_work_dir, remove_folders
 
 SYNCED_TABLES = ["vocabulary", "concept", "concept_relationship"]
 
@@ -56,7 +56,18 @@ def publish_sync(
     cfg: SyncConfig = SyncConfig(),
     with_counts: bool = False,
 ) -> SyncOutcome:
-    """Run one sync and publish its three tables as one snapshot below ``out_root``."""
+    """Run one sync and publish its three tables as one snapshot below ``out_root``.
+
+    Intermediate tables written during the run are removed once the snapshot is
+    complete; the snapshot does not read them.
+    """
+    with intermediate_folders() as made:
+        outcome = _publish(spark, vocabulary, concept, concept_relationship, source_map, out_root, cfg, with_counts)
+    remove_folders(spark, made)
+    return outcome
+
+
+def _publish(spark, vocabulary, concept, concept_relationship, source_map, out_root, cfg, with_counts) -> SyncOutcome:
     pruned = prune_vocabularies(vocabulary, source_map, cfg)
     new_vocabulary = register_vocabularies(pruned, source_map, cfg, spark)
     new_concept, parts = sync_concept_table(concept, source_map, cfg)

@@ -7,6 +7,8 @@ directory (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import datetime as _dt
 import tempfile
 import uuid
@@ -48,6 +50,29 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/termsync/{label}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+_made_here: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("termsync_made_here", default=None)
+
+
+@contextlib.contextmanager
+def intermediate_folders():
+    """Collect the folders :func:`materialize` creates inside the block."""
+    made: list[str] = []
+    token = _made_here.set(made)
+    try:
+        yield made
+    finally:
+        _made_here.reset(token)
+
+
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders this process created (never call it with a path from input)."""
+    context = spark.sparkContext
+    jvm = context._jvm
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder below the shared folder and read it
     back, cutting its lineage.
@@ -59,4 +84,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
+    made = _made_here.get()
+    if made is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

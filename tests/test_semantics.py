@@ -183,3 +183,29 @@ def test_clean_map_settles_after_one_run(spark):
     twice = run(*once)
     for a, b in zip(once, twice):
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_publish_removes_its_intermediate_tables(spark):
+    import os
+
+    from termsync.plans.sync import publish_sync
+    from termsync.sources.snapshots import latest_snapshot, snapshot_tables
+    from termsync.sources.workspace import new_work_dir, shared_dir
+
+    concept = concept_rows(spark, standard(spark))
+    vocab = vocab_rows(spark, [("STD", "Std", "external")])
+    rel = edge_rows(spark, [(10, 11, "Is a")])
+    m = map_rows(spark, [("a", "CH_X", "first", 10)])
+    scratch = os.path.join(shared_dir(spark).replace("file:", ""), "termsync")
+
+    def intermediates():
+        names = ("sync_remaining_concepts", "sync_resolved_map", "sync_updates", "dense_ids", "key_counts")
+        return sum(len(os.listdir(os.path.join(scratch, n))) for n in names if os.path.isdir(os.path.join(scratch, n)))
+
+    before = intermediates()
+    out_root = new_work_dir(spark, "publish_test")
+    outcome = publish_sync(spark, vocab, concept, rel, m, out_root, SyncConfig(run_date="2024-09-27"))
+    assert intermediates() == before
+    assert latest_snapshot(spark, out_root) == outcome.folder
+    published = snapshot_tables(spark, outcome.folder)
+    assert sorted(r["concept_code"] for r in published.concept.collect()) == ["A", "B", "a"]
