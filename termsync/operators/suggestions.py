@@ -44,7 +44,7 @@ def train_domain_model(labelled: DataFrame, num_features: int = 1 << 18) -> Pipe
     Training is one distributed aggregation of word counts per domain, and the
     hashed feature space keeps the model size fixed however many words occur.
     """
-    pipeline = Pipeline(
+    stages = Pipeline(
         stages=[
             StringIndexer(inputCol="label_domain", outputCol="_label"),
             HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=num_features),
@@ -52,7 +52,7 @@ def train_domain_model(labelled: DataFrame, num_features: int = 1 << 18) -> Pipe
                        predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_raw"),
         ]
     )
-    return pipeline.fit(_tokens(labelled))
+    return stages.fit(_tokens(labelled))
 
 
 def predict_domains(model: PipelineModel, codes: DataFrame) -> DataFrame:

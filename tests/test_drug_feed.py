@@ -1,4 +1,4 @@
-"""Drug-feed jobs against reference SQL, and approximate jobs against exact answers."""
+"""Drug-feed jobs against expected-result SQL, and approximate jobs against exact answers."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsync.plans import drug_feed
-from termsync.plans.sql import reference_sql
+from termsync.plans.sql import expected_sql
 from tests.helpers import assert_same_bag, spark_rows, sql_rows
 
 EXACT_JOBS = [
@@ -33,7 +33,7 @@ EXACT_JOBS = [
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_matches_sql(spark, duck001, sf001, name):
     df = getattr(drug_feed, name)(spark, sf001)
-    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql(name)), name)
+    assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql(name)), name)
 
 
 def test_sample_unmatched_for_review(spark, duck001, sf001):
@@ -64,7 +64,7 @@ def test_sample_unmatched_for_review(spark, duck001, sf001):
 
 def test_approx_distinct_persons(spark, duck001, sf001):
     got = {r[0]: (r[1], r[2]) for r in drug_feed.approx_distinct_persons_per_concept(spark, sf001).collect()}
-    sql = reference_sql("match_ndc").replace(
+    sql = expected_sql("match_ndc").replace(
         "SELECT n.record_id, n.drug_source_value", "SELECT n.person_id, n.record_id, n.drug_source_value"
     )
     exact = duck001.execute(
@@ -83,7 +83,7 @@ def test_approx_distinct_persons(spark, duck001, sf001):
 def test_approx_top_ndc_codes(spark, duck001, sf001):
     got = {r[0]: r[1] for r in drug_feed.approx_top_ndc_codes(spark, sf001).collect()}
     keys = duck001.execute(
-        f"SELECT ndc_key, count(*) FROM ({reference_sql('normalize_ndc')}) WHERE ndc_key IS NOT NULL GROUP BY 1"
+        f"SELECT ndc_key, count(*) FROM ({expected_sql('normalize_ndc')}) WHERE ndc_key IS NOT NULL GROUP BY 1"
     ).fetchall()
     total = sum(n for _, n in keys)
     for key, n in keys:
@@ -96,7 +96,7 @@ def test_approx_top_ndc_codes(spark, duck001, sf001):
 
 def test_approx_days_supply_quantiles(spark, duck001, sf001):
     got = {r[0]: (r[1], r[2], r[3]) for r in drug_feed.approx_days_supply_quantiles(spark, sf001).collect()}
-    sql = reference_sql("daily_drug_concept_counts")
+    sql = expected_sql("daily_drug_concept_counts")
     base = sql[: sql.index("SELECT CAST")]
     values = duck001.execute(
         base + " SELECT c.drug_concept_id, list(n.days_supply ORDER BY n.days_supply) FROM normalized n "

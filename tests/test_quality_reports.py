@@ -1,11 +1,11 @@
-"""Map, vocabulary and relationship checks against their reference SQL at sf0.01."""
+"""Map, vocabulary and relationship checks against their expected-result SQL at sf0.01."""
 
 from __future__ import annotations
 
 import pytest
 
 from termsync.plans import map_quality, vocabulary_quality
-from termsync.plans.sql import reference_sql
+from termsync.plans.sql import expected_sql
 from tests.helpers import assert_same_bag, spark_rows, sql_rows
 
 MAP_JOBS = [
@@ -38,10 +38,10 @@ VOCABULARY_JOBS = [
 @pytest.mark.parametrize("name", MAP_JOBS)
 def test_map_job_matches_sql(spark, duck001, sf001, name):
     df = getattr(map_quality, name)(spark, sf001)
-    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql(name)), name)
+    assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql(name)), name)
 
 
 @pytest.mark.parametrize("name", VOCABULARY_JOBS)
 def test_vocabulary_job_matches_sql(spark, duck001, sf001, name):
     df = getattr(vocabulary_quality, name)(spark, sf001)
-    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql(name)), name)
+    assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql(name)), name)

@@ -1,11 +1,11 @@
-"""Contributed-mapping jobs against their reference SQL at sf0.01."""
+"""Contributed-mapping jobs against their expected-result SQL at sf0.01."""
 
 from __future__ import annotations
 
 import pytest
 
 from termsync.plans import submissions
-from termsync.plans.sql import reference_sql
+from termsync.plans.sql import expected_sql
 from tests.helpers import assert_same_bag, spark_rows, sql_rows
 
 JOBS = [
@@ -21,7 +21,7 @@ JOBS = [
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, duck001, sf001, name):
     df = getattr(submissions, name)(spark, sf001)
-    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql(name)), name)
+    assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql(name)), name)
 
 
 def test_approx_distinct_codes_per_vocabulary(spark, duck001, sf001):

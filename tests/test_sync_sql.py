@@ -1,4 +1,4 @@
-"""Each sync step and the whole sync against its reference SQL at sf0.01."""
+"""Each sync step and the whole sync against its expected-result SQL at sf0.01."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from termsync.plans import sync as sync_jobs
 from termsync.plans import sync_steps
-from termsync.plans.sql import reference_sql
+from termsync.plans.sql import expected_sql
 from tests.helpers import assert_same_bag, spark_rows, sql_rows
 
 STEP_JOBS = [
@@ -33,12 +33,12 @@ STEP_JOBS = [
 @pytest.mark.parametrize("name", STEP_JOBS)
 def test_step_matches_sql(spark, duck001, sf001, name):
     df = getattr(sync_steps, name)(spark, sf001)
-    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql(name)), name)
+    assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql(name)), name)
 
 
 def test_merge_concepts_equals_sync_concept_sql(spark, duck001, sf001):
     df = sync_steps.merge_concepts(spark, sf001)
-    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql("sync_concept")), "merge")
+    assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql("sync_concept")), "merge")
 
 
 @pytest.mark.parametrize(
@@ -47,4 +47,4 @@ def test_merge_concepts_equals_sync_concept_sql(spark, duck001, sf001):
 )
 def test_sync_matches_sql(spark, duck001, sf001, name):
     df = getattr(sync_jobs, name)(spark, sf001)
-    assert_same_bag(spark_rows(df), sql_rows(duck001, reference_sql(name)), name)
+    assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql(name)), name)
