@@ -66,6 +66,31 @@ def _map_matches_key(cfg: SyncConfig):
     )
 
 
+_MAP_KEY = ["source_code_description", "source_vocabulary_id", "source_code"]
+
+
+def _as_map_key():
+    """The ``_k_*`` natural-key columns renamed to the map's column names."""
+    return [
+        F.col("_k_name").alias("source_code_description"),
+        F.col("_k_vocab").alias("source_vocabulary_id"),
+        F.col("_k_code").alias("source_code"),
+    ]
+
+
+def _without_known_keys(rows: DataFrame, concept: DataFrame, cfg: SyncConfig) -> DataFrame:
+    """Map-keyed ``rows`` whose natural key no ``concept`` row has.
+
+    With SQL equality this is a salted lookup of the distinct concept keys (so a key
+    repeated across a large share of the rows does not load one task); with NULL-safe
+    keys it is a plain anti join.
+    """
+    if cfg.null_safe:
+        return rows.join(_concept_keys(concept), _map_matches_key(cfg), "left_anti")
+    known = _concept_keys(concept).select(*_as_map_key(), F.lit(True).alias("_known"))
+    return salted_lookup_join(rows, known, _MAP_KEY, "left").where(F.col("_known").isNull()).drop("_known")
+
+
 def stale_concepts(
     concept: DataFrame, source_map: DataFrame, cfg: SyncConfig = SyncConfig()
 ) -> DataFrame:
@@ -138,7 +163,7 @@ def inserts_after_delete(
     ``resolved`` may pass in ``resolve_targets(source_map, remaining)`` when it is
     already materialised."""
     resolved = resolve_targets(source_map, remaining) if resolved is None else resolved
-    unknown = resolved.join(_concept_keys(remaining), _map_matches_key(cfg), "left_anti")
+    unknown = _without_known_keys(resolved, remaining, cfg)
     numbered = assign_dense_ids(unknown, start, _ORDER, id_col="_new_id")
     return numbered.select(*_concept_row(F.col("_new_id")))
 
@@ -161,7 +186,10 @@ def updates_after_delete(
         F.col("concept_class_id").alias("_e_class"),
     )
     ns = cfg.null_safe
-    joined = resolved.join(existing, _map_matches_key(cfg), "inner")
+    if ns:
+        joined = resolved.join(existing, _map_matches_key(cfg), "inner")
+    else:
+        joined = salted_lookup_join(resolved, existing.select(*_as_map_key(), "_e_id", "_e_domain", "_e_class"), _MAP_KEY, "inner")
     changed = joined.where(
         differs(F.col("_e_domain"), F.col("target_domain_id"), ns)
         | differs(F.col("_e_class"), F.col("target_concept_class_id"), ns)

@@ -89,16 +89,14 @@ def purge_orphan_relationships(rel: DataFrame, concept: DataFrame) -> DataFrame:
 
 def _concept_map_pairs(concept: DataFrame, source_map: DataFrame) -> DataFrame:
     """Pairs of a concept row and a map row with equal code and vocabulary; NULL never
-    equals, and repeats on either side multiply."""
+    equals, and repeats on either side multiply.  Salted on hot (code, vocabulary)."""
     c = concept.select(
         F.col("concept_id").alias("_cid"),
-        F.col("concept_code").alias("_code"),
-        F.col("vocabulary_id").alias("_vocab"),
+        F.col("concept_code").alias("source_code"),
+        F.col("vocabulary_id").alias("source_vocabulary_id"),
     )
     m = source_map.select("source_code", "source_vocabulary_id", "target_concept_id")
-    return c.join(
-        m, (F.col("_code") == F.col("source_code")) & (F.col("_vocab") == F.col("source_vocabulary_id"))
-    )
+    return salted_lookup_join(m, c, ["source_code", "source_vocabulary_id"], "inner")
 
 
 def maps_to_edges(concept: DataFrame, source_map: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
