@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termsync.operators.skew import salted_lookup_join
 from termsync.sources.workspace import materialize, new_work_dir
 
 
@@ -103,7 +104,9 @@ def mapping_components(source_map: DataFrame) -> DataFrame:
     while True:
         per_target = code_join(links, labels).groupBy("target_concept_id").agg(F.min("label").alias("_tlabel"))
         new_labels = materialize(
-            links.join(per_target, "target_concept_id").groupBy(*keys).agg(F.min("_tlabel").alias("label")),
+            salted_lookup_join(links, per_target, ["target_concept_id"], "inner")
+            .groupBy(*keys)
+            .agg(F.min("_tlabel").alias("label")),
             "component_labels",
         )
         old = labels.select(F.col("source_vocabulary_id").alias("_v"), F.col("source_code").alias("_c"), F.col("label").alias("_old"))
@@ -113,7 +116,8 @@ def mapping_components(source_map: DataFrame) -> DataFrame:
         labels = new_labels
         if dropped.isEmpty():
             break
-    sizes = labels.groupBy(F.col("label").alias("_component")).agg(F.count(F.lit(1)).alias("component_codes"))
-    return labels.join(sizes, F.col("label") == F.col("_component")).select(
+    # one component can hold a large share of all codes, so its size is joined back salted
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_codes"))
+    return salted_lookup_join(labels, sizes, ["label"], "inner").select(
         "source_vocabulary_id", "source_code", F.col("label").alias("component_id"), "component_codes"
     )
