@@ -37,10 +37,15 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
     while max_levels is None or level < max_levels:
         level += 1
         known = spark.read.parquet(root).select("src", "dst")
+        # hub concepts are the middle of many paths: the step join is salted on them
         extended = (
-            frontier.select(F.col("src"), F.col("dst").alias("_via"))
-            .join(step.select(F.col("src").alias("_via"), F.col("dst")), "_via")
-            .select("src", "dst")
+            salted_lookup_join(
+                frontier.select(F.col("src"), F.col("dst").alias("_via")),
+                step.select(F.col("src").alias("_via"), F.col("dst").alias("_to")),
+                ["_via"],
+                "inner",
+            )
+            .select("src", F.col("_to").alias("dst"))
             .distinct()
         )
         path = f"{root}/level={level}"
@@ -72,9 +77,10 @@ def resolve_maps_to_chains(concept_relationship: DataFrame) -> DataFrame:
         & F.col("concept_id_2").isNotNull()
         & (F.col("concept_id_1") != F.col("concept_id_2"))
     ).select(F.col("concept_id_1").alias("src"), F.col("concept_id_2").alias("dst"))
-    sources = edges.select(F.col("src").alias("_from")).distinct()
+    sources = edges.select(F.col("src").alias("dst")).distinct().withColumn("_maps_on", F.lit(True))
     closure = transitive_closure(edges)
-    terminal = closure.join(sources, F.col("dst") == F.col("_from"), "left_anti")
+    # many chains end in a few popular concepts, so the terminal test is a salted lookup
+    terminal = salted_lookup_join(closure, sources, ["dst"], "left").where(F.col("_maps_on").isNull())
     return terminal.select(
         F.col("src").alias("concept_id"), F.col("dst").alias("final_concept_id"), F.col("levels").alias("hops")
     )
