@@ -48,3 +48,17 @@ def test_merge_concepts_equals_sync_concept_sql(spark, duck001, sf001):
 def test_sync_matches_sql(spark, duck001, sf001, name):
     df = getattr(sync_jobs, name)(spark, sf001)
     assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql(name)), name)
+
+
+def test_sync_is_independent_of_partitioning(spark, sf0001):
+    def run(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            return {
+                name: spark_rows(getattr(sync_jobs, name)(spark, sf0001))
+                for name in ("sync_vocabulary", "sync_concept", "sync_concept_relationship")
+            }
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    assert run(3) == run(11)
