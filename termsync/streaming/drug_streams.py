@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from termsync.functions.time import utc_date
 from termsync.operators import ndc as N
@@ -20,6 +21,11 @@ from termsync.schemas import DRUG_RECORD_COLUMNS, DRUG_RECORDS
 from termsync.streaming.upsert_log import UpsertLog
 
 
+def _maybe_compact(table: UpsertLog, schema, epoch_id: int, every: int | None) -> None:
+    if every and epoch_id > 0 and epoch_id % every == 0:
+        table.compact(schema, epoch_id)
+
+
 def read_drug_record_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -75,19 +81,25 @@ def latest_versions_table(spark: SparkSession, root: str) -> UpsertLog:
 
 
 def stream_latest_drug_versions(
-    records: DataFrame, target_root: str, checkpoint_dir: str, available_now: bool = True
+    records: DataFrame,
+    target_root: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    compact_every: int | None = 20,
 ) -> StreamingQuery:
     """Keep the latest version of each record id up to date from the stream.
 
     Each micro-batch is reduced to its newest row per record id and merged into the
     target by record id: a row replaces the stored one when its ``loaded_at`` is
-    later.  Read the table with :func:`read_latest_versions`.
+    later.  Read the table with :func:`read_latest_versions`.  Every ``compact_every``
+    epochs the table is compacted, so reads do not grow with the number of batches.
     """
     spark = records.sparkSession
     table = latest_versions_table(spark, target_root)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         table.write_batch(current_records(batch.select(*DRUG_RECORD_COLUMNS)), epoch_id)
+        _maybe_compact(table, DRUG_RECORDS, epoch_id, compact_every)
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now)
@@ -97,7 +109,13 @@ def read_latest_versions(spark: SparkSession, target_root: str) -> DataFrame:
     return latest_versions_table(spark, target_root).read(DRUG_RECORDS).select(*DRUG_RECORD_COLUMNS)
 
 
-_DAILY_SCHEMA = "day date, drug_concept_id bigint, n_records bigint"
+_DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("drug_concept_id", T.LongType()),
+        T.StructField("n_records", T.LongType()),
+    ]
+)
 
 
 def stream_daily_drug_counts(
@@ -107,6 +125,7 @@ def stream_daily_drug_counts(
     checkpoint_dir: str,
     allowed_lateness: str = "7 days",
     available_now: bool = True,
+    compact_every: int | None = 20,
 ) -> StreamingQuery:
     """Daily record counts per drug-code concept by event time.
 
@@ -131,25 +150,31 @@ def stream_daily_drug_counts(
             utc_date(F.col("window.start")).alias("day"), "drug_concept_id", F.col("n_records").cast("bigint")
         )
         table.write_batch(rows, epoch_id)
+        _maybe_compact(table, _DAILY_SCHEMA, epoch_id, compact_every)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now)
 
 
 def read_daily_drug_counts(spark: SparkSession, target_root: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    schema = _parse_datatype_string(_DAILY_SCHEMA)
+    schema = _DAILY_SCHEMA
     return UpsertLog(spark, target_root, ["day", "drug_concept_id"]).read(schema)
 
 
-_SITE_SCHEMA = (
-    "site_id string, n_rows bigint, n_invalid bigint, n_unmatched bigint, n_matched bigint, share_matched double"
+_SITE_SCHEMA = T.StructType(
+    [T.StructField("site_id", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("n_rows", "n_invalid", "n_unmatched", "n_matched")]
+    + [T.StructField("share_matched", T.DoubleType())]
 )
 
 
 def stream_site_match_rate(
-    records: DataFrame, concept: DataFrame, target_root: str, checkpoint_dir: str, available_now: bool = True
+    records: DataFrame,
+    concept: DataFrame,
+    target_root: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    compact_every: int | None = 20,
 ) -> StreamingQuery:
     """Running per-site counts of malformed, unmatched and matched codes.
 
@@ -164,6 +189,7 @@ def stream_site_match_rate(
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         table.write_batch(site_counts(batch), epoch_id)
+        _maybe_compact(table, _SITE_SCHEMA, epoch_id, compact_every)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir
@@ -172,6 +198,4 @@ def stream_site_match_rate(
 
 
 def read_site_match_rate(spark: SparkSession, target_root: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return UpsertLog(spark, target_root, ["site_id"]).read(_parse_datatype_string(_SITE_SCHEMA))
+    return UpsertLog(spark, target_root, ["site_id"]).read(_SITE_SCHEMA)

@@ -103,3 +103,13 @@ def test_stream_daily_counts_keep_on_time_rows(spark):
     got = {(r["day"], r["drug_concept_id"]): r["n_records"] for r in DS.read_daily_drug_counts(spark, target).collect()}
     # every row is at most seven days late, so nothing may be dropped
     assert got == {(dt.date(2024, 1, 1), 500): 4, (dt.date(2024, 1, 3), 501): 1, (dt.date(2023, 12, 30), 500): 1}
+
+
+def test_latest_versions_with_compaction_after_every_epoch(spark):
+    landing, target, ckpt = _folders()
+    for batch in (FIRST, SECOND):
+        _deliver(spark, landing, batch)
+        stream = DS.read_drug_record_stream(spark, landing, max_files_per_trigger=1)
+        DS.stream_latest_drug_versions(stream, target, ckpt, compact_every=1).awaitTermination()
+    all_rows = spark.createDataFrame(FIRST + SECOND, DRUG_RECORDS)
+    assert _bag(DS.read_latest_versions(spark, target)) == _bag(records.current_records(all_rows))
