@@ -41,6 +41,7 @@ def current_map_rows(source_map: DataFrame, as_of) -> DataFrame:
 
 
 def map_coverage_by_vocabulary(source_map: DataFrame, concept: DataFrame) -> DataFrame:
+    """Rows, codes and share of resolved rows per source vocabulary of the map."""
     flagged = with_resolved_flag(source_map.select("source_vocabulary_id", "source_code", "target_concept_id"), concept)
     return flagged.groupBy("source_vocabulary_id").agg(
         F.count(F.lit(1)).alias("map_rows"),
@@ -104,6 +105,7 @@ def nonstandard_map_targets(source_map: DataFrame, concept: DataFrame) -> DataFr
 
 
 def repeated_natural_keys(source_map: DataFrame) -> DataFrame:
+    """Natural keys held by more than one map row, each of which becomes its own concept."""
     return (
         source_map.groupBy("source_code_description", "source_vocabulary_id", "source_code")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("target_concept_id").alias("n_targets"))

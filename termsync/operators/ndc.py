@@ -61,4 +61,5 @@ def with_match_flag(df: DataFrame, concept: DataFrame) -> DataFrame:
 
 
 def is_invalid(layout_col: str = "ndc_layout"):
+    """True where the layout column says the code is invalid."""
     return F.col(layout_col) == F.lit(INVALID)

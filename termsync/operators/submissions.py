@@ -49,6 +49,7 @@ def with_status(submissions: DataFrame, concept: DataFrame) -> DataFrame:
 
 
 def validate_mappings(submissions: DataFrame, concept: DataFrame) -> DataFrame:
+    """Status of each contributed mapping: valid, missing_source, missing_target or not_standard."""
     return with_status(submissions, concept).select("submission_id", "source_value", "target_concept_id", "status")
 
 
@@ -133,6 +134,7 @@ def submission_vs_map_diff(accepted: DataFrame, source_map: DataFrame) -> DataFr
 
 
 def submission_contributor_stats(submissions: DataFrame, concept: DataFrame) -> DataFrame:
+    """Submissions per contributor by status, with the time of the latest one."""
     s = with_status(submissions, concept)
 
     def n(status: str):

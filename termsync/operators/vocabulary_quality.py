@@ -13,6 +13,7 @@ MAPPING_LABELS = ("Maps to", "Maps from", "Mapped from")
 
 
 def duplicate_vocabulary_ids(vocabulary: DataFrame) -> DataFrame:
+    """Vocabulary ids held by two or more registry rows."""
     return (
         vocabulary.groupBy("vocabulary_id")
         .agg(
@@ -25,6 +26,7 @@ def duplicate_vocabulary_ids(vocabulary: DataFrame) -> DataFrame:
 
 
 def duplicate_concept_ids(concept: DataFrame) -> DataFrame:
+    """Concept ids held by two or more concept rows."""
     return (
         concept.where(F.col("concept_id").isNotNull())
         .groupBy("concept_id")
@@ -54,6 +56,7 @@ def missing_reverse_edges(concept_relationship: DataFrame) -> DataFrame:
 
 
 def repeated_relationships(concept_relationship: DataFrame) -> DataFrame:
+    """Edges stored more than once."""
     return (
         concept_relationship.groupBy("concept_id_1", "concept_id_2", "relationship_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
@@ -140,6 +143,7 @@ def ndc_concept_code_check(concept: DataFrame, vocabulary_id: str = "NDC") -> Da
 
 
 def concept_domain_profile(concept: DataFrame, floor: int = ID_FLOOR) -> DataFrame:
+    """Concept counts per vocabulary, domain and standard flag."""
     return concept.groupBy("vocabulary_id", "domain_id", "standard_concept").agg(
         F.count(F.lit(1)).alias("n_concepts"),
         F.count("invalid_reason").alias("n_invalid"),

@@ -9,12 +9,15 @@ from termsync.sources.tables import Tables
 
 
 def is_a_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ancestor of every concept along valid Is a edges, with the fewest levels."""
     return G.is_a_ancestors(Tables(spark, tables_dir).concept_relationship)
 
 
 def resolve_maps_to_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final targets reached by following Maps to edges, with the fewest hops."""
     return G.resolve_maps_to_chains(Tables(spark, tables_dir).concept_relationship)
 
 
 def mapping_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of local codes that share targets, named by their smallest target."""
     return G.mapping_components(Tables(spark, tables_dir).source_to_concept_map)

@@ -29,47 +29,57 @@ def current_map_rows(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 
 def map_coverage_by_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, codes and share of resolved rows per source vocabulary of the map."""
     t = Tables(spark, tables_dir)
     return Q.map_coverage_by_vocabulary(t.source_to_concept_map, t.concept)
 
 
 def unmapped_source_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map codes none of whose rows resolves to a real target."""
     t = Tables(spark, tables_dir)
     return Q.unmapped_source_codes(t.source_to_concept_map, t.concept)
 
 
 def dangling_map_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map rows whose target id is not a concept id."""
     t = Tables(spark, tables_dir)
     return Q.dangling_map_targets(t.source_to_concept_map, t.concept)
 
 
 def nonstandard_map_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map rows whose existing target is not a valid standard concept."""
     t = Tables(spark, tables_dir)
     return Q.nonstandard_map_targets(t.source_to_concept_map, t.concept)
 
 
 def repeated_natural_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Natural keys held by more than one map row, each of which becomes its own concept."""
     return Q.repeated_natural_keys(Tables(spark, tables_dir).source_to_concept_map)
 
 
 def one_to_many_source_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local codes mapped to two or more distinct targets."""
     return Q.one_to_many_source_codes(Tables(spark, tables_dir).source_to_concept_map)
 
 
 def wildcard_prefix_victims(spark: SparkSession, tables_dir: str, cfg: SyncConfig | None = None) -> DataFrame:
+    """Concepts the unescaped prefix pattern treats as owned although their vocabulary lacks the literal prefix."""
     t = Tables(spark, tables_dir)
     return Q.wildcard_prefix_victims(t.concept, t.concept_relationship, cfg or SyncConfig())
 
 
 def null_key_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map codes with a NULL in their natural key, which get a new concept id on every run."""
     t = Tables(spark, tables_dir)
     return Q.null_key_churn(t.source_to_concept_map, t.concept)
 
 
 def description_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concepts whose name differs from the map description only in case or white space."""
     t = Tables(spark, tables_dir)
     return Q.description_drift(t.concept, t.source_to_concept_map)
 
 
 def target_fan_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 targets that the most local codes map to."""
     return Q.target_fan_in(Tables(spark, tables_dir).source_to_concept_map)

@@ -12,6 +12,7 @@ from termsync.sources.workspace import new_work_dir
 
 
 def validate_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of each contributed mapping: valid, missing_source, missing_target or not_standard."""
     t = Tables(spark, tables_dir)
     return S.validate_mappings(t.mapping_submissions, t.concept)
 
@@ -31,17 +32,20 @@ def accept_mapping_submissions(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def conflicting_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes for which valid contributions propose two or more targets."""
     t = Tables(spark, tables_dir)
     return S.conflicting_submissions(t.mapping_submissions, t.concept)
 
 
 def submission_vs_map_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each accepted contribution against the map: new code, same target or different target."""
     t = Tables(spark, tables_dir)
     accepted = S.accept_mapping_submissions(t.mapping_submissions, t.concept)
     return S.submission_vs_map_diff(accepted, t.source_to_concept_map)
 
 
 def submission_contributor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submissions per contributor by status, with the time of the latest one."""
     t = Tables(spark, tables_dir)
     return S.submission_contributor_stats(t.mapping_submissions, t.concept)
 
@@ -57,5 +61,6 @@ def upsert_submissions_into_map(spark: SparkSession, tables_dir: str, out_root:
 
 
 def approx_distinct_codes_per_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct local codes per vocabulary over the map and the submissions."""
     t = Tables(spark, tables_dir)
     return A.approx_distinct_codes_per_vocabulary(t.source_to_concept_map, t.mapping_submissions)

@@ -89,12 +89,17 @@ def _publish(spark, vocabulary, concept, concept_relationship, source_map, out_r
             updated_ids, F.col("concept_id") == F.col("_uid"), "left_semi"
         )
         n_vocab_in, n_vocab_kept = vocabulary.count(), pruned.count()
+        n_vocab_out = written.vocabulary.count()
         n_concept_in, n_concept_kept = concept.count(), parts["remaining"].count()
         n_rel_in, n_rel_kept = concept_relationship.count(), kept_edges.count()
         outcome.counts = {
-            "vocabulary": _counts(n_vocab_in, n_vocab_kept, written.vocabulary.count() - n_vocab_kept, 0, written.vocabulary.count()),
-            "concept": _counts(n_concept_in, n_concept_kept, parts["inserts"].count(), overwritten.count(), merged.count()),
-            "concept_relationship": _counts(n_rel_in, n_rel_kept, new_edges.count(), 0, written.concept_relationship.count()),
+            "vocabulary": _counts(n_vocab_in, n_vocab_kept, n_vocab_out - n_vocab_kept, 0, n_vocab_out),
+            "concept": _counts(
+                n_concept_in, n_concept_kept, parts["inserts"].count(), overwritten.count(), merged.count()
+            ),
+            "concept_relationship": _counts(
+                n_rel_in, n_rel_kept, new_edges.count(), 0, written.concept_relationship.count()
+            ),
         }
     return outcome
 
@@ -112,6 +117,7 @@ def _counts(n_in: int, n_kept: int, n_inserted: int, n_updated: int, n_out: int)
 def publish_sync_from(
     spark: SparkSession, tables: Tables, out_root: str, cfg: SyncConfig = SyncConfig(), with_counts: bool = False
 ) -> SyncOutcome:
+    """Run one sync over the tables of a folder and publish it below ``out_root``."""
     return publish_sync(
         spark,
         tables.vocabulary,
@@ -148,10 +154,8 @@ def sync_concept_relationship(spark: SparkSession, tables_dir: str, cfg: SyncCon
 def sync_run_summary(spark: SparkSession, tables_dir: str, cfg: SyncConfig | None = None) -> DataFrame:
     """Per synced table: rows before, deleted, inserted, updated and after one run."""
     outcome = _run(spark, tables_dir, cfg, with_counts=True)
-    rows = [
-        (name, *(outcome.counts[name][k] for k in ("input_rows", "deleted_rows", "inserted_rows", "updated_rows", "output_rows")))
-        for name in SYNCED_TABLES
-    ]
+    fields = ("input_rows", "deleted_rows", "inserted_rows", "updated_rows", "output_rows")
+    rows = [(name, *(outcome.counts[name][k] for k in fields)) for name in SYNCED_TABLES]
     return spark.createDataFrame(
         rows,
         "table_name string, input_rows bigint, deleted_rows bigint, inserted_rows bigint, "

@@ -22,27 +22,33 @@ _VIEW_COLUMNS = [
 
 
 def duplicate_vocabulary_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary ids held by two or more registry rows."""
     return Q.duplicate_vocabulary_ids(Tables(spark, tables_dir).vocabulary)
 
 
 def duplicate_concept_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concept ids held by two or more concept rows."""
     return Q.duplicate_concept_ids(Tables(spark, tables_dir).concept)
 
 
 def missing_reverse_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapping edges that lack their reverse edge."""
     return Q.missing_reverse_edges(Tables(spark, tables_dir).concept_relationship)
 
 
 def repeated_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges stored more than once."""
     return Q.repeated_relationships(Tables(spark, tables_dir).concept_relationship)
 
 
 def orphan_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges with an end that is NULL or not a concept id, and which end it is."""
     t = Tables(spark, tables_dir)
     return Q.orphan_relationships(t.concept_relationship, t.concept)
 
 
 def custom_id_range_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the custom id range is used: count, bounds, gaps and the next id."""
     return Q.custom_id_range_usage(Tables(spark, tables_dir).concept)
 
 
@@ -56,8 +62,10 @@ def custom_concept_mapping_view(spark: SparkSession, tables_dir: str, out_dir: s
 
 
 def ndc_concept_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drug-code concepts whose code is malformed or shared by several concepts."""
     return Q.ndc_concept_code_check(Tables(spark, tables_dir).concept)
 
 
 def concept_domain_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concept counts per vocabulary, domain and standard flag."""
     return Q.concept_domain_profile(Tables(spark, tables_dir).concept)

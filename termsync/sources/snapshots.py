@@ -29,6 +29,7 @@ _MANIFEST_SCHEMA = T.StructType(
 
 
 def new_snapshot_id() -> str:
+    """A new snapshot id that sorts after earlier ones."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 

@@ -77,6 +77,7 @@ def stream_dedup_drug_records(
 
 
 def latest_versions_table(spark: SparkSession, root: str) -> UpsertLog:
+    """The upsert table holding the latest version of each drug record."""
     return UpsertLog(spark, root, ["record_id"], [F.col("loaded_at").desc()])
 
 
@@ -106,6 +107,7 @@ def stream_latest_drug_versions(
 
 
 def read_latest_versions(spark: SparkSession, target_root: str) -> DataFrame:
+    """Read the latest version of each drug record from a streaming target."""
     return latest_versions_table(spark, target_root).read(DRUG_RECORDS).select(*DRUG_RECORD_COLUMNS)
 
 
@@ -157,6 +159,7 @@ def stream_daily_drug_counts(
 
 
 def read_daily_drug_counts(spark: SparkSession, target_root: str) -> DataFrame:
+    """Read the daily counts kept up to date by :func:`stream_daily_drug_counts`."""
     schema = _DAILY_SCHEMA
     return UpsertLog(spark, target_root, ["day", "drug_concept_id"]).read(schema)
 
@@ -198,4 +201,5 @@ def stream_site_match_rate(
 
 
 def read_site_match_rate(spark: SparkSession, target_root: str) -> DataFrame:
+    """Read the per-site totals kept up to date by :func:`stream_site_match_rate`."""
     return UpsertLog(spark, target_root, ["site_id"]).read(_SITE_SCHEMA)

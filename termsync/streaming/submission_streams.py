@@ -12,6 +12,7 @@ from termsync.schemas import MAPPING_SUBMISSIONS
 def read_submission_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Stream of contributed mappings from Parquet files delivered to ``landing_dir``."""
     reader = spark.readStream.schema(MAPPING_SUBMISSIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
