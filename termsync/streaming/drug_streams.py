@@ -20,6 +20,8 @@ from termsync.operators.records import current_records
 from termsync.schemas import DRUG_RECORD_COLUMNS, DRUG_RECORDS
 from termsync.streaming.upsert_log import UpsertLog
 
+_MAPPED_COLUMNS = [*DRUG_RECORD_COLUMNS, "ndc_layout", "ndc_542", "ndc_key", "drug_concept_id"]
+
 
 def _maybe_compact(table: UpsertLog, schema, epoch_id: int, every: int | None) -> None:
     if every and epoch_id > 0 and epoch_id % every == 0:
@@ -47,18 +49,26 @@ def stream_map_drug_records(
 ) -> StreamingQuery:
     """Append every record with its drug-code mapping to a Parquet table.
 
-    The file sink commits each micro-batch once, through the checkpoint, so the
-    output holds every input row exactly once across restarts.
+    Each micro-batch is mapped as a batch job, so the code lookup is salted against a
+    code held by a large share of the batch (see :mod:`termsync.operators.skew`), and
+    written to its own ``epoch=<n>`` folder of ``out_dir``.  A micro-batch replayed
+    after a restart rewrites its folder, so every input row appears exactly once.
+    Read the table with :func:`read_mapped_drug_records`.
     """
-    mapped = N.match_ndc(records, concept, balanced=False).select(
-        *DRUG_RECORD_COLUMNS, "ndc_layout", "ndc_542", "ndc_key", "drug_concept_id"
-    )
-    writer = mapped.writeStream.format("parquet").option("path", out_dir).option(
-        "checkpointLocation", checkpoint_dir
-    ).outputMode("append")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        mapped = N.match_ndc(batch, concept).select(*_MAPPED_COLUMNS)
+        mapped.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={int(epoch_id):012d}")
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now)
 
 
+def read_mapped_drug_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records written by :func:`stream_map_drug_records`."""
+    return spark.read.parquet(out_dir).select(*_MAPPED_COLUMNS)
+
+
 def stream_dedup_drug_records(
     records: DataFrame, out_dir: str, checkpoint_dir: str, max_disorder: str = "2 days", available_now: bool = True
 ) -> StreamingQuery:
@@ -133,23 +143,23 @@ def stream_daily_drug_counts(
 
     The watermark trails the newest ``recorded_at`` seen by ``allowed_lateness``;
     rows later than that may be dropped, and the state of days older than the
-    watermark is released.  Updated counts of each micro-batch are upserted into the
-    target by (day, concept); read it with :func:`read_daily_drug_counts`.
+    watermark is released.  The stream counts rows per (day, drug code) without any
+    join; each micro-batch then maps its updated counts, which are few, to the
+    concepts of their codes (a concept's records are exactly those whose code is the
+    concept's code) and upserts them by (day, concept).  Read the table with
+    :func:`read_daily_drug_counts`.
     """
     spark = records.sparkSession
     table = UpsertLog(spark, target_root, ["day", "drug_concept_id"])
-    matched = N.match_ndc(
-        records.select("drug_source_value", "recorded_at").withWatermark("recorded_at", allowed_lateness),
-        concept,
-        balanced=False,
-    ).where(F.col("drug_concept_id").isNotNull())
-    counts = matched.groupBy(F.window("recorded_at", "1 day"), "drug_concept_id").agg(
-        F.count(F.lit(1)).alias("n_records")
-    )
+    keyed = N.normalize_ndc(
+        records.select("drug_source_value", "recorded_at").withWatermark("recorded_at", allowed_lateness)
+    ).where(F.col("ndc_key").isNotNull())
+    counts = keyed.groupBy(F.window("recorded_at", "1 day"), "ndc_key").agg(F.count(F.lit(1)).alias("n_records"))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(
-            utc_date(F.col("window.start")).alias("day"), "drug_concept_id", F.col("n_records").cast("bigint")
+        per_code = batch.select(utc_date(F.col("window.start")).alias("day"), "ndc_key", "n_records")
+        rows = per_code.join(N.ndc_concepts(concept), "ndc_key").select(
+            "day", "drug_concept_id", F.col("n_records").cast("bigint")
         )
         table.write_batch(rows, epoch_id)
         _maybe_compact(table, _DAILY_SCHEMA, epoch_id, compact_every)
@@ -164,16 +174,22 @@ def read_daily_drug_counts(spark: SparkSession, target_root: str) -> DataFrame:
     return UpsertLog(spark, target_root, ["day", "drug_concept_id"]).read(schema)
 
 
-_SITE_SCHEMA = T.StructType(
-    [T.StructField("site_id", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in ("n_rows", "n_invalid", "n_unmatched", "n_matched")]
-    + [T.StructField("share_matched", T.DoubleType())]
+_SITE_CODE_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", T.StringType()),
+        T.StructField("ndc_layout", T.StringType()),
+        T.StructField("ndc_key", T.StringType()),
+        T.StructField("_n", T.LongType()),
+    ]
 )
 
 
+def _site_code_table(spark: SparkSession, root: str) -> UpsertLog:
+    return UpsertLog(spark, root, ["site_id", "ndc_layout", "ndc_key"])
+
+
 def stream_site_match_rate(
     records: DataFrame,
-    concept: DataFrame,
     target_root: str,
     checkpoint_dir: str,
     available_now: bool = True,
@@ -181,25 +197,27 @@ def stream_site_match_rate(
 ) -> StreamingQuery:
     """Running per-site counts of malformed, unmatched and matched codes.
 
-    The running totals live in the query's state (one row per site, layout and match
-    flag); each micro-batch upserts the changed sites' totals into the target.
+    The stream keeps a running row count per (site, layout, drug code) and upserts
+    the counts each micro-batch changes; no join runs inside the stream.  Reading
+    flags each code as matched or not and folds the counts per site, see
+    :func:`read_site_match_rate`, which takes the concept table.
     """
     spark = records.sparkSession
-    table = UpsertLog(spark, target_root, ["site_id"])
+    table = _site_code_table(spark, target_root)
     keyed = N.normalize_ndc(records.select("site_id", "drug_source_value"))
-    flagged = N.with_match_flag(keyed, concept)
-    totals = flagged.groupBy("site_id", "ndc_layout", "matched").agg(F.count(F.lit(1)).alias("_n"))
+    totals = keyed.groupBy("site_id", "ndc_layout", "ndc_key").agg(F.count(F.lit(1)).alias("_n"))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        table.write_batch(site_counts(batch), epoch_id)
-        _maybe_compact(table, _SITE_SCHEMA, epoch_id, compact_every)
+        table.write_batch(batch.select("site_id", "ndc_layout", "ndc_key", F.col("_n").cast("bigint")), epoch_id)
+        _maybe_compact(table, _SITE_CODE_SCHEMA, epoch_id, compact_every)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(merge).option(
+    writer = totals.writeStream.outputMode("update").foreachBatch(merge).option(
         "checkpointLocation", checkpoint_dir
     )
     return _start(writer, available_now)
 
 
-def read_site_match_rate(spark: SparkSession, target_root: str) -> DataFrame:
-    """Read the per-site totals kept up to date by :func:`stream_site_match_rate`."""
-    return UpsertLog(spark, target_root, ["site_id"]).read(_SITE_SCHEMA)
+def read_site_match_rate(spark: SparkSession, target_root: str, concept: DataFrame) -> DataFrame:
+    """Per-site totals of the streamed records, from the running per-code counts."""
+    per_code = _site_code_table(spark, target_root).read(_SITE_CODE_SCHEMA)
+    return site_counts(N.with_match_flag(per_code, concept))

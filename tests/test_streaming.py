@@ -67,7 +67,7 @@ def test_stream_map_drug_records_survives_restart(spark):
         _deliver(spark, landing, batch)
         DS.stream_map_drug_records(DS.read_drug_record_stream(spark, landing), concept, out, ckpt).awaitTermination()
     batch = ndc.match_ndc(spark.createDataFrame(FIRST + SECOND, DRUG_RECORDS), concept)
-    assert _bag(spark.read.parquet(out).select(*batch.columns)) == _bag(batch)
+    assert _bag(DS.read_mapped_drug_records(spark, out).select(*batch.columns)) == _bag(batch)
 
 
 def test_stream_dedup_and_latest_versions(spark):
@@ -89,9 +89,9 @@ def test_stream_site_match_rate(spark):
     concept = _concepts(spark)
     for batch in (FIRST, SECOND):
         _deliver(spark, landing, batch)
-        DS.stream_site_match_rate(DS.read_drug_record_stream(spark, landing), concept, target, ckpt).awaitTermination()
+        DS.stream_site_match_rate(DS.read_drug_record_stream(spark, landing), target, ckpt).awaitTermination()
     expected = drug_reports.site_match_rate(spark.createDataFrame(FIRST + SECOND, DRUG_RECORDS), concept)
-    assert _bag(DS.read_site_match_rate(spark, target)) == _bag(expected)
+    assert _bag(DS.read_site_match_rate(spark, target, concept)) == _bag(expected)
 
 
 def test_stream_daily_counts_keep_on_time_rows(spark):
