@@ -175,7 +175,7 @@ def sample_unmatched_for_review(
     """
     current = current_records(records).select("record_id", "site_id", "drug_source_value")
     normalized = normalize_ndc(current)
-    unmatched = with_match_flag(normalized, concept).where(~F.col("matched"))
+    unmatched = with_match_flag(normalized, concept, balanced=True).where(~F.col("matched"))
     draw = Window.partitionBy("site_id").orderBy(F.xxhash64(F.lit(seed), F.col("record_id")), F.col("record_id"))
     return (
         unmatched.withColumn("_draw", F.row_number().over(draw))

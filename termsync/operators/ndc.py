@@ -53,11 +53,15 @@ def match_ndc(
     return normalized.join(lookup, "ndc_key", "left").select(*normalized.columns, "drug_concept_id")
 
 
-def with_match_flag(df: DataFrame, concept: DataFrame) -> DataFrame:
-    """Add boolean ``matched``: the row's ``ndc_key`` resolves to some concept."""
-    return df.join(matched_ndc_keys(concept), "ndc_key", "left").withColumn(
-        "matched", F.coalesce(F.col("_matched"), F.lit(False))
-    ).drop("_matched")
+def with_match_flag(df: DataFrame, concept: DataFrame, balanced: bool = False) -> DataFrame:
+    """Add boolean ``matched``: the row's ``ndc_key`` resolves to some concept.
+
+    Reports call this on rows already aggregated per code; row-level callers pass
+    ``balanced=True`` to salt hot codes.
+    """
+    keys = matched_ndc_keys(concept)
+    joined = salted_lookup_join(df, keys, ["ndc_key"], "left") if balanced else df.join(keys, "ndc_key", "left")
+    return joined.withColumn("matched", F.coalesce(F.col("_matched"), F.lit(False))).drop("_matched")
 
 
 def is_invalid(layout_col: str = "ndc_layout"):
