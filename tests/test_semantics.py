@@ -209,3 +209,41 @@ def test_publish_removes_its_intermediate_tables(spark):
     assert latest_snapshot(spark, out_root) == outcome.folder
     published = snapshot_tables(spark, outcome.folder)
     assert sorted(r["concept_code"] for r in published.concept.collect()) == ["A", "B", "a"]
+
+
+def test_existing_vocabulary_version_is_not_refreshed(spark):
+    vocab = vocab_rows(spark, [("CH_X", "CH_X", "CH generated")])
+    m = map_rows(spark, [("a", "CH_X", "d", 10)])
+    out = V.sync_vocabulary_table(vocab, m, SyncConfig(run_date="2024-09-27")).collect()
+    assert [(r["vocabulary_id"], r["vocabulary_version"]) for r in out] == [("CH_X", "2020-01-01")]
+
+
+def test_null_stored_domain_is_never_updated(spark):
+    concept = concept_rows(spark, standard(spark) + [(2_000_000_000, "d", None, "CH_X", "Ingredient", None, "k")])
+    m = map_rows(spark, [("k", "CH_X", "d", 10)])
+    assert C.changed_concepts(concept, m).count() == 0
+    assert C.changed_concepts(concept, m, SyncConfig(null_safe=True)).count() == 1
+
+
+def test_unknown_targets_skip_new_codes_and_dangle_for_known_ones(spark):
+    concept = concept_rows(spark, standard(spark) + [(2_000_000_000, "known", "Drug", "CH_X", "Ingredient", None, "k")])
+    m = map_rows(spark, [("k", "CH_X", "known", 999), ("n", "CH_X", "new", 999)])
+    merged, _ = C.sync_concept_table(concept, m)
+    codes = sorted(r["concept_code"] for r in merged.where(F.col("vocabulary_id") == "CH_X").collect())
+    assert codes == ["k"]
+    rel = edge_rows(spark, [])
+    edges = sorted(tuple(r)[:3] for r in R.rebuild_relationships(rel, merged, m).collect())
+    assert edges == [(999, 2_000_000_000, "Maps from"), (2_000_000_000, 999, "Maps to")]
+
+
+def test_unprefixed_vocabulary_is_never_purged_and_edges_pile_up(spark):
+    concept = concept_rows(spark, standard(spark))
+    m = map_rows(spark, [("r", "LOCAL_RAD", "scan", 10)])
+    rel = edge_rows(spark, [])
+    cfg = SyncConfig(run_date="2024-09-27")
+    c1, _ = C.sync_concept_table(concept, m, cfg)
+    r1 = R.rebuild_relationships(rel, c1, m, cfg).checkpoint(eager=True)
+    c2, _ = C.sync_concept_table(c1, m, cfg)
+    r2 = R.rebuild_relationships(r1, c2, m, cfg)
+    assert c2.where(F.col("vocabulary_id") == "LOCAL_RAD").count() == 1
+    assert r1.count() == 2 and r2.count() == 4
