@@ -113,3 +113,30 @@ def test_latest_versions_with_compaction_after_every_epoch(spark):
         DS.stream_latest_drug_versions(stream, target, ckpt, compact_every=1).awaitTermination()
     all_rows = spark.createDataFrame(FIRST + SECOND, DRUG_RECORDS)
     assert _bag(DS.read_latest_versions(spark, target)) == _bag(records.current_records(all_rows))
+
+
+def test_stream_validate_submissions_survives_restart(spark):
+    from termsync.operators.submissions import validate_mappings
+    from termsync.schemas import MAPPING_SUBMISSIONS
+    from termsync.streaming import submission_streams as SS
+
+    landing, out, ckpt = _folders()
+    concept = _concepts(spark).union(
+        spark.createDataFrame(
+            [(10, "std", "Drug", "STD", "Ingredient", "S", "s", dt.date(1970, 1, 1), dt.date(2099, 12, 31), None)], CONCEPT
+        )
+    )
+    # made-up submissions: valid, blank source, missing target, non-standard target
+    rows = [
+        (1, "north", "A1", "CH_X", "a", 10, T0, None),
+        (2, "north", " \t", "CH_X", "b", 10, T0, None),
+        (3, "south", "C3", "CH_X", "c", None, T0, None),
+        (4, "south", "D4", None, "d", 500, T0, None),
+    ]
+    for part in (rows[:2], rows[2:]):
+        spark.createDataFrame(part, MAPPING_SUBMISSIONS).coalesce(1).write.mode("append").parquet(landing)
+        SS.stream_validate_submissions(SS.read_submission_stream(spark, landing), concept, out, ckpt).awaitTermination()
+    expected = validate_mappings(spark.createDataFrame(rows, MAPPING_SUBMISSIONS), concept)
+    got = SS.read_validated_submissions(spark, out)
+    assert _bag(got) == _bag(expected)
+    assert sorted(r["status"] for r in got.collect()) == ["missing_source", "missing_target", "not_standard", "valid"]
