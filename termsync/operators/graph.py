@@ -15,7 +15,9 @@ from termsync.operators.skew import salted_lookup_join
 from termsync.sources.workspace import materialize, new_work_dir
 
 
-def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
+def transitive_closure(
+    edges: DataFrame, max_levels: int | None = None, salt_above_rows: int = 1_000_000
+) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a path of one or more edges, with the length
     ``levels`` of the shortest such path.
 
@@ -24,6 +26,10 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
     not seen before, so each pair appears once at its shortest length.  Cycles end the
     search because no new pair can be found.  Each level is written as partition
     ``level=k`` of one folder, so the pairs found so far are read as one table.
+
+    Every level is counted to decide whether to go on; a frontier of more than
+    ``salt_above_rows`` pairs is joined to the edges with a salted join, because a hub
+    concept can then be the middle of more paths than one task should handle.
     """
     spark = edges.sparkSession
     step = materialize(
@@ -33,26 +39,22 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
     root = new_work_dir(spark, "closure_levels")
     step.write.parquet(f"{root}/level=1")
     frontier = spark.read.parquet(f"{root}/level=1")
+    size = frontier.count()
     level = 1
-    while max_levels is None or level < max_levels:
+    while size > 0 and (max_levels is None or level < max_levels):
         level += 1
         known = spark.read.parquet(root).select("src", "dst")
-        # hub concepts are the middle of many paths: the step join is salted on them
-        extended = (
-            salted_lookup_join(
-                frontier.select(F.col("src"), F.col("dst").alias("_via")),
-                step.select(F.col("src").alias("_via"), F.col("dst").alias("_to")),
-                ["_via"],
-                "inner",
-            )
-            .select("src", F.col("_to").alias("dst"))
-            .distinct()
-        )
+        paths = frontier.select(F.col("src"), F.col("dst").alias("_via"))
+        steps = step.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
+        if size > salt_above_rows:
+            joined = salted_lookup_join(paths, steps, ["_via"], "inner")
+        else:
+            joined = paths.join(steps, "_via")
+        extended = joined.select("src", F.col("_to").alias("dst")).distinct()
         path = f"{root}/level={level}"
         extended.join(known, ["src", "dst"], "left_anti").write.parquet(path)
         frontier = spark.read.parquet(path)
-        if frontier.isEmpty():
-            break
+        size = frontier.count()
     return spark.read.parquet(root).select("src", "dst", F.col("level").cast("int").alias("levels"))
 
 
