@@ -13,21 +13,27 @@ from termsync.config import SyncConfig
 from termsync.functions.predicates import matches_prefix
 from termsync.functions.text import fold_text
 from termsync.operators.drug_reports import ranked_top
+from termsync.operators.skew import salted_lookup_join
 
 
 def _concept_ids(concept: DataFrame, alias: str = "_id") -> DataFrame:
     return concept.select(F.col("concept_id").alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
+def _known_targets(concept: DataFrame) -> DataFrame:
+    """Distinct concept ids as ``target_concept_id`` with a ``_known`` flag."""
+    return _concept_ids(concept, "target_concept_id").withColumn("_known", F.lit(True))
+
+
 def with_resolved_flag(source_map: DataFrame, concept: DataFrame) -> DataFrame:
-    """Add boolean ``resolved`` to each map row."""
-    flagged = source_map.join(
-        _concept_ids(concept).withColumn("_known", F.lit(True)),
-        F.col("target_concept_id") == F.col("_id"),
-        "left",
-    )
+    """Add boolean ``resolved`` to each map row.
+
+    Targets are skewed (a few concepts, 0 among them, take a large share of the map),
+    so the lookup is salted on hot targets.
+    """
+    flagged = salted_lookup_join(source_map, _known_targets(concept), ["target_concept_id"], "left")
     resolved = (F.col("target_concept_id") != F.lit(0)) & F.col("_known").isNotNull()
-    return flagged.withColumn("resolved", F.coalesce(resolved, F.lit(False))).drop("_id", "_known")
+    return flagged.withColumn("resolved", F.coalesce(resolved, F.lit(False))).drop("_known")
 
 
 def current_map_rows(source_map: DataFrame, as_of) -> DataFrame:
@@ -73,7 +79,8 @@ def dangling_map_targets(source_map: DataFrame, concept: DataFrame) -> DataFrame
         F.col("target_concept_id").isNotNull()
     )
     return (
-        rows.join(_concept_ids(concept), F.col("target_concept_id") == F.col("_id"), "left_anti")
+        salted_lookup_join(rows, _known_targets(concept), ["target_concept_id"], "left")
+        .where(F.col("_known").isNull())
         .groupBy("source_vocabulary_id", "source_code", "target_concept_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
@@ -153,7 +160,7 @@ def null_key_churn(source_map: DataFrame, concept: DataFrame) -> DataFrame:
         | F.col("source_code").isNull()
     ).select("source_vocabulary_id", "source_code", "target_concept_id")
     return (
-        rows.join(_concept_ids(concept), F.col("target_concept_id") == F.col("_id"), "left_semi")
+        salted_lookup_join(rows, _known_targets(concept), ["target_concept_id"], "inner")
         .groupBy("source_vocabulary_id", "source_code")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
