@@ -244,11 +244,11 @@ def unmapped_local_code_frequency(records: DataFrame, source_map: DataFrame) ->
         .groupBy("local_vocabulary_id", "local_code", "person_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.max("recorded_at").alias("_last"))
     )
-    keys = source_map.select(F.col("source_code").alias("_code"), F.col("source_vocabulary_id").alias("_vocab")).distinct()
-    unmapped = per_person.join(
-        keys,
-        (F.col("local_code") == F.col("_code")) & (F.col("local_vocabulary_id") == F.col("_vocab")),
-        "left_anti",
+    keys = source_map.select(
+        F.col("source_code").alias("local_code"), F.col("source_vocabulary_id").alias("local_vocabulary_id")
+    ).distinct().withColumn("_mapped", F.lit(True))
+    unmapped = salted_lookup_join(per_person, keys, ["local_code", "local_vocabulary_id"], "left").where(
+        F.col("_mapped").isNull()
     )
     return unmapped.groupBy("local_vocabulary_id", "local_code").agg(
         F.sum("_n").cast("bigint").alias("n_records"),

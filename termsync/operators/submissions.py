@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from termsync.config import VALID_END
 from termsync.functions.text import is_blank, strip_ws
 from termsync.functions.time import utc_date
+from termsync.operators.skew import salted_lookup_join
 from termsync.schemas import MAP_COLUMNS
 
 VALID = "valid"
@@ -34,18 +35,15 @@ def standard_concept_ids(concept: DataFrame) -> DataFrame:
 
 def with_status(submissions: DataFrame, concept: DataFrame) -> DataFrame:
     """Add ``status`` to every submission."""
-    joined = submissions.join(
-        standard_concept_ids(concept).withColumn("_std", F.lit(True)),
-        F.col("target_concept_id") == F.col("_std_id"),
-        "left",
-    )
+    standard = standard_concept_ids(concept).select(F.col("_std_id").alias("target_concept_id"), F.lit(True).alias("_std"))
+    joined = salted_lookup_join(submissions, standard, ["target_concept_id"], "left")
     status = (
         F.when(is_blank(F.col("source_value")), F.lit(MISSING_SOURCE))
         .when(F.col("target_concept_id").isNull(), F.lit(MISSING_TARGET))
         .when(F.col("_std").isNull(), F.lit(NOT_STANDARD))
         .otherwise(F.lit(VALID))
     )
-    return joined.withColumn("status", status).drop("_std_id", "_std")
+    return joined.withColumn("status", status).drop("_std")
 
 
 def validate_mappings(submissions: DataFrame, concept: DataFrame) -> DataFrame:

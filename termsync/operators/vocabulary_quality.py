@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsync.config import ID_FLOOR
+from termsync.operators.relationships import flag_ends
+from termsync.operators.skew import salted_lookup_join
 from termsync.schemas import CONCEPT_COLUMNS, VOCABULARY_COLUMNS
 
 INT32_MAX = 2_147_483_647
@@ -66,12 +68,11 @@ def repeated_relationships(concept_relationship: DataFrame) -> DataFrame:
 
 def orphan_relationships(concept_relationship: DataFrame, concept: DataFrame) -> DataFrame:
     """Edges with an end that is NULL or not a concept id (two-valued)."""
-    ids = concept.select(F.col("concept_id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
-    joined = concept_relationship.select("concept_id_1", "concept_id_2", "relationship_id").join(
-        ids.select(F.col("_id").alias("_id1")), F.col("concept_id_1") == F.col("_id1"), "left"
-    ).join(ids.select(F.col("_id").alias("_id2")), F.col("concept_id_2") == F.col("_id2"), "left")
-    missing_1 = F.col("concept_id_1").isNull() | F.col("_id1").isNull()
-    missing_2 = F.col("concept_id_2").isNull() | F.col("_id2").isNull()
+    ids = concept.select("concept_id").where(F.col("concept_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    edges = concept_relationship.select("concept_id_1", "concept_id_2", "relationship_id")
+    joined = flag_ends(edges, ids, ["_known"])
+    missing_1 = F.col("concept_id_1").isNull() | F.col("_known_1").isNull()
+    missing_2 = F.col("concept_id_2").isNull() | F.col("_known_2").isNull()
     return joined.where(missing_1 | missing_2).select(
         "concept_id_1", "concept_id_2", "relationship_id", missing_1.alias("missing_1"), missing_2.alias("missing_2")
     )
@@ -114,7 +115,9 @@ def custom_concept_mapping_view(concept: DataFrame, concept_relationship: DataFr
         F.col("standard_concept").alias("target_standard_concept"),
     )
     with_edges = custom.join(edges, F.col("concept_id") == F.col("_src"), "left")
-    return with_edges.join(targets, F.col("target_concept_id") == F.col("_tid"), "left").select(
+    # many custom concepts map to a few frequent targets: salt the target lookup
+    targets = targets.withColumnRenamed("_tid", "target_concept_id")
+    return salted_lookup_join(with_edges, targets, ["target_concept_id"], "left").select(
         "concept_id",
         "vocabulary_id",
         "concept_code",
