@@ -40,3 +40,14 @@ def test_hot_and_null_keys_spread_over_salts(spark):
     replicas = {r["k"]: r["n"] for r in right.groupBy("k").agg(F.count("*").alias("n")).collect()}
     # the hot key holds half of the 2000 rows with a key: ceil(0.5 * 8) = 4 salts
     assert replicas["hot"] == 4 and replicas["k2"] == 1
+
+
+def test_salted_join_on_two_keys_with_nulls(spark):
+    # made-up rows: a hot (code, vocabulary) pair, NULL vocabularies and NULL codes
+    rows = [(i, "c1" if i % 2 else f"c{i % 9}", None if i % 5 == 0 else "V") for i in range(2000)]
+    rows += [(5000, None, "V"), (5001, None, None)]
+    big = spark.createDataFrame(rows, "rid bigint, code string, vocab string")
+    lookup = spark.createDataFrame([("c1", "V", 1), ("c1", "V", 2), ("c2", "V", 3), ("c1", None, 4)], "code string, vocab string, t bigint")
+    got = salted_lookup_join(big, lookup, ["code", "vocab"], "left", partitions=8)
+    want = big.join(lookup, ["code", "vocab"], "left").select("rid", "code", "vocab", "t")
+    assert _bag(got) == _bag(want)
