@@ -111,12 +111,13 @@ class FmIndex:
         self.is_kept = BitVector(kept)
         self.positions = suffixes[kept]
 
-    def search(self, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, patterns: np.ndarray, lengths: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Range of the suffixes that start with each pattern.  A row of ``patterns`` holds
-        ``lengths`` symbols, then anything; the range is empty if the pattern is absent."""
+        ``lengths`` symbols, then anything; the range is empty if the pattern is absent.  A
+        search ends early, with fewer than ``least`` suffixes, once no more are left."""
         low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), self.size)
         for back in range(1, patterns.shape[1] + 1):
-            live = np.flatnonzero((lengths >= back) & (low < high))
+            live = np.flatnonzero((lengths >= back) & (high - low >= least))
             symbol = patterns[live, lengths[live] - back]
             low[live] = self.first[symbol] + self.transform.rank(symbol, low[live])
             high[live] = self.first[symbol] + self.transform.rank(symbol, high[live])

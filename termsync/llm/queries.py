@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsync.llm import bpe, decontamination, language_id, near_duplicates, secrets, token_records, toxicity, url_filter, vector_search
+from termsync.llm import bpe, decontamination, language_id, near_duplicates, repeated_passages, secrets, token_records, toxicity, url_filter, vector_search
 
 RULES = [
     url_filter.Rule("org", "/", allow=True),
@@ -75,6 +75,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has too."""
+    cut = repeated_passages.remove_repeated_passages(texts(spark, tables_dir))
+    return cut.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, keys and other secrets in each document."""
     found = secrets.find_secrets(texts(spark, tables_dir))
