@@ -29,7 +29,7 @@ class PieceEncoder:
 
     At most ``remembered`` pieces are kept, which bounds the memory of a task."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], remembered: int = 400_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], remembered: int = 1_200_000):
         self.encode_pieces = encode_pieces
         self.remembered = remembered
         self.known: dict[str, bytes] = {}

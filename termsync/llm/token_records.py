@@ -79,10 +79,25 @@ def _library_encoder(specification: str) -> PieceEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode_pieces(pieces: list[str]) -> list[bytes]:
+        def encode_singly(pieces: list[str]) -> list[bytes]:
             encodings = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
             return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
 
+        def encode_pieces(pieces: list[str]) -> list[bytes]:
+            # plain words are one word to the tokenizer too, so many go into one text
+            plain = [piece for piece in pieces if piece.isascii() and piece.isalpha()]
+            known = {}
+            for begin in range(0, len(plain), 1000):
+                words = plain[begin : begin + 1000]
+                encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+                counts = np.bincount(encoding.word_ids)
+                if len(counts) == len(words):
+                    ids, ends = np.array(encoding.ids, "<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+                    known.update(zip(words, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+            others = [piece for piece in pieces if piece not in known]
+            known.update(zip(others, encode_singly(others)))
+            return [known[piece] for piece in pieces]
+
         _encoders.clear()
         _encoders[specification] = PieceEncoder(encode_pieces)
     return _encoders[specification]
