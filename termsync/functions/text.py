@@ -27,8 +27,10 @@ def is_blank(col: Column) -> Column:
 
 
 def fold_text(col: Column) -> Column:
-    """Trim the ends, turn every run of white space into one space, and lower-case."""
-    return F.lower(F.regexp_replace(strip_ws(col), rf"{_WS}+", " "))
+    """Trim the ends, turn every run of white space into one space, and lower-case each
+    character by itself: ``lower`` would write a final sigma differently and turn a dotted
+    capital I into two characters."""
+    return F.lower(F.translate(F.regexp_replace(strip_ws(col), rf"{_WS}+", " "), "Σİ", "σi"))
 
 
 def word_set(col: Column) -> Column:

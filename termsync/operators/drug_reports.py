@@ -76,11 +76,12 @@ def unmatched_ndc_top_codes(records: DataFrame, concept: DataFrame, top: int = 1
         .groupBy("ndc_key", "person_id")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    unmatched = per_person.join(matched_ndc_keys(concept).select("ndc_key"), "ndc_key", "left_anti")
-    per_key = unmatched.groupBy("ndc_key").agg(
-        F.sum("_n").cast("bigint").alias("n_rows"), F.count_distinct("person_id").alias("n_persons")
+    per_key = per_person.groupBy("ndc_key").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"), F.count("person_id").alias("n_persons")
     )
-    return ranked_top(per_key, [F.col("n_rows").desc(), F.col("ndc_key").asc()], top).select(
+    # one row per code by now, so a frequent code is no burden to the join
+    unmatched = per_key.join(matched_ndc_keys(concept).select("ndc_key"), "ndc_key", "left_anti")
+    return ranked_top(unmatched, [F.col("n_rows").desc(), F.col("ndc_key").asc()], top).select(
         "rank", "ndc_key", "n_rows", "n_persons"
     )
 

@@ -8,16 +8,15 @@ Spark driver only decides whether another iteration is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsync.operators.components import connected_components
 from termsync.operators.skew import salted_lookup_join
 from termsync.sources.workspace import materialize, new_work_dir
 
 
-def transitive_closure(
-    edges: DataFrame, max_levels: int | None = None, salt_above_rows: int = 1_000_000
-) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a path of one or more edges, with the length
     ``levels`` of the shortest such path.
 
@@ -27,9 +26,8 @@ def transitive_closure(
     search because no new pair can be found.  Each level is written as partition
     ``level=k`` of one folder, so the pairs found so far are read as one table.
 
-    Every level is counted to decide whether to go on; a frontier of more than
-    ``salt_above_rows`` pairs is joined to the edges with a salted join, because a hub
-    concept can then be the middle of more paths than one task should handle.
+    Both sides of each step's join are written tables, so adaptive execution can split the
+    paths through a hub concept over several tasks.
     """
     spark = edges.sparkSession
     step = materialize(
@@ -46,11 +44,7 @@ def transitive_closure(
         known = spark.read.parquet(root).select("src", "dst")
         paths = frontier.select(F.col("src"), F.col("dst").alias("_via"))
         steps = step.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
-        if size > salt_above_rows:
-            joined = salted_lookup_join(paths, steps, ["_via"], "inner")
-        else:
-            joined = paths.join(steps, "_via")
-        extended = joined.select("src", F.col("_to").alias("dst")).distinct()
+        extended = paths.join(steps, "_via").select("src", F.col("_to").alias("dst")).distinct()
         path = f"{root}/level={level}"
         extended.join(known, ["src", "dst"], "left_anti").write.parquet(path)
         frontier = spark.read.parquet(path)
@@ -93,39 +87,32 @@ def mapping_components(source_map: DataFrame) -> DataFrame:
 
     Nodes are codes ``(source_vocabulary_id, source_code)`` (a NULL vocabulary is a
     value) and target ids; each map row with a target other than NULL or 0 is a link.
-    Labels start as each code's smallest target and are pushed through targets until
-    no code's label drops, so every code ends with the smallest target of its
-    component.
+    A component is named by its smallest target id: targets sort before codes.
     """
     links = source_map.where(
-        F.col("target_concept_id").isNotNull() & (F.col("target_concept_id") != F.lit(0))
-    ).select("source_vocabulary_id", "source_code", "target_concept_id").distinct()
-    links = materialize(links, "component_links")
-    keys = ["source_vocabulary_id", "source_code"]
-
-    def code_join(left: DataFrame, right: DataFrame) -> DataFrame:
-        r = right.select(F.col("source_vocabulary_id").alias("_v"), F.col("source_code").alias("_c"), "label")
-        cond = F.col("source_vocabulary_id").eqNullSafe(F.col("_v")) & (F.col("source_code") == F.col("_c"))
-        return left.join(r, cond).drop("_v", "_c")
-
-    labels = materialize(links.groupBy(*keys).agg(F.min("target_concept_id").alias("label")), "component_labels")
-    while True:
-        per_target = code_join(links, labels).groupBy("target_concept_id").agg(F.min("label").alias("_tlabel"))
-        new_labels = materialize(
-            salted_lookup_join(links, per_target, ["target_concept_id"], "inner")
-            .groupBy(*keys)
-            .agg(F.min("_tlabel").alias("label")),
-            "component_labels",
+        F.col("source_code").isNotNull() & F.col("target_concept_id").isNotNull() & (F.col("target_concept_id") != F.lit(0))
+    ).select("source_vocabulary_id", "source_code", "target_concept_id")
+    no_target, no_code = F.lit((1 << 63) - 1), F.lit("")
+
+    def node(target: Column, vocabulary: Column, code: Column) -> Column:
+        return F.struct(
+            target.alias("target"), vocabulary.isNotNull().alias("named"), F.coalesce(vocabulary, F.lit("")).alias("vocabulary"), code.alias("code")
         )
-        old = labels.select(F.col("source_vocabulary_id").alias("_v"), F.col("source_code").alias("_c"), F.col("label").alias("_old"))
-        dropped = new_labels.join(
-            old, F.col("source_vocabulary_id").eqNullSafe(F.col("_v")) & (F.col("source_code") == F.col("_c"))
-        ).where(F.col("label") < F.col("_old"))
-        labels = new_labels
-        if dropped.isEmpty():
-            break
-    # one component can hold a large share of all codes, so its size is joined back salted
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_codes"))
-    return salted_lookup_join(labels, sizes, ["label"], "inner").select(
-        "source_vocabulary_id", "source_code", F.col("label").alias("component_id"), "component_codes"
+
+    ends = links.select(
+        node(no_target, F.col("source_vocabulary_id"), F.col("source_code")).alias("a"),
+        node(F.col("target_concept_id"), F.lit(None).cast("string"), no_code).alias("b"),
     )
+    members = materialize(
+        connected_components(ends, "a", "b")
+        .where(F.col("node.target") == no_target)
+        .select(
+            F.when(F.col("node.named"), F.col("node.vocabulary")).alias("source_vocabulary_id"),
+            F.col("node.code").alias("source_code"),
+            F.col("component.target").alias("component_id"),
+        ),
+        "component_members",
+    )
+    # one component can hold a large share of all codes, so its size is joined back salted
+    sizes = members.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_codes"))
+    return salted_lookup_join(members, sizes, ["component_id"], "inner")

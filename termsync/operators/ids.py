@@ -46,16 +46,16 @@ def assign_dense_ids(
     Strings compare by their UTF-8 bytes.  Rows equal in every ``order`` column may
     receive their ids in any order among themselves.  A unique tie-breaker is added
     to the range-partitioning key, so even a key held by a large share of the rows is
-    spread over many tasks.  The numbered rows are written to the shared folder before
-    the partition sizes are counted, so both passes see the same numbering even if
-    executors are lost in between.
+    spread over many tasks.  The tie-breakers are written to the shared folder before the
+    rows are sorted, and the numbered rows before the partition sizes are counted, so
+    every pass sees the same numbers even if executors are lost in between.
     """
     spark = df.sparkSession
     n = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(c).asc_nulls_last() for c in order]
     columns = df.columns
     numbered = (
-        df.withColumn("_tie", F.monotonically_increasing_id())
+        materialize(df.withColumn("_tie", F.monotonically_increasing_id()), "id_rows")
         .repartitionByRange(n, *keys, F.col("_tie"))
         .sortWithinPartitions(*keys, F.col("_tie"))
         .withColumn("_pos", F.monotonically_increasing_id())

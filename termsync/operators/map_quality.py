@@ -101,7 +101,7 @@ def nonstandard_map_targets(source_map: DataFrame, concept: DataFrame) -> DataFr
         .groupBy("source_vocabulary_id", "source_code", "target_concept_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    return per_code.join(targets, "target_concept_id").select(
+    return salted_lookup_join(per_code, targets, ["target_concept_id"], "inner").select(
         "source_vocabulary_id",
         "source_code",
         "target_concept_id",

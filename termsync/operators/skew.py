@@ -9,12 +9,12 @@ one partition.  :func:`salted_lookup_join` spreads such keys:
 2. keys holding at least one partition's share of the rows are *hot*.  There are at
    most ``P`` of them (``P`` = shuffle partitions), so the hot-key table is broadcast
    with a proven size bound; a key with share ``s`` gets ``ceil(s * P)`` salts;
-3. each large-side row draws a random salt below its key's salt count, NULL keys draw
-   one below ``P``, and the lookup rows of hot keys are repeated once per salt;
+3. each large-side row takes a salt below its key's salt count (below ``P`` for NULL keys)
+   from a hash of all its columns, and the lookup rows of hot keys are repeated once per salt;
 4. the two sides are joined on (key, salt).
 
-Every replica of a lookup row is identical, so the salt a row draws never changes the
-result, even if a task is recomputed.
+A row's salt depends on nothing but the row itself, so a task that is run again after a
+shuffle sends every row to the same place, whatever order the rows arrive in.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from termsync.sources.workspace import materialize
 
 
 def salted_sides(
-    big: DataFrame, lookup: DataFrame, keys: list[str], partitions: int, seed: int = 17
+    big: DataFrame, lookup: DataFrame, keys: list[str], partitions: int
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` column, as described in the module docstring."""
     has_keys = None
@@ -41,7 +41,7 @@ def salted_sides(
     salts = F.when(~has_keys, p).when(F.col("_salts").isNotNull(), F.col("_salts")).otherwise(F.lit(1))
     left = (
         big.join(F.broadcast(hot), keys, "left")
-        .withColumn("_salt", F.floor(F.rand(seed) * salts).cast("int"))
+        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), salts).cast("int"))
         .drop("_salts")
     )
     right = (
@@ -53,7 +53,7 @@ def salted_sides(
 
 
 def salted_lookup_join(
-    big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", partitions: int | None = None, seed: int = 17
+    big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", partitions: int | None = None
 ) -> DataFrame:
     """``big.join(lookup, keys, how)`` for ``how`` in ``inner``/``left``, balanced
     under hot keys.  Output columns: those of ``big``, then the non-key columns of
@@ -61,6 +61,6 @@ def salted_lookup_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_lookup_join supports inner and left joins")
     p = partitions or max(1, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    left, right = salted_sides(big, lookup, keys, p, seed)
+    left, right = salted_sides(big, lookup, keys, p)
     extra = [c for c in lookup.columns if c not in keys]
     return left.join(right, [*keys, "_salt"], how).select(*big.columns, *extra)

@@ -90,15 +90,12 @@ def quarantined_submissions(submissions: DataFrame, concept: DataFrame) -> DataF
 def conflicting_submissions(submissions: DataFrame, concept: DataFrame) -> DataFrame:
     """Codes for which valid contributions propose two or more targets."""
     valid = valid_submissions(submissions, concept)
-    per_target = valid.groupBy("code", "source_vocabulary_id", "target_concept_id").agg(
-        F.collect_set("contributor").alias("_who")
-    )
     return (
-        per_target.groupBy("code", "source_vocabulary_id")
+        valid.groupBy("code", "source_vocabulary_id")
         .agg(
-            F.count(F.lit(1)).alias("n_targets"),
-            F.array_sort(F.collect_list("target_concept_id")).alias("targets"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_who")))).cast("bigint").alias("n_contributors"),
+            F.count_distinct("target_concept_id").alias("n_targets"),
+            F.array_sort(F.collect_set("target_concept_id")).alias("targets"),
+            F.count_distinct("contributor").alias("n_contributors"),
         )
         .where(F.col("n_targets") >= 2)
         .select(F.col("code").alias("source_value"), "source_vocabulary_id", "n_targets", "targets", "n_contributors")
@@ -156,8 +153,10 @@ def upsert_into_map(source_map: DataFrame, accepted: DataFrame, concept: DataFra
         (F.col("source_code") == F.col("_code")) & (F.col("source_vocabulary_id") == F.col("_vocab")),
         "left_anti",
     )
-    target_vocab = concept.select(F.col("concept_id").alias("_tid"), F.col("vocabulary_id").alias("target_vocabulary_id"))
-    added = accepted.join(target_vocab, F.col("target_concept_id") == F.col("_tid"), "left").select(
+    target_vocab = concept.select(
+        F.col("concept_id").alias("target_concept_id"), F.col("vocabulary_id").alias("target_vocabulary_id")
+    )
+    added = salted_lookup_join(accepted, target_vocab, ["target_concept_id"], "left").select(
         F.col("source_value").alias("source_code"),
         F.lit(0).cast("bigint").alias("source_concept_id"),
         "source_vocabulary_id",

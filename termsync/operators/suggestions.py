@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termsync.functions.text import word_set
 from termsync.operators.map_quality import with_resolved_flag
+from termsync.operators.skew import salted_lookup_join
 
 _CODE = ["source_vocabulary_id", "source_code", "source_code_description"]
 
@@ -21,9 +22,9 @@ _CODE = ["source_vocabulary_id", "source_code", "source_code_description"]
 def labelled_map_rows(source_map: DataFrame, concept: DataFrame) -> DataFrame:
     """Distinct map codes whose target resolves, labelled with the target's domain."""
     domains = concept.select(F.col("concept_id").alias("target_concept_id"), F.col("domain_id").alias("label_domain"))
+    mapped = source_map.where(F.col("target_concept_id") != F.lit(0)).select(*_CODE, "target_concept_id")
     return (
-        source_map.where(F.col("target_concept_id") != F.lit(0))
-        .join(domains, "target_concept_id")
+        salted_lookup_join(mapped, domains, ["target_concept_id"], "inner")
         .where(F.col("label_domain").isNotNull())
         .select(*_CODE, "label_domain")
         .distinct()
@@ -69,13 +70,12 @@ def predict_domains(model: PipelineModel, codes: DataFrame) -> DataFrame:
 
 
 def predict_source_domain(source_map: DataFrame, concept: DataFrame) -> DataFrame:
-    """Predicted domain of each distinct code of the map rows that carry no label."""
+    """Predicted domain of each distinct code of the map rows whose target does not resolve.
+    Rows whose target has no domain neither teach nor need a prediction."""
     labelled = labelled_map_rows(source_map, concept)
     model = train_domain_model(labelled)
-    domains = concept.select(F.col("concept_id").alias("_tid"), F.col("domain_id").alias("_dom"))
-    flagged = source_map.join(domains, F.col("target_concept_id") == F.col("_tid"), "left")
-    is_labelled = (F.col("target_concept_id") != F.lit(0)) & F.col("_tid").isNotNull() & F.col("_dom").isNotNull()
-    others = flagged.where(~F.coalesce(is_labelled, F.lit(False))).select(*_CODE).distinct()
+    flagged = with_resolved_flag(source_map.select(*_CODE, "target_concept_id"), concept)
+    others = flagged.where(~F.col("resolved")).select(*_CODE).distinct()
     return predict_domains(model, others)
 
 

@@ -139,7 +139,7 @@ def ndc_concept_code_check(concept: DataFrame, vocabulary_id: str = "NDC") -> Da
     checked = ndc.join(per_code, "concept_code", "left").select(
         "concept_id",
         "concept_code",
-        (F.col("concept_code").isNull() | ~F.col("concept_code").rlike(r"^[0-9]{11}$")).alias("bad_format"),
+        (F.col("concept_code").isNull() | ~F.col("concept_code").rlike(r"\A[0-9]{11}\z")).alias("bad_format"),
         F.coalesce(F.col("_same"), F.lit(0)).cast("bigint").alias("n_same_code"),
     )
     return checked.where(F.col("bad_format") | (F.col("n_same_code") >= 2))

@@ -21,9 +21,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsync.config import SyncConfig
+from termsync.config import ID_FLOOR, SyncConfig
 from termsync.operators.concepts import sync_concept_table
 from termsync.operators.relationships import mapping_edges, purge_relationships
+from termsync.operators.skew import salted_lookup_join
 from termsync.operators.vocabularies import prune_vocabularies, register_vocabularies
 from termsync.schemas import CONCEPT_COLUMNS
 from termsync.sources.snapshots import (
@@ -217,28 +218,33 @@ def churning_concepts(spark: SparkSession, tables_dir: str, cfg: SyncConfig | No
     return log.where(F.col("change") != "unchanged").select("concept_id", "change")
 
 
-def sync_until_stable(
-    spark: SparkSession, tables_dir: str, cfg: SyncConfig | None = None, max_runs: int = 4
-) -> DataFrame:
-    """Repeat the sync, each run on the previous run's published tables, until a run
-    changes nothing or ``max_runs`` runs have been made.
+def sync_until_stable(spark: SparkSession, tables_dir: str, cfg: SyncConfig | None = None) -> DataFrame:
+    """Repeat the sync, each run on the previous run's published tables, until a run changes
+    nothing or its tables say the same as those of an earlier run.
 
-    One row per run with its deletes, inserts and updates per table and whether the run
-    changed nothing.  With the default options a map with NULL keys, unprefixed
-    vocabularies or repeated rows never settles, which this report makes visible.
+    One row per run with its deletes, inserts and updates per table, ``stable`` (the run
+    changed nothing) and ``repeats_run`` (the earlier run with the same content; 0 is the
+    input).  Custom ids stand for their vocabulary, code and name in that comparison, and
+    repeated rows count once.  With the default options a map with NULL keys, unprefixed
+    vocabularies or repeated rows never settles: it only gives the same concepts new ids.
     """
     cfg = cfg or SyncConfig()
     tables = Tables(spark, tables_dir)
     source_map = tables.source_to_concept_map
     current = (tables.vocabulary, tables.concept, tables.concept_relationship)
-    rows = []
-    for run in range(1, max_runs + 1):
+    seen = {_content(*current): 0}
+    rows, repeats, changed = [], None, True
+    while changed and repeats is None:
         outcome = publish_sync(
             spark, *current, source_map, new_work_dir(spark, "sync"), cfg, with_counts=True
         )
         published = snapshot_tables(spark, outcome.folder)
         c = outcome.counts
         changed = _changed(current, published)
+        current = (published.vocabulary, published.concept, published.concept_relationship)
+        content = _content(*current)
+        repeats = seen.get(content)
+        seen[content] = run = len(rows) + 1
         rows.append(
             (
                 run,
@@ -246,19 +252,36 @@ def sync_until_stable(
                 c["concept"]["deleted_rows"], c["concept"]["inserted_rows"], c["concept"]["updated_rows"],
                 c["concept_relationship"]["deleted_rows"], c["concept_relationship"]["inserted_rows"],
                 not changed,
+                repeats,
             )
         )
-        current = (published.vocabulary, published.concept, published.concept_relationship)
-        if not changed:
-            break
     return spark.createDataFrame(
         rows,
         "run int, vocabulary_deleted bigint, vocabulary_inserted bigint, concept_deleted bigint, "
         "concept_inserted bigint, concept_updated bigint, relationship_deleted bigint, "
-        "relationship_inserted bigint, stable boolean",
+        "relationship_inserted bigint, stable boolean, repeats_run int",
     )
 
 
+def _content(vocabulary: DataFrame, concept: DataFrame, relationship: DataFrame) -> tuple:
+    """Row counts and hash sums of the three tables, without repeated rows and with custom
+    ids replaced by what they stand for."""
+    custom = F.col("concept_id") >= F.lit(ID_FLOOR)
+    names = concept.where(custom).select(
+        "concept_id", F.xxhash64("vocabulary_id", "concept_code", "concept_name").alias("stands_for")
+    ).distinct()
+    concepts = concept.withColumn("concept_id", F.when(~custom, F.col("concept_id")))
+    edges = relationship
+    for end in ("concept_id_1", "concept_id_2"):
+        named = names.select(F.col("concept_id").alias(end), "stands_for")
+        edges = salted_lookup_join(edges, named, [end], "left").withColumn(end, F.coalesce("stands_for", end)).drop("stands_for")
+    out = []
+    for table in (vocabulary, concepts, edges):
+        hashes = table.distinct().select(F.xxhash64(*table.columns).cast("decimal(38,0)").alias("h"))
+        out.append(tuple(hashes.agg(F.count("h"), F.sum("h")).first()))
+    return tuple(out)
+
+
 def _changed(before: tuple[DataFrame, ...], after: Tables) -> bool:
     """Whether any of the three tables differs as a bag."""
     for old, new in zip(before, (after.vocabulary, after.concept, after.concept_relationship)):

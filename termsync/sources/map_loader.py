@@ -1,8 +1,8 @@
 """Load a delivered source-to-concept map with its declared nine-column schema.
 
-Typed formats (Parquet, ORC) are read with the declared schema.  Text formats (CSV,
-JSON) are read with every column as text and then converted column by column with
-``try_cast``; a row whose value cannot be read as its column's type, or whose line
+Typed formats (Parquet, ORC) are read as they are stored, text formats (CSV, JSON) with
+every column as text.  Columns that don't have their declared type are converted one by one
+with ``try_cast``, dates only from ``yyyy-MM-dd``; a row whose value cannot be read as its column's type, or whose line
 cannot be parsed at all, goes to the quarantine with the reason instead of the table.
 Repeated rows, NULLs, blanks and case are kept as they are.
 """
@@ -37,8 +37,12 @@ def load_map_files(
     options = dict(options or {})
     declared = SOURCE_TO_CONCEPT_MAP
     if fmt in ("parquet", "orc"):
-        table = spark.read.schema(declared).options(**options).format(fmt).load(path)
-        return LoadedMap(table, spark.createDataFrame([], QUARANTINE_SCHEMA))
+        stored = spark.read.options(**options).format(fmt).load(path).select(*declared.fieldNames())
+        if [f.dataType for f in stored.schema] == [f.dataType for f in declared]:
+            table = spark.read.schema(declared).options(**options).format(fmt).load(path)
+            return LoadedMap(table, spark.createDataFrame([], QUARANTINE_SCHEMA))
+        as_text = [F.col(name).cast("string").alias(name) for name in declared.fieldNames()]
+        return _split(stored.select(*as_text, F.lit(None).cast("string").alias(_CORRUPT)))
 
     as_text = T.StructType(
         [T.StructField(f.name, T.StringType()) for f in declared.fields] + [T.StructField(_CORRUPT, T.StringType())]
@@ -47,8 +51,14 @@ def load_map_files(
     options["columnNameOfCorruptRecord"] = _CORRUPT
     if fmt == "csv":
         options.setdefault("header", "true")
-    raw = spark.read.schema(as_text).options(**options).format(fmt).load(path)
+        # a value that no file holds: only then a quoted empty value stays an empty text
+        options.setdefault("nullValue", "\u0000")
+    return _split(spark.read.schema(as_text).options(**options).format(fmt).load(path))
 
+
+def _split(raw: DataFrame) -> LoadedMap:
+    """Convert text columns to their declared types and set apart the rows that don't fit."""
+    declared = SOURCE_TO_CONCEPT_MAP
     typed, problems = [], []
     for field in declared.fields:
         text = F.col(field.name)
@@ -56,6 +66,8 @@ def load_map_files(
             typed.append(text.alias(field.name))
             continue
         value = text.try_cast(field.dataType)
+        if isinstance(field.dataType, T.DateType):
+            value = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), value)
         typed.append(value.alias(field.name))
         problems.append(
             F.when(text.isNotNull() & value.isNull(), F.lit(f"{field.name}: not a {field.dataType.simpleString()}"))

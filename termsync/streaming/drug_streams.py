@@ -70,22 +70,35 @@ def read_mapped_drug_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_dedup_drug_records(
-    records: DataFrame, out_dir: str, checkpoint_dir: str, max_disorder: str = "2 days", available_now: bool = True
+    records: DataFrame, target_root: str, checkpoint_dir: str, compact_every: int | None = 20, available_now: bool = True
 ) -> StreamingQuery:
-    """Write each distinct row once.
+    """Keep a table that holds each distinct row once.
 
-    Copies of a row share its ``loaded_at``; the state keeps the rows seen within
-    ``max_disorder`` of the newest arrival time and is dropped after that, so it stays
-    bounded.  ``max_disorder`` must cover how far files can arrive out of
-    ``loaded_at`` order.
+    Rows equal in ``record_id`` and ``loaded_at`` are copies, so each micro-batch is merged
+    into an upsert table keyed by these two.  Nothing is forgotten: a file that is delivered
+    late, however late, loses no row and repeats none.  Read the table with
+    :func:`read_distinct_records`.
     """
-    distinct_rows = records.withWatermark("loaded_at", max_disorder).dropDuplicates(DRUG_RECORD_COLUMNS)
-    writer = distinct_rows.writeStream.format("parquet").option("path", out_dir).option(
-        "checkpointLocation", checkpoint_dir
-    ).outputMode("append")
+    table = distinct_records_table(records.sparkSession, target_root)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        table.write_batch(batch.select(*DRUG_RECORD_COLUMNS).dropDuplicates(["record_id", "loaded_at"]), epoch_id)
+        _maybe_compact(table, DRUG_RECORDS, epoch_id, compact_every)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now)
 
 
+def distinct_records_table(spark: SparkSession, root: str) -> UpsertLog:
+    """The upsert table holding each distinct row of the feed."""
+    return UpsertLog(spark, root, ["record_id", "loaded_at"])
+
+
+def read_distinct_records(spark: SparkSession, root: str) -> DataFrame:
+    """The rows written by :func:`stream_dedup_drug_records`."""
+    return distinct_records_table(spark, root).read(DRUG_RECORDS)
+
+
 def latest_versions_table(spark: SparkSession, root: str) -> UpsertLog:
     """The upsert table holding the latest version of each drug record."""
     return UpsertLog(spark, root, ["record_id"], [F.col("loaded_at").desc()])

@@ -7,12 +7,13 @@ newest row per key.  Writing an epoch replaces that epoch's folder, so a batch t
 replayed after a restart leaves the table unchanged.
 
 ``compact`` folds everything up to an epoch into a base snapshot; readers then take
-the newest complete base and only the epochs after it (the epoch column is stored in
-the files, so Parquet statistics skip older epochs).
+the newest complete base and list only the epochs after it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,17 +47,29 @@ class UpsertLog:
         return T.StructType(list(schema.fields) + [T.StructField(_EPOCH, T.LongType())])
 
     def _rows(self, schema: T.StructType, up_to: int | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self._with_epoch(schema)).parquet(f"{self.root}/epochs/*")
         base = latest_snapshot(self.spark, f"{self.root}/compacted")
+        after = self._base_epoch(base)
+        if up_to is not None and after > up_to:
+            base, after = None, -1
+        folders = [f"{self.root}/epochs/{e:012d}" for e in self._epochs() if e > after and (up_to is None or e <= up_to)]
         if base is not None:
-            base_epoch = int(base.rstrip("/").rsplit("/", 1)[-1])
-            if up_to is None or base_epoch <= up_to:
-                rows = rows.where(F.col(_EPOCH) > F.lit(base_epoch)).unionByName(
-                    self.spark.read.schema(self._with_epoch(schema)).parquet(f"{base}/rows")
-                )
-        if up_to is not None:
-            rows = rows.where(F.col(_EPOCH) <= F.lit(int(up_to)))
-        return rows
+            folders.append(f"{base}/rows")
+        if not folders:
+            return self.spark.createDataFrame([], self._with_epoch(schema))
+        return self.spark.read.schema(self._with_epoch(schema)).parquet(*folders)
+
+    @staticmethod
+    def _base_epoch(base: str | None) -> int:
+        """The last epoch that a base snapshot covers; its name starts with it."""
+        return -1 if base is None else int(base.rstrip("/").rsplit("/", 1)[-1].split("-")[0])
+
+    def _epochs(self) -> list[int]:
+        """Numbers of the epochs written so far."""
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/epochs")
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+        return sorted(int(name) for name in names if name.isdigit())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         order = self.newest_first + [F.col(_EPOCH).desc()]
@@ -71,9 +84,13 @@ class UpsertLog:
         """Publish the newest rows of all epochs up to ``epoch_id`` as a base snapshot.
 
         Run it between micro-batches.  Epoch folders are left in place; readers skip
-        the ones the newest base covers.
+        the ones the newest base covers.  If a replayed batch compacts an epoch again, a
+        complete base is kept, and one that was only partly written is written anew.
         """
+        base = latest_snapshot(self.spark, f"{self.root}/compacted")
+        if self._base_epoch(base) >= epoch_id:
+            return base
         folded = self._newest(self._rows(schema, up_to=epoch_id))
         return publish_snapshot(
-            self.spark, f"{self.root}/compacted", {"rows": folded}, snapshot_id=f"{int(epoch_id):012d}"
+            self.spark, f"{self.root}/compacted", {"rows": folded}, snapshot_id=f"{int(epoch_id):012d}-{uuid.uuid4().hex[:8]}"
         )

@@ -98,11 +98,9 @@ def test_mapping_components(spark, sf001):
     assert got == expected
 
 
-def test_closure_with_salted_steps_matches(spark):
+def test_closure_through_a_hub(spark):
     # made-up edges: a hub (0) with many children and a short chain above it
     rows = [(i, 0) for i in range(1, 200)] + [(0, -1), (-1, -2)]
     edges = spark.createDataFrame(rows, "src bigint, dst bigint")
     plain = {tuple(r) for r in G.transitive_closure(edges).collect()}
-    salted = {tuple(r) for r in G.transitive_closure(edges, salt_above_rows=0).collect()}
-    assert plain == salted
     assert (5, -2, 3) in plain and len(plain) == 199 * 3 + 2 + 1

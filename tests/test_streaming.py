@@ -78,7 +78,7 @@ def test_stream_dedup_and_latest_versions(spark):
         DS.stream_dedup_drug_records(DS.read_drug_record_stream(spark, landing), out, ckpt).awaitTermination()
         DS.stream_latest_drug_versions(DS.read_drug_record_stream(spark, landing), target, ckpt2).awaitTermination()
     all_rows = spark.createDataFrame(FIRST + SECOND, DRUG_RECORDS)
-    assert _bag(spark.read.parquet(out)) == _bag(records.dedup_records(all_rows))
+    assert _bag(DS.read_distinct_records(spark, out)) == _bag(records.dedup_records(all_rows))
     latest = DS.read_latest_versions(spark, target)
     assert _bag(latest) == _bag(records.current_records(all_rows))
     assert latest.where(F.col("record_id") == 2).first()["quantity"] == 2.0

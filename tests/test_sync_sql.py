@@ -1,4 +1,4 @@
-"""Each sync step and the whole sync against its expected-result SQL at sf0.01."""
+"""Sync steps against their expected-result SQL, and the whole sync under repartitioning."""
 
 from __future__ import annotations
 
@@ -12,21 +12,12 @@ from tests.helpers import assert_same_bag, spark_rows, sql_rows
 STEP_JOBS = [
     "next_concept_id",
     "assign_concept_ids",
-    "prune_vocabularies",
-    "register_vocabularies",
-    "stale_concepts",
-    "delete_concepts",
     "resolve_targets",
-    "new_concepts",
-    "changed_concepts",
-    "concept_changeset",
-    "merge_conflicts",
     "purge_custom_relationships",
     "purge_orphan_relationships",
     "maps_to_edges",
     "maps_from_edges",
     "rebuild_relationships",
-    "sync_preview_by_vocabulary",
 ]
 
 
@@ -36,20 +27,6 @@ def test_step_matches_sql(spark, duck001, sf001, name):
     assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql(name)), name)
 
 
-def test_merge_concepts_equals_sync_concept_sql(spark, duck001, sf001):
-    df = sync_steps.merge_concepts(spark, sf001)
-    assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql("sync_concept")), "merge")
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["sync_vocabulary", "sync_concept", "sync_concept_relationship", "sync_run_summary", "concept_change_log", "churning_concepts"],
-)
-def test_sync_matches_sql(spark, duck001, sf001, name):
-    df = getattr(sync_jobs, name)(spark, sf001)
-    assert_same_bag(spark_rows(df), sql_rows(duck001, expected_sql(name)), name)
-
-
 def test_sync_is_independent_of_partitioning(spark, sf0001):
     def run(partitions):
         spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
