@@ -2,10 +2,12 @@
 
 Texts are read as runs of 5 characters over a folded alphabet of 32 symbols (letters, blanks,
 digits, punctuation, and what is beyond ASCII), which bounds a model to 2**25 entries
-whatever the corpus.  Every labelled text outside the held-out rows that is not set aside
-for calibration is counted.  Each model discounts its own counts and backs off to the
-continuation counts of both classes together, so a rare expression isn't toxic only
-because one class never saw it.
+whatever the corpus.  Each model discounts the counts of its own class and backs off to
+continuation counts that both share, gathered from the texts of all documents, labelled or
+not.  So a rare expression isn't toxic only because one class never saw it.
+
+Labels are joined to the texts as a broadcast table of bounded size, so texts never move
+between executors.
 
 A text's score comes from the log-likelihood ratio of the two models, divided by its length
 and by the root of its length; a logistic regression on the labelled rows that were set
@@ -29,6 +31,9 @@ ORDER = 5
 SYMBOL_BITS = 5
 SYMBOLS = 1 << SYMBOL_BITS
 DISCOUNT = 0.75
+#: Runs that make up less of the corpus than this are no continuations: a large crawl holds
+#: enough junk to contain every possible run.
+NOISE = 1e-9
 
 #: Symbols: 0 to 25 letters, 26 blank, 27 digit, 28 punctuation, 29 and 30 UTF-8 bytes, 31 others.
 BLANK = 26
@@ -57,14 +62,14 @@ def runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each run occurs in toxic texts (``toxic`` 1), in ordinary ones (0) and in all
+    (-1 marks a text without a label)."""
     for batch in slices(batches, "text", 1 << 23):
         numbers, bounds = runs(batch.column("text"))
-        toxic = np.repeat(batch.column("toxic").to_numpy(), np.diff(bounds))
-        both, counts = np.unique(numbers * np.int64(2) + toxic, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((both >> 1).astype(np.int32)), pa.array(np.where(both & 1, counts, 0)), pa.array(np.where(both & 1, 0, counts))],
-            ["run", "toxic", "ordinary"],
-        )
+        kind = np.repeat(batch.column("toxic").to_numpy().astype(np.int32) + 1, np.diff(bounds))
+        both, counts = np.unique(numbers << 2 | kind, return_counts=True)
+        columns = [both >> 2, np.where(both & 3 == 2, counts, 0), np.where(both & 3 == 1, counts, 0), counts]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "toxic", "ordinary", "total"])
 
 
 def _discounted(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -78,12 +83,12 @@ def _discounted(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return np.where(total > 0, seen, shared).astype(np.float32)
 
 
-def log_ratios(run: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+def log_ratios(run: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, total: np.ndarray) -> np.ndarray:
     """For every possible run, the logarithm of how much likelier its last symbol is in a
     toxic text."""
-    followers = np.zeros(SYMBOLS ** (ORDER - 1), np.float32)
-    np.add.at(followers, run % len(followers), 1)  # in how many ways each shorter run is preceded
-    continuations = [followers]
+    shorter = SYMBOLS ** (ORDER - 1)
+    common = run[total >= NOISE * total.sum(dtype=np.float64)]
+    continuations = [np.bincount(common % shorter, minlength=shorter).astype(np.float32)]
     while len(continuations[-1]) > SYMBOLS:
         continuations.append((continuations[-1].reshape(SYMBOLS, -1) > 0).sum(0).astype(np.float32))
     shared = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
@@ -119,14 +124,15 @@ def score_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    calibration_rows: int = 20_000,
+    labelled_rows: int = 500_000,
 ) -> DataFrame:
     """Score every text with the probability that it would be labelled toxic.
 
     ``labels`` holds ``id_col`` and ``label_col`` (0 or 1; rows with another value or NULL
-    are ignored, and of repeated ones the larger counts).  Rows of ``docs`` for which
-    ``held_out`` is true teach nothing.  A quarter of the other labelled rows is set aside
-    for calibration, of which at most ``calibration_rows`` are used; all others are counted.
+    are ignored, and of repeated ones the larger counts).  About ``labelled_rows`` of them are
+    used, chosen by a hash of their ids, or all if there are fewer.  Three quarters teach the
+    two models, the others calibrate the score.  Labels of rows of ``docs`` for which
+    ``held_out`` is true are not used; their texts are counted as those without a label.
 
     Returns for each row of ``docs``: ``doc`` (a struct of its columns but the text),
     ``held_out`` and ``score``.  A NULL or empty text gets the score of a text without
@@ -140,18 +146,21 @@ def score_toxicity(
     marks = (
         labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("id"))
-        .agg(F.max(label_col).cast("long").alias("toxic"))
+        .agg(F.max(label_col).cast("int").alias("toxic"))
     )
+    share = min(1.0, labelled_rows / max(1, marks.count()))
+    marks = F.broadcast(marks.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30))))
     set_aside = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
-    counted = rows.where(~F.col("held_out") & F.col("text").isNotNull() & ~set_aside).select("id", "text").join(marks, "id")
     counts = (
-        counted.select("text", "toxic")
-        .mapInArrow(_count, "run int, toxic long, ordinary long")
+        rows.where(F.col("text").isNotNull())
+        .join(marks, "id", "left")
+        .select("text", F.when(~F.col("held_out") & ~set_aside & F.col("toxic").isNotNull(), F.col("toxic")).otherwise(-1).alias("toxic"))
+        .mapInArrow(_count, "run int, toxic long, ordinary long, total long")
         .groupBy("run")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        .agg(*[F.sum(name).cast("float").alias(name) for name in ("toxic", "ordinary", "total")])
         .toArrow()
     )
-    ratios = spark.sparkContext.broadcast(log_ratios(*(counts.column(name).to_numpy() for name in ("run", "toxic", "ordinary"))))
+    ratios = spark.sparkContext.broadcast(log_ratios(*(counts.column(name).to_numpy() for name in ("run", "toxic", "ordinary", "total"))))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -168,14 +177,7 @@ def score_toxicity(
     fields = [rows.schema[name] for name in ("doc", "id", "held_out")]
     fields += [T.StructField(name, T.DoubleType()) for name in ("per_character", "per_root")]
     measured = materialize(rows.mapInArrow(measure, T.StructType(fields)), "toxicity_ratios")
-    known = (
-        measured.where(~F.col("held_out") & set_aside)
-        .join(marks, "id")
-        .orderBy(F.xxhash64("id", F.lit(1)))
-        .limit(calibration_rows)
-        .select("per_character", "per_root", "toxic")
-        .toArrow()
-    )
+    known = measured.where(~F.col("held_out") & set_aside).join(marks, "id").select("per_character", "per_root", "toxic").toArrow()
     x = np.column_stack([np.ones(len(known)), *(known.column(name).to_numpy() * scale for name, scale in (("per_character", 10), ("per_root", 1)))])
     constant, character, root = _logistic(x, known.column("toxic").to_numpy()).tolist()
     evidence = constant + 10 * character * F.col("per_character") + root * F.col("per_root")
