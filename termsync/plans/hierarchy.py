@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termsync.operators import ancestors as A
 from termsync.operators import graph as G
 from termsync.sources.tables import Tables
+from termsync.sources.workspace import new_work_dir
 
 
 def is_a_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +23,17 @@ def resolve_maps_to_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mapping_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of local codes that share targets, named by their smallest target."""
     return G.mapping_components(Tables(spark, tables_dir).source_to_concept_map)
+
+
+def concept_ancestor_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ancestors of every valid standard concept, with least and greatest levels, and return them."""
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or new_work_dir(spark, "concept_ancestor")
+    A.concept_ancestor_table(t.concept, t.concept_relationship).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def drug_exposure_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current drug records and distinct drugs per person, month and ancestor of the drug."""
+    t = Tables(spark, tables_dir)
+    return A.drug_exposure_rollup(t.drug_records, t.concept, t.concept_relationship, concept_ancestor_table(spark, tables_dir))
