@@ -16,7 +16,7 @@ from termsync.operators.skew import salted_lookup_join
 from termsync.sources.workspace import materialize, new_work_dir
 
 
-def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_levels: int | None = None, starts: DataFrame | None = None) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a path of one or more edges, with the length
     ``levels`` of the shortest such path.
 
@@ -26,6 +26,8 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
     search because no new pair can be found.  Each level is written as partition
     ``level=k`` of one folder, so the pairs found so far are read as one table.
 
+    ``starts`` (column ``src``) limits the search to paths that leave these nodes.
+
     Both sides of each step's join are written tables, so adaptive execution can split the
     paths through a hub concept over several tasks.
     """
@@ -35,7 +37,8 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
         "closure_edges",
     )
     root = new_work_dir(spark, "closure_levels")
-    step.write.parquet(f"{root}/level=1")
+    first = step if starts is None else step.join(starts, "src", "left_semi")
+    first.write.parquet(f"{root}/level=1")
     frontier = spark.read.parquet(f"{root}/level=1")
     size = frontier.count()
     level = 1

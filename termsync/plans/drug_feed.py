@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termsync.config import SyncConfig
 from termsync.operators import approx as A
 from termsync.operators import drug_reports as D
 from termsync.operators import ndc as N
 from termsync.operators import records as RC
+from termsync.operators.exposures import drug_exposures
+from termsync.operators.map_quality import current_map_rows
 from termsync.schemas import DRUG_RECORD_COLUMNS
 from termsync.sources.tables import Tables
 from termsync.sources.workspace import new_work_dir
@@ -136,3 +140,15 @@ def approx_days_supply_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     """Approximate median and 90th percentile of days supply per drug-code concept."""
     t = Tables(spark, tables_dir)
     return A.approx_days_supply_quantiles(t.drug_records, t.concept)
+
+
+def drug_exposure_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Write the drug exposure table that analyses read: current records with their standard
+    drug, by drug code or else by the local codes in force on ``as_of`` (default: the run date)."""
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or new_work_dir(spark, "drug_exposure")
+    in_force = current_map_rows(t.source_to_concept_map, as_of or SyncConfig().resolved_run_date(spark))
+    exposures = drug_exposures(t.drug_records, t.concept, t.concept_relationship, in_force)
+    numbered = exposures.select(F.monotonically_increasing_id().alias("drug_exposure_id"), "*")
+    numbered.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)

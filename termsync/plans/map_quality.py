@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsync.config import SyncConfig
 from termsync.operators import map_quality as Q
+from termsync.operators.map_refresh import refreshed_map
 from termsync.sources.map_loader import load_map_files, write_loaded_map
+from termsync.sources.snapshots import publish_snapshot, snapshot_tables
 from termsync.sources.tables import Tables, read_table
 from termsync.sources.workspace import new_work_dir
 
@@ -83,3 +85,17 @@ def description_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_fan_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 targets that the most local codes map to."""
     return Q.target_fan_in(Tables(spark, tables_dir).source_to_concept_map)
+
+
+def refresh_map_targets(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """After a vocabulary release, move map rows from retired targets to the concepts that replace
+    them, and return the new map.
+
+    The map is published as a snapshot below ``out_root``, together with ``unreplaced_map_rows``:
+    the outdated rows that have no replacement and need mapping by hand.
+    """
+    t = Tables(spark, tables_dir)
+    refreshed, unreplaced = refreshed_map(t.source_to_concept_map, t.concept, t.concept_relationship)
+    written = {"source_to_concept_map": refreshed, "unreplaced_map_rows": unreplaced}
+    folder = publish_snapshot(spark, out_root or new_work_dir(spark, "refreshed_map"), written)
+    return snapshot_tables(spark, folder).source_to_concept_map

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsync.config import ID_FLOOR, SyncConfig
-from termsync.operators.concepts import sync_concept_table
+from termsync.operators.concepts import MergeConflictError, sync_concept_table
 from termsync.operators.relationships import mapping_edges, purge_relationships
 from termsync.operators.skew import salted_lookup_join
 from termsync.operators.vocabularies import prune_vocabularies, register_vocabularies
@@ -34,7 +34,7 @@ from termsync.sources.snapshots import (
     write_snapshot_table,
 )
 from termsync.sources.tables import Tables
-from termsync.sources.workspace import intermediate_folders, new_work_dir, remove_folders
+from termsync.sources.workspace import intermediate_folders, materialize, new_work_dir, remove_folders
 
 SYNCED_TABLES = ["vocabulary", "concept", "concept_relationship"]
 
@@ -60,12 +60,13 @@ def publish_sync(
     """Run one sync and publish its three tables as one snapshot below ``out_root``.
 
     Intermediate tables written during the run are removed once the snapshot is
-    complete; the snapshot does not read them.
+    complete or the run has failed; the snapshot does not read them.
     """
     with intermediate_folders() as made:
-        outcome = _publish(spark, vocabulary, concept, concept_relationship, source_map, out_root, cfg, with_counts)
-    remove_folders(spark, made)
-    return outcome
+        try:
+            return _publish(spark, vocabulary, concept, concept_relationship, source_map, out_root, cfg, with_counts)
+        finally:
+            remove_folders(spark, made)
 
 
 def _publish(spark, vocabulary, concept, concept_relationship, source_map, out_root, cfg, with_counts) -> SyncOutcome:
@@ -263,6 +264,79 @@ def sync_until_stable(spark: SparkSession, tables_dir: str, cfg: SyncConfig | No
     )
 
 
+def sync_until_stable_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat the sync with a literal prefix and NULL-safe keys until it settles, repeats itself
+    or fails on a conflict, with each run's changes to the concept table."""
+    tables = Tables(spark, tables_dir)
+    current = (tables.vocabulary, tables.concept, tables.concept_relationship)
+    return repeat_safe_sync(spark, current, tables.source_to_concept_map)
+
+
+def repeat_safe_sync(spark: SparkSession, current: tuple[DataFrame, DataFrame, DataFrame], source_map: DataFrame) -> DataFrame:
+    """One row per run on the tables ``current`` (registry, concepts, relationships).
+
+    ``outcome`` is ``stable`` if the run left the distinct rows of all three tables as they
+    were, ``cycle`` if they equal those after an older run (``same_as_run``; 0 is the input),
+    ``conflict`` if one concept id had two different updates, else ``changed``.
+    """
+    cfg = SyncConfig(literal_prefix=True, null_safe=True)
+    seen = {_distinct_rows(*current): 0}
+    rows, outcome = [], "changed"
+    while outcome == "changed":
+        run = len(rows) + 1
+        try:
+            published = publish_sync(spark, *current, source_map, new_work_dir(spark, "sync"), cfg, with_counts=True)
+        except MergeConflictError:
+            outcome = "conflict"
+            rows.append((run, outcome, None, None, None, None))
+            break
+        after = snapshot_tables(spark, published.folder)
+        current = (after.vocabulary, after.concept, after.concept_relationship)
+        state = _distinct_rows(*current)
+        same = seen.setdefault(state, run)
+        if same != run:
+            outcome = "stable" if same == run - 1 else "cycle"
+        counts = published.counts["concept"]
+        rows.append(
+            (run, outcome, None if same == run else same, counts["deleted_rows"], counts["inserted_rows"], counts["updated_rows"])
+        )
+    return spark.createDataFrame(
+        rows,
+        "run int, outcome string, same_as_run int, deleted_concepts bigint, inserted_concepts bigint, updated_concepts bigint",
+    )
+
+
+def concept_id_successors(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each concept id of ``before`` that ``after`` lacks, the ids in ``after`` with the same
+    vocabulary and code, or one row with NULLs if there are none."""
+    gone = before.join(after.select("concept_id"), "concept_id", "left_anti").select(
+        F.col("concept_id").alias("old_concept_id"), "vocabulary_id", "concept_code", F.col("concept_name").alias("old_name")
+    )
+    successors = after.select(
+        "vocabulary_id", "concept_code", F.col("concept_id").alias("new_concept_id"), F.col("concept_name").alias("new_name")
+    )
+    return (
+        gone.join(successors, ["vocabulary_id", "concept_code"], "left")
+        .select("old_concept_id", "new_concept_id", "vocabulary_id", "concept_code", "old_name", "new_name")
+        .distinct()
+    )
+
+
+def custom_concept_id_crosswalk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write, for each concept id that a sync deletes, the ids that now stand for the same local
+    code, so that stored records can be re-keyed."""
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or new_work_dir(spark, "concept_id_crosswalk")
+    with intermediate_folders() as made:
+        try:
+            after, _ = sync_concept_table(t.concept, t.source_to_concept_map, SyncConfig())
+            crosswalk = concept_id_successors(t.concept, materialize(after, "synced_concepts"))
+            crosswalk.write.mode("errorifexists").parquet(out_dir)
+        finally:
+            remove_folders(spark, made)
+    return spark.read.parquet(out_dir)
+
+
 def _content(vocabulary: DataFrame, concept: DataFrame, relationship: DataFrame) -> tuple:
     """Row counts and hash sums of the three tables, without repeated rows and with custom
     ids replaced by what they stand for."""
@@ -275,9 +349,17 @@ def _content(vocabulary: DataFrame, concept: DataFrame, relationship: DataFrame)
     for end in ("concept_id_1", "concept_id_2"):
         named = names.select(F.col("concept_id").alias(end), "stands_for")
         edges = salted_lookup_join(edges, named, [end], "left").withColumn(end, F.coalesce("stands_for", end)).drop("stands_for")
+    return _distinct_rows(vocabulary, concepts, edges)
+
+
+def _distinct_rows(*tables: DataFrame) -> tuple:
+    """Row count and hash sum of each table without its repeated rows.  Hashing skips NULLs,
+    so each column's NULL flag is hashed too."""
     out = []
-    for table in (vocabulary, concepts, edges):
-        hashes = table.distinct().select(F.xxhash64(*table.columns).cast("decimal(38,0)").alias("h"))
+    for table in tables:
+        columns = [F.col(c) for c in table.columns]
+        row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns])
+        hashes = table.distinct().select(row_hash.cast("decimal(38,0)").alias("h"))
         out.append(tuple(hashes.agg(F.count("h"), F.sum("h")).first()))
     return tuple(out)
 
