@@ -1,8 +1,8 @@
-"""The drug exposure table: current drug records with their standard drugs."""
+"""Drug exposures (current drug records with their standard drugs) and the eras they form."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsync.operators.drug_reports import standard_drug_targets
@@ -53,3 +53,41 @@ def drug_exposures(records: DataFrame, concept: DataFrame, concept_relationship:
         "drug_source_value",
         F.coalesce("source_drug", F.lit(0).cast("long")).alias("drug_source_concept_id"),
     )
+
+
+def drug_eras(exposures: DataFrame, concept: DataFrame, ancestors: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Exposures of one person to one ingredient, joined across gaps of up to ``max_gap_days``.
+
+    A gap runs from the latest end so far to the next start.  ``gap_days`` counts the days of
+    the era that no exposure covers.  Exposures with equal dates are counted together first.
+    """
+    ingredients = concept.where(F.col("concept_class_id") == "Ingredient").select(F.col("concept_id").alias("ancestor_concept_id"))
+    lookup = ancestors.join(ingredients.distinct(), "ancestor_concept_id", "left_semi").select(
+        F.col("descendant_concept_id").alias("drug_concept_id"), F.col("ancestor_concept_id").alias("ingredient")
+    )
+    start, end = F.col("drug_exposure_start_date"), F.col("drug_exposure_end_date")
+    counted = (
+        exposures.where(F.col("drug_concept_id") != 0)
+        .groupBy("person_id", "drug_concept_id", start.alias("start"), end.alias("end"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    dated = (
+        salted_lookup_join(materialize(counted, "counted_exposures"), lookup.distinct(), ["drug_concept_id"], "inner")
+        .groupBy("person_id", "ingredient", "start", "end")
+        .agg(F.sum("n").alias("n"))
+    )
+    in_order = Window.partitionBy("person_id", "ingredient").orderBy("start", "end")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.datediff("start", "covered_to")
+    marked = dated.withColumn("covered_to", covered_to).withColumn("opens", F.coalesce(gap > max_gap_days, F.lit(True)))
+    return (
+        marked.withColumn("era", F.sum(F.col("opens").cast("long")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("person_id", F.col("ingredient").alias("drug_concept_id"), "era")
+        .agg(
+            F.min("start").alias("drug_era_start_date"),
+            F.max("end").alias("drug_era_end_date"),
+            F.sum("n").alias("drug_exposure_count"),
+            F.sum(F.when(F.col("opens"), 0).otherwise(F.greatest(gap - 1, F.lit(0)))).cast("long").alias("gap_days"),
+        )
+        .drop("era")
+    )

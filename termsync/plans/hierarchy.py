@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termsync.operators import ancestors as A
 from termsync.operators import graph as G
+from termsync.operators.exposures import drug_eras
+from termsync.plans.drug_feed import drug_exposure_table
 from termsync.sources.tables import Tables
 from termsync.sources.workspace import new_work_dir
 
@@ -37,3 +39,12 @@ def drug_exposure_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current drug records and distinct drugs per person, month and ancestor of the drug."""
     t = Tables(spark, tables_dir)
     return A.drug_exposure_rollup(t.drug_records, t.concept, t.concept_relationship, concept_ancestor_table(spark, tables_dir))
+
+
+def drug_era_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the drug era table: each person's continuous use of an ingredient, across gaps of up to 30 days."""
+    out_dir = out_dir or new_work_dir(spark, "drug_era")
+    exposures = drug_exposure_table(spark, tables_dir)
+    eras = drug_eras(exposures, Tables(spark, tables_dir).concept, concept_ancestor_table(spark, tables_dir))
+    eras.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)

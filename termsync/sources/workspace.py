@@ -10,19 +10,21 @@ from __future__ import annotations
 import contextlib
 import contextvars
 import datetime as _dt
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+LOCAL_DIR_ENV = "TERMSYNC_LOCAL_DIR"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    With a ``local`` master every executor runs in one process on one machine, so a
-    folder of that machine is shared by all of them; if the session names none, one
-    is created and set as the checkpoint folder.  On a cluster a missing setting is
-    an error.
+    A missing setting is an error.  Only sessions with a ``local`` master, where all
+    executors share one machine, may name the folder by the environment variable
+    ``TERMSYNC_LOCAL_DIR`` instead.
     """
     path = None
     context = None
@@ -33,8 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
         path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path and context is not None and context.master.startswith("local"):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="termsync-"))
+    local_dir = os.environ.get(LOCAL_DIR_ENV)
+    if not path and local_dir and context is not None and context.master.split("[")[0] == "local":
+        context.setCheckpointDir(local_dir)
         path = context.getCheckpointDir()
     if not path:
         raise RuntimeError(

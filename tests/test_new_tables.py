@@ -1,13 +1,16 @@
-"""The exposure table, the map refresh, the safe sync loop and the id crosswalk on made-up rows."""
+"""The exposure and era tables, the map refresh, the safe sync loop and the id crosswalk on made-up rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from termsync.operators.exposures import drug_exposures
+import pytest
+
+from termsync.operators.exposures import drug_eras, drug_exposures
 from termsync.operators.map_refresh import refreshed_map
 from termsync.plans import sync
 from termsync.schemas import DRUG_RECORDS
+from termsync.sources import workspace
 from tests.test_semantics import concept_rows, edge_rows, map_rows, standard, vocab_rows
 
 DAY = dt.date(2024, 3, 1)
@@ -96,3 +99,44 @@ def test_deleted_ids_lead_to_the_ids_of_the_same_code(spark):
         (1, 4, "V", "a", "old", "kept"), (1, 5, "V", "a", "old", "new"),
         (2, None, "V", "b", "old", None), (3, None, None, "a", "old", None),
     }
+
+
+def test_eras_join_exposures_across_gaps_of_thirty_days(spark):
+    concept = concept_rows(spark, [(1, "i", "Drug", "V", "Ingredient", "S", "1"), (2, "p", "Drug", "V", "Product", "S", "2"), (3, "q", "Drug", "V", "Product", "S", "3")])
+    pairs = [(1, 1), (1, 2), (2, 2), (3, 3)]
+    ancestors = spark.createDataFrame(pairs, "ancestor_concept_id long, descendant_concept_id long")
+
+    def day(n):
+        return dt.date(2024, 1, 1) + dt.timedelta(n)
+
+    # the second lies inside the first; the third starts 30 days after the first ends, the last 31 days after that
+    rows = [(7, 1, 0, 20), (7, 2, 5, 8), (7, 2, 5, 8), (7, 2, 50, 50), (7, 1, 81, 82), (7, 3, 0, 9), (7, 0, 0, 9), (8, 2, 3, 3)]
+    exposures = spark.createDataFrame(
+        [(p, drug, day(a), day(b)) for p, drug, a, b in rows],
+        "person_id long, drug_concept_id long, drug_exposure_start_date date, drug_exposure_end_date date",
+    )
+    assert sorted(map(tuple, drug_eras(exposures, concept, ancestors).collect())) == [
+        (7, 1, day(0), day(50), 4, 29),
+        (7, 1, day(81), day(82), 1, 0),
+        (8, 1, day(3), day(3), 1, 0),
+    ]
+
+
+def test_shared_folder_has_to_be_named(monkeypatch):
+    class Context:
+        master = "spark://host:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext = Context()
+        conf = {}
+
+    monkeypatch.setenv(workspace.LOCAL_DIR_ENV, "/somewhere")
+    with pytest.raises(RuntimeError):
+        workspace.shared_dir(Session())
+    monkeypatch.delenv(workspace.LOCAL_DIR_ENV)
+    Context.master = "local[4]"
+    with pytest.raises(RuntimeError):
+        workspace.shared_dir(Session())
