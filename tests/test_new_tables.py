@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
+from termsync.operators.concepts import MergeConflictError
 from termsync.operators.exposures import drug_eras, drug_exposures
 from termsync.operators.map_refresh import refreshed_map
 from termsync.plans import sync
@@ -140,3 +142,19 @@ def test_shared_folder_has_to_be_named(monkeypatch):
     Context.master = "local[4]"
     with pytest.raises(RuntimeError):
         workspace.shared_dir(Session())
+
+
+def test_sync_that_stops_on_a_conflict_leaves_no_folders(spark):
+    root = os.path.join(workspace.shared_dir(spark).replace("file:", ""), "termsync")
+
+    def folders():
+        return {os.path.join(label, run) for label in os.listdir(root) for run in os.listdir(os.path.join(root, label))} if os.path.isdir(root) else set()
+
+    known = concept_rows(spark, standard(spark) + [(2_000_000_000, "d", "Device", "CH_X", "c", None, "k")])
+    torn = map_rows(spark, [("k", "CH_X", "d", 10), ("k", "CH_X", "d", 11)])
+    before = folders()
+    with pytest.raises(MergeConflictError):
+        sync.publish_sync(
+            spark, vocab_rows(spark, [("STD", "Std", "external")]), known, edge_rows(spark, []), torn, workspace.new_work_dir(spark, "sync")
+        )
+    assert folders() == before
