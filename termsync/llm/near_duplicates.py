@@ -1,7 +1,7 @@
 """Near-duplicate documents: b-bit MinHash finds candidates, full shingle sets decide.
 
 1. Every text becomes its set of word shingles.  512 minima are taken; groups of 8 make 64
-   band keys, and the lowest bit of each minimum is packed into a 64-byte signature.  Two
+   band keys, and one mixed bit of each minimum is packed into a 64-byte signature.  Two
    sets with similarity 0.8 share no band with a probability below one in 100,000.
 2. Documents with equal sets are represented by one of them.
 3. Representatives that share a band key, directly or through others, form a *cluster*.
@@ -66,8 +66,15 @@ def _minima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _signatures(minima: np.ndarray) -> np.ndarray:
-    """The lowest bit of every minimum, packed: 64 bytes per set."""
-    return np.packbits((minima & np.uint32(1)).astype(bool), axis=0).T
+    """One bit of every minimum, packed: 64 bytes per set.
+
+    The minima are mixed first.  Their lowest bits would be those of the least shingles
+    times an odd factor, so all functions would tell the same two shingles apart or none."""
+    mixed = minima ^ (minima >> np.uint32(16))
+    mixed *= np.uint32(0x85EBCA6B)
+    mixed ^= mixed >> np.uint32(13)
+    mixed *= np.uint32(0xC2B2AE35)
+    return np.packbits(mixed >= np.uint32(1 << 31), axis=0).T
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
