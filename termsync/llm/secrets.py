@@ -4,7 +4,8 @@ Named assignments, access keys and long hexadecimal strings are found by pattern
 keys look random: a window slides over every long string of letters and digits, and the
 Shannon entropy of its characters is kept up to date from their counts, one character in
 and one out.  A string is a secret if a window exceeds the limit of its character class.
-Strings on the allow list are left out of the entropy search.
+UUIDs, dates and identifiers that read like words are left out of the entropy search, and
+paths are judged part by part.
 
 All steps are DataFrame operations on the JVM.
 """
@@ -32,13 +33,33 @@ WINDOW = 20
 #: characters reach at most 4.3 bits, and random digits or hexadecimal ones fewer.
 ENTROPY_LIMITS = {"digits": 3.1, "hexadecimal": 3.2, "mixed": 3.7}
 CANDIDATE = r"([A-Za-z0-9+/_-]{20,})"
-#: Well-known harmless strings: UUIDs, dates and times, paths, identifiers made of plain words.
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[T_-]?[0-9]{2}[_-]?[0-9]{2}([_-]?[0-9]{2}([_-]?[0-9]{3,9})?)?Z?([+-][0-9]{2}-?[0-9]{2})?"
+_WORDS = r"([A-Za-z]|[a-z]*([A-Z]+[a-z]+)*[A-Z]*)"
+#: Well-known harmless strings: UUIDs, dates and times.
 ALLOWED = [
     r"\A[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z",
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T_-]",
-    r"\A/?([a-z0-9.-]+/)+[a-z0-9.-]*\z",
-    r"\A[A-Za-z]+([_-][A-Za-z]+)*[_-]?[0-9]{0,4}\z",
+    rf"\A{_DATE}({_TIME})?\z",
 ]
+#: Identifiers made of letters, perhaps after a date.  They are harmless if they read like words.
+IDENTIFIER = rf"\A({_DATE}[_-])?{_WORDS}([_-]{_WORDS})*[_-]?[0-9]{{0,4}}\z"
+#: Letters that often follow each letter within words of European languages.
+FOLLOWERS = {
+    "a": "bcdefghiklmnpqrstuvwxyz", "b": "abeijlorstuy", "c": "acehikloqrstuy", "d": "adegilmnorstuvwy",
+    "e": "abcdefghiklmnopqrstuvwxyz", "f": "aefilorstuy", "g": "aeghilmnorstuy", "h": "aeilmnortuwy",
+    "i": "abcdefgklmnopqrstuvxz", "j": "aeiou", "k": "aeiklnorstuy", "l": "abcdefgiklmnopstuvyz",
+    "m": "abeilmnopstuy", "n": "acdefgijklnorstuvyz", "o": "abcdefgiklmnoprstuvwxyz", "p": "aefhiloprstuy",
+    "q": "u", "r": "abcdefghiklmnopqrstuvwyz", "s": "aceghiklmnopqstuwyz", "t": "acehilmorstuvwyz",
+    "u": "abcdefgiklmnoprstvxyz", "v": "aeioruy", "w": "aehilnorsuy", "x": "acehioptuy",
+    "y": "aceilmnoprstuw", "z": "aeiltouwyz",
+}
+#: A letter before one that seldom follows it; a capital after a small letter begins a new word.
+ODD_PAIR = "(?![a-z][A-Z])(?i:" + "|".join(f"{a}(?=[a-z])(?![{b}])" for a, b in FOLLOWERS.items()) + ")"
+#: Words have fewer odd pairs than one in so many characters; random letters have about seven in 20.
+ODD_EVERY = 10
+#: A path in small letters is judged part by part, without the number that may end a part.
+PATH = r"\A/?([a-z0-9.-]+/)+[a-z0-9.-]*\z"
+PATH_NUMBER = r"-[0-9]{5,12}\z"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -134,12 +155,19 @@ def _random_looking(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
+    odd_pairs = F.regexp_count(value, F.lit(ODD_PAIR))
+    allowed = allowed | (value.rlike(IDENTIFIER) & (odd_pairs * ODD_EVERY < F.length(value)))
     limit = (
         F.when(value.rlike(r"\A[0-9]+\z"), ENTROPY_LIMITS["digits"])
         .when(value.rlike(r"\A([0-9a-f]+|[0-9A-F]+)\z"), ENTROPY_LIMITS["hexadecimal"])
         .otherwise(ENTROPY_LIMITS["mixed"])
     )
-    return F.when(allowed, F.lit(False)).otherwise(highest_entropy(value) > limit)
+    return F.when((F.length(value) < WINDOW) | allowed, F.lit(False)).otherwise(highest_entropy(value) > limit)
+
+
+def _holds_random(value: Column) -> Column:
+    parts = F.transform(F.split(value, "/"), lambda part: F.regexp_replace(part, PATH_NUMBER, ""))
+    return F.exists(F.when(value.rlike(PATH), parts).otherwise(F.array(value)), _random_looking)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -154,7 +182,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = []
     for kind, pattern in PATTERNS.items():
         found.append(_spans(text, kind, pattern, _long_value if kind == "assign" else None))
-    found.append(_spans(text, "entropy", CANDIDATE, _random_looking))
+    found.append(_spans(text, "entropy", CANDIDATE, _holds_random))
     return (
         docs.select(F.struct("*").alias("doc"))
         .withColumn("text", F.coalesce(F.col(f"doc.`{text_col}`"), F.lit("")))
