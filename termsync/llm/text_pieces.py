@@ -25,7 +25,9 @@ def split_pieces(text: str) -> list[str]:
 
 class PieceEncoder:
     """Encode texts with ``encode_pieces``, which gives the encoding of each of a list of
-    pieces as bytes.  ``encode_pieces`` must encode ``"word,"`` as ``"word"`` and ``","``.
+    pieces as bytes.  ``encode_pieces`` must encode ``"word,"`` as ``"word"`` and ``","``, and
+    ASCII letters alone like their lower-case forms.  Other pieces may hold special tokens,
+    which count only as written, so their case is kept.
 
     At most ``remembered`` pieces are kept, which bounds the memory of a task."""
 
@@ -50,7 +52,7 @@ class PieceEncoder:
         known = self.known
         ending = [p for p in new if p[-1] in ",.;:" and p[:-1].isascii() and p[:-1].isalpha()]
         stems = {p: p[:-1].lower() for p in ending}
-        plain = {p: p.lower() if p.isascii() else p for p in new.difference(ending)}
+        plain = {p: p.lower() if p.isascii() and p.isalpha() else p for p in new.difference(ending)}
         needed = list({*stems.values(), *plain.values(), *",.;:"}.difference(known))
         known.update(zip(needed, self.encode_pieces(needed)))
         known.update({p: known[key] for p, key in plain.items()})
