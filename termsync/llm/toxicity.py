@@ -31,9 +31,6 @@ ORDER = 5
 SYMBOL_BITS = 5
 SYMBOLS = 1 << SYMBOL_BITS
 DISCOUNT = 0.75
-#: Runs that make up less of the corpus than this are no continuations: a large crawl holds
-#: enough junk to contain every possible run.
-NOISE = 1e-9
 
 #: Symbols: 0 to 25 letters, 26 blank, 27 digit, 28 punctuation, 29 and 30 UTF-8 bytes, 31 others.
 BLANK = 26
@@ -62,14 +59,14 @@ def runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each run occurs in toxic texts (``toxic`` 1), in ordinary ones (0) and in all
-    (-1 marks a text without a label)."""
+    """How often each run occurs in toxic texts (``toxic`` 1) and in ordinary ones (0); runs of
+    texts without a label (-1) are listed too."""
     for batch in slices(batches, "text", 1 << 23):
         numbers, bounds = runs(batch.column("text"))
         kind = np.repeat(batch.column("toxic").to_numpy().astype(np.int32) + 1, np.diff(bounds))
         both, counts = np.unique(numbers << 2 | kind, return_counts=True)
-        columns = [both >> 2, np.where(both & 3 == 2, counts, 0), np.where(both & 3 == 1, counts, 0), counts]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "toxic", "ordinary", "total"])
+        columns = [both >> 2, np.where(both & 3 == 2, counts, 0), np.where(both & 3 == 1, counts, 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "toxic", "ordinary"])
 
 
 def _discounted(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -83,12 +80,11 @@ def _discounted(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return np.where(total > 0, seen, shared).astype(np.float32)
 
 
-def log_ratios(run: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, total: np.ndarray) -> np.ndarray:
+def log_ratios(run: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """For every possible run, the logarithm of how much likelier its last symbol is in a
-    toxic text."""
+    toxic text.  Every run of the corpus must be in ``run``, also those without a label."""
     shorter = SYMBOLS ** (ORDER - 1)
-    common = run[total >= NOISE * total.sum(dtype=np.float64)]
-    continuations = [np.bincount(common % shorter, minlength=shorter).astype(np.float32)]
+    continuations = [np.bincount(run % shorter, minlength=shorter).astype(np.float32)]
     while len(continuations[-1]) > SYMBOLS:
         continuations.append((continuations[-1].reshape(SYMBOLS, -1) > 0).sum(0).astype(np.float32))
     shared = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
@@ -155,12 +151,12 @@ def score_toxicity(
         rows.where(F.col("text").isNotNull())
         .join(marks, "id", "left")
         .select("text", F.when(~F.col("held_out") & ~set_aside & F.col("toxic").isNotNull(), F.col("toxic")).otherwise(-1).alias("toxic"))
-        .mapInArrow(_count, "run int, toxic long, ordinary long, total long")
+        .mapInArrow(_count, "run int, toxic long, ordinary long")
         .groupBy("run")
-        .agg(*[F.sum(name).cast("float").alias(name) for name in ("toxic", "ordinary", "total")])
+        .agg(*[F.sum(name).cast("float").alias(name) for name in ("toxic", "ordinary")])
         .toArrow()
     )
-    ratios = spark.sparkContext.broadcast(log_ratios(*(counts.column(name).to_numpy() for name in ("run", "toxic", "ordinary", "total"))))
+    ratios = spark.sparkContext.broadcast(log_ratios(*(counts.column(name).to_numpy() for name in ("run", "toxic", "ordinary"))))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
