@@ -6,8 +6,8 @@ whatever the corpus.  Each model discounts the counts of its own class and backs
 continuation counts that both share, gathered from the texts of all documents, labelled or
 not.  So a rare expression isn't toxic only because one class never saw it.
 
-Labels are joined to the texts as a broadcast table of bounded size, so texts never move
-between executors.
+All labelled texts that are neither held out nor set aside teach the models.  Only these move
+between executors, to meet their labels.
 
 A text's score comes from the log-likelihood ratio of the two models, divided by its length
 and by the root of its length; a logistic regression on the labelled rows that were set
@@ -120,14 +120,14 @@ def score_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    labelled_rows: int = 500_000,
+    calibration_rows: int = 125_000,
 ) -> DataFrame:
     """Score every text with the probability that it would be labelled toxic.
 
     ``labels`` holds ``id_col`` and ``label_col`` (0 or 1; rows with another value or NULL
-    are ignored, and of repeated ones the larger counts).  About ``labelled_rows`` of them are
-    used, chosen by a hash of their ids, or all if there are fewer.  Three quarters teach the
-    two models, the others calibrate the score.  Labels of rows of ``docs`` for which
+    are ignored, and of repeated ones the larger counts).  Three quarters of
+    them teach the two models.  Of the others, about ``calibration_rows`` calibrate the score,
+    chosen by a hash of their ids, or all if there are fewer.  Labels of rows of ``docs`` for which
     ``held_out`` is true are not used; their texts are counted as those without a label.
 
     Returns for each row of ``docs``: ``doc`` (a struct of its columns but the text),
@@ -144,14 +144,16 @@ def score_toxicity(
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.max(label_col).cast("int").alias("toxic"))
     )
-    share = min(1.0, labelled_rows / max(1, marks.count()))
-    marks = F.broadcast(marks.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30))))
     set_aside = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
+    share = min(1.0, calibration_rows / max(1, marks.where(set_aside).count()))
+    sample = F.broadcast(marks.where(set_aside & (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))))
+    teaching = rows.where(~F.col("held_out") & ~set_aside & F.col("text").isNotNull()).select("id", "text")
+    counted = "run int, toxic long, ordinary long"
     counts = (
         rows.where(F.col("text").isNotNull())
-        .join(marks, "id", "left")
-        .select("text", F.when(~F.col("held_out") & ~set_aside & F.col("toxic").isNotNull(), F.col("toxic")).otherwise(-1).alias("toxic"))
-        .mapInArrow(_count, "run int, toxic long, ordinary long")
+        .select("text", F.lit(-1).alias("toxic"))
+        .mapInArrow(_count, counted)
+        .unionByName(teaching.join(marks.hint("shuffle_hash"), "id").select("text", "toxic").mapInArrow(_count, counted))
         .groupBy("run")
         .agg(*[F.sum(name).cast("float").alias(name) for name in ("toxic", "ordinary")])
         .toArrow()
@@ -173,7 +175,7 @@ def score_toxicity(
     fields = [rows.schema[name] for name in ("doc", "id", "held_out")]
     fields += [T.StructField(name, T.DoubleType()) for name in ("per_character", "per_root")]
     measured = materialize(rows.mapInArrow(measure, T.StructType(fields)), "toxicity_ratios")
-    known = measured.where(~F.col("held_out") & set_aside).join(marks, "id").select("per_character", "per_root", "toxic").toArrow()
+    known = measured.where(~F.col("held_out") & set_aside).join(sample, "id").select("per_character", "per_root", "toxic").toArrow()
     x = np.column_stack([np.ones(len(known)), *(known.column(name).to_numpy() * scale for name, scale in (("per_character", 10), ("per_root", 1)))])
     constant, character, root = _logistic(x, known.column("toxic").to_numpy()).tolist()
     evidence = constant + 10 * character * F.col("per_character") + root * F.col("per_root")
