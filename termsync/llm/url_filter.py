@@ -53,11 +53,38 @@ def address(url: Column) -> Column:
     )
 
 
-def _linked_addresses(html: Column) -> Column:
-    """Absolute addresses that the markup names as canonical or refreshes to."""
+def _absolute(target: Column, page_url: Column) -> Column:
+    """``target`` as seen from the page; NULL if it is no web address or only a fragment."""
+    host, path = url_parts(page_url)
+    target_path = F.regexp_extract(target, r"(?s)\A([^?#]*)", 1)
+    rest = F.substring(target, F.length(target_path) + 1, F.length(target))
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)\A/(.*/)", 1))
+    full = F.when(target_path == "", path).when(target_path.startswith("/"), target_path).otherwise(F.concat(folder, target_path))
+    steps = F.aggregate(
+        F.split(full, "/"),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(target.rlike(r"(?i)\Ahttps?://"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when((target == "") | target.startswith("#") | target.rlike(r"(?i)\A[a-z][a-z0-9+.-]*:"), F.lit(None).cast("string"))
+        .otherwise(F.concat(F.lit("http://"), host, F.array_join(steps, "/"), rest))
+    )
+
+
+def _linked_addresses(html: Column, page_url: Column) -> Column:
+    """Addresses that the markup names as canonical or refreshes to."""
     tags = F.regexp_extract_all(html, F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)"), F.lit(1))
     redirects = F.filter(tags, lambda tag: tag.rlike(r"(?i)rel\s*=\s*[\"']?canonical\b|http-equiv\s*=\s*[\"']?refresh\b"))
-    targets = F.transform(redirects, lambda tag: address(F.regexp_extract(tag, r"(?i)((?:https?:)//[^\"'\s>]+)", 1)))
+
+    def target(tag: Column) -> Column:
+        named = F.regexp_extract(tag, r"(?i)[\s;\"'](?:href|url)\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
+        return F.when(named != "", named).otherwise(F.regexp_extract(tag, r"(?i)((?:https?:)//[^\"'\s>]+)", 1))
+
+    targets = F.transform(redirects, lambda tag: address(_absolute(target(tag), page_url)))
     return F.filter(targets, lambda target: target.isNotNull())
 
 
@@ -91,7 +118,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_
     allows = F.array(*[F.lit(rule.allow) for rule in rules]).cast("array<boolean>")
     judged = judged.withColumn("allowed", F.get(allows, F.col("number")))
 
-    links = packed.select(F.xxhash64(own).alias("a"), F.explode(_linked_addresses(F.col(f"page.`{html_col}`"))).alias("to")).where(own.isNotNull())
+    links = packed.select(F.xxhash64(own).alias("a"), F.explode(_linked_addresses(F.col(f"page.`{html_col}`"), url)).alias("to")).where(own.isNotNull())
     components = materialize(connected_components(links.select("a", F.xxhash64("to").alias("b")), "a", "b"), "page_aliases")
     explicit = judged.where(F.col("node").isNotNull() & F.col("allowed").isNotNull()).groupBy("node").agg(F.max("allowed").alias("any_allowed"))
     # an address with no link to another one is a group of its own
