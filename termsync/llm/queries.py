@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termsync.llm import bpe, decontamination, language_id, near_duplicates, repeated_passages, secrets, token_records, toxicity, url_filter, vector_search
+from termsync.llm import bpe, decontamination, exact_duplicates, language_id, merkle_manifest, near_duplicates, ranked_search
+from termsync.llm import repeated_passages, secrets, token_records, toxicity, url_filter, vector_search
 
 RULES = [
     url_filter.Rule("org", "/", allow=True),
@@ -128,3 +129,41 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select(
         "doc.doc_id", "n_tokens", F.col("ids").alias("ids_sha256"), F.col("decoded").alias("decoded_sha256")
     )
+
+
+def items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(texts(spark, tables_dir), read(spark, tables_dir, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stays of each group of equal texts."""
+    found = exact_duplicates.exact_duplicates(texts(spark, tables_dir))
+    return found.select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root hash of the corpus, and whether it still follows from each document after the
+    letter case of every third one was changed."""
+    docs = read(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    folded = F.when(F.col("text").isNotNull(), exact_duplicates.fold_ascii_case(F.col("text")))
+    changed = F.when(fold("doc_id", 3) == 0, folded).otherwise(F.col("text"))
+    rows = docs.select(
+        "doc_id",
+        "lang",
+        merkle_manifest.leaf_hash(*map(F.col, columns)).alias("leaf"),
+        merkle_manifest.leaf_hash(*map(F.col, columns[:-1]), changed).alias("changed_leaf"),
+    )
+    manifest = merkle_manifest.merkle_manifest(rows, F.col("leaf"), "lang", "doc_id")
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    folded_root = merkle_manifest.fold_proof(F.col("row.changed_leaf"), F.col("proof"))
+    return manifest.select(
+        "row.doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        folded_root.alias("folded_root"),
+        (folded_root == F.col("root")).alias("verified"),
+    )
