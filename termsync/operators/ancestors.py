@@ -45,13 +45,9 @@ def endless_pairs(paths: DataFrame) -> DataFrame:
     return into.join(out_of, "cycle").select("src", "dst").distinct()
 
 
-def concept_ancestor_table(concept: DataFrame, concept_relationship: DataFrame) -> DataFrame:
-    """Every ancestor of every valid standard concept, with the least and greatest number of
-    ``Is a`` links between them.
-
-    Only valid links between valid standard concepts count.  Every such concept is its own
-    ancestor at level 0.  The greatest number is NULL where a cycle allows paths of any length.
-    """
+def standard_hierarchy(concept: DataFrame, concept_relationship: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid standard concepts (``src``), and the valid ``Is a`` links between them, from
+    child ``src`` to parent ``dst``."""
     nodes = materialize(
         concept.where((F.col("standard_concept") == "S") & F.col("invalid_reason").isNull()).select(F.col("concept_id").alias("src")).distinct(),
         "ancestor_nodes",
@@ -64,6 +60,30 @@ def concept_ancestor_table(concept: DataFrame, concept_relationship: DataFrame)
     )
     # a parent can hold a large share of all links
     links = materialize(salted_lookup_join(links, nodes.withColumnRenamed("src", "dst"), ["dst"], "inner"), "ancestor_links")
+    return nodes, links
+
+
+def ingredient_descendants(concept: DataFrame, concept_relationship: DataFrame) -> DataFrame:
+    """The part of the ancestor table whose ancestors are ingredients, without levels.
+
+    The search goes down from the ingredients, so it never meets the rest of the hierarchy.
+    """
+    nodes, links = standard_hierarchy(concept, concept_relationship)
+    ingredients = concept.where(F.col("concept_class_id") == "Ingredient").select(F.col("concept_id").alias("src"))
+    ingredients = nodes.join(ingredients, "src", "left_semi")
+    below = transitive_closure(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), starts=ingredients)
+    pairs = below.select("src", "dst").union(ingredients.select("src", F.col("src").alias("dst"))).distinct()
+    return pairs.select(F.col("src").alias("ancestor_concept_id"), F.col("dst").alias("descendant_concept_id"))
+
+
+def concept_ancestor_table(concept: DataFrame, concept_relationship: DataFrame) -> DataFrame:
+    """Every ancestor of every valid standard concept, with the least and greatest number of
+    ``Is a`` links between them.
+
+    Only valid links between valid standard concepts count.  Every such concept is its own
+    ancestor at level 0.  The greatest number is NULL where a cycle allows paths of any length.
+    """
+    nodes, links = standard_hierarchy(concept, concept_relationship)
     paths = transitive_closure(links)
     endless = materialize(endless_pairs(paths), "ancestor_cycles")
     on_cycle = endless.where(F.col("src") == F.col("dst")).select("src")
@@ -110,3 +130,29 @@ def drug_exposure_rollup(records: DataFrame, concept: DataFrame, concept_relatio
             F.size(F.array_distinct(F.flatten(F.collect_set("drugs")))).cast("long").alias("n_drugs"),
         )
     )
+
+
+def common_ancestors(source_map: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """For each local code with two or more targets, the nearest ancestors that all of them share.
+
+    ``n_levels`` is the way to the farthest target; ancestors that tie on it give a row each, and
+    a code whose targets share nothing gives one row without an ancestor.  Targets NULL and 0
+    don't count.  Most codes share their set of targets with others, so the ancestors of each
+    distinct set are looked up once.
+    """
+    code = ["source_vocabulary_id", "source_code"]
+    known = source_map.where(F.col("target_concept_id") != 0)
+    codes = known.groupBy(*code).agg(F.array_sort(F.collect_set("target_concept_id")).alias("targets"))
+    codes = materialize(codes.where(F.size("targets") > 1), "codes_with_targets")
+    sets = codes.select("targets").distinct()
+    of_target = ancestors.select(F.col("descendant_concept_id").alias("target"), "ancestor_concept_id", "min_levels_of_separation")
+    shared = (
+        salted_lookup_join(sets.select("targets", F.explode("targets").alias("target")), of_target, ["target"], "inner")
+        .groupBy("targets", "ancestor_concept_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("min_levels_of_separation").alias("n_levels"))
+        .where(F.col("n") == F.size("targets"))
+    )
+    nearest = shared.groupBy("targets").agg(F.min("n_levels").alias("n_levels")).join(shared, ["targets", "n_levels"])
+    return codes.join(materialize(nearest, "nearest_shared_ancestors"), "targets", "left").select(
+        *code, F.col("ancestor_concept_id").alias("common_ancestor_id"), "n_levels", F.size("targets").cast("long").alias("n_targets")
+    )

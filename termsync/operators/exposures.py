@@ -12,12 +12,12 @@ from termsync.operators.skew import salted_lookup_join
 from termsync.sources.workspace import materialize
 
 
-def drug_exposures(records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> DataFrame:
-    """One row per current record and distinct standard drug, without an id yet.
+def records_with_drugs(records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> DataFrame:
+    """Every current record once for each of its standard drugs, as ``drug_concept_id``.
 
-    The drugs of a record come from its drug code.  Where that leads to none, they are the
-    targets of its local code in ``map_in_force``; a record without either keeps one row with
-    drug 0.  An exposure without a positive ``days_supply`` ends on the day it starts.
+    The drugs of a record come from its drug code, whose smallest concept is ``source_drug``.
+    Where that leads to none, they are the targets of its local code in ``map_in_force``; a
+    record without either keeps one row with drug 0.
     """
     drugs = concept.where((F.col("standard_concept") == "S") & (F.col("domain_id") == "Drug") & (F.col("concept_id") != 0))
     drugs = drugs.select("concept_id").distinct()
@@ -41,11 +41,19 @@ def drug_exposures(records: DataFrame, concept: DataFrame, concept_relationship:
     # a record whose drug code led to a drug must not match by its local code as well
     coded = coded.withColumn("local_code", F.when(F.col("coded_drug").isNull(), F.col("local_code")))
     found = salted_lookup_join(materialize(coded, "coded_drug_records"), by_local_code, ["local_code", "local_vocabulary_id"])
+    return found.withColumn("drug_concept_id", F.coalesce("coded_drug", "local_drug", F.lit(0).cast("long"))).drop("coded_drug", "local_drug")
+
+
+def drug_exposures(records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> DataFrame:
+    """One row per current record and distinct standard drug (see :func:`records_with_drugs`),
+    without an id yet.  An exposure without a positive ``days_supply`` ends on the day it starts.
+    """
+    found = records_with_drugs(records, concept, concept_relationship, map_in_force)
     days = F.when(F.col("days_supply") > 0, F.col("days_supply") - 1).otherwise(0)
     return found.select(
         "record_id",
         "person_id",
-        F.coalesce("coded_drug", "local_drug", F.lit(0).cast("long")).alias("drug_concept_id"),
+        "drug_concept_id",
         F.col("start_date").alias("drug_exposure_start_date"),
         F.date_add("start_date", days).alias("drug_exposure_end_date"),
         "days_supply",

@@ -10,6 +10,8 @@ from termsync.operators import approx as A
 from termsync.operators import drug_reports as D
 from termsync.operators import ndc as N
 from termsync.operators import records as RC
+from termsync.operators import local_codes as L
+from termsync.operators import site_shifts
 from termsync.operators.exposures import drug_exposures
 from termsync.operators.map_quality import current_map_rows
 from termsync.schemas import DRUG_RECORD_COLUMNS
@@ -152,3 +154,24 @@ def drug_exposure_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     numbered = exposures.select(F.monotonically_increasing_id().alias("drug_exposure_id"), "*")
     numbered.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def map_records_as_of_start(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each current record with the targets that its local code had on the record's own
+    start date, so that old records keep the mapping of their time."""
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or new_work_dir(spark, "records_as_of_start")
+    L.map_records_as_of_start(t.drug_records, t.source_to_concept_map).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def misspelled_code_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known codes within two typing errors of the local codes that the map lacks, for review by a mapper."""
+    t = Tables(spark, tables_dir)
+    return L.misspelled_codes(t.drug_records, t.source_to_concept_map)
+
+
+def site_match_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the day on which its share of matched drug codes changed most."""
+    t = Tables(spark, tables_dir)
+    return site_shifts.site_match_rate_shifts(t.drug_records, t.concept)

@@ -44,7 +44,13 @@ def drug_exposure_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drug_era_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the drug era table: each person's continuous use of an ingredient, across gaps of up to 30 days."""
     out_dir = out_dir or new_work_dir(spark, "drug_era")
-    exposures = drug_exposure_table(spark, tables_dir)
-    eras = drug_eras(exposures, Tables(spark, tables_dir).concept, concept_ancestor_table(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    ingredients = A.ingredient_descendants(t.concept, t.concept_relationship)
+    eras = drug_eras(drug_exposure_table(spark, tables_dir), t.concept, ingredients)
     eras.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def common_ancestor_of_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest ancestor that all targets of a local code share, to judge how far they disagree."""
+    return A.common_ancestors(Tables(spark, tables_dir).source_to_concept_map, concept_ancestor_table(spark, tables_dir))

@@ -153,6 +153,28 @@ def sync_concept_relationship(spark: SparkSession, tables_dir: str, cfg: SyncCon
     return snapshot_tables(spark, _run(spark, tables_dir, cfg).folder).concept_relationship
 
 
+def changed_copies(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows whose number of copies differs, with ``n_before`` and ``n_after``.  NULLs
+    are equal.  Copies are counted within each task first, so no row is moved twice."""
+    columns = before.columns
+    both = before.withColumns({"n_before": F.lit(1), "n_after": F.lit(0)}).unionByName(
+        after.select(*columns).withColumns({"n_before": F.lit(0), "n_after": F.lit(1)})
+    )
+    counted = both.groupBy(*columns).agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+    return counted.where("n_before != n_after")
+
+
+def relationship_sync_delta(
+    spark: SparkSession, tables_dir: str, cfg: SyncConfig | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the edges that one sync changes, so that copies elsewhere can follow without the
+    whole table: bring each listed row to ``n_after`` copies."""
+    out_dir = out_dir or new_work_dir(spark, "relationship_delta")
+    before = Tables(spark, tables_dir).concept_relationship
+    changed_copies(before, sync_concept_relationship(spark, tables_dir, cfg)).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def sync_run_summary(spark: SparkSession, tables_dir: str, cfg: SyncConfig | None = None) -> DataFrame:
     """Per synced table: rows before, deleted, inserted, updated and after one run."""
     outcome = _run(spark, tables_dir, cfg, with_counts=True)

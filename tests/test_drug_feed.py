@@ -27,6 +27,9 @@ EXACT_JOBS = [
     "map_drug_records_to_standard",
     "map_local_codes",
     "unmapped_local_code_frequency",
+    "map_records_as_of_start",
+    "misspelled_code_matches",
+    "site_match_rate_shifts",
 ]
 
 
