@@ -26,14 +26,15 @@ def flag_ends(rel: DataFrame, lookup: DataFrame, flags: list[str]) -> DataFrame:
     ends of every edge, as ``<flag>_1`` and ``<flag>_2``.
 
     Hub concepts sit at an end of a large share of the edges, so each end is looked up
-    with a salted join (see :mod:`termsync.operators.skew`).
+    with a salted join (see :mod:`termsync.operators.skew`).  Both ends are counted on the
+    edges as given, so the first lookup isn't run once more to prepare the second.
     """
     out = rel
     for end in ("1", "2"):
         side = lookup.select(
             F.col("concept_id").alias(f"concept_id_{end}"), *[F.col(f).alias(f"{f}_{end}") for f in flags]
         )
-        out = salted_lookup_join(out, side, [f"concept_id_{end}"], "left")
+        out = salted_lookup_join(out, side, [f"concept_id_{end}"], "left", counted=rel)
     return out
 
 

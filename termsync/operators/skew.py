@@ -26,16 +26,17 @@ from termsync.sources.workspace import materialize
 
 
 def salted_sides(
-    big: DataFrame, lookup: DataFrame, keys: list[str], partitions: int
+    big: DataFrame, lookup: DataFrame, keys: list[str], partitions: int, counted: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` column, as described in the module docstring."""
+    counted = big if counted is None else counted
     has_keys = None
     for k in keys:
         has_keys = F.col(k).isNotNull() if has_keys is None else has_keys & F.col(k).isNotNull()
     p = F.lit(partitions)
     # one row per distinct key: small, so it is written once and read by both the
     # total and the hot-key filter instead of scanning the large side twice more
-    counts = materialize(big.where(has_keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "key_counts")
+    counts = materialize(counted.where(has_keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "key_counts")
     total = counts.agg(F.sum("_n").alias("t")).scalar()
     hot = counts.where(F.col("_n") * p >= total).select(*keys, F.ceil(F.col("_n") * p / total).cast("int").alias("_salts"))
     salts = F.when(~has_keys, p).when(F.col("_salts").isNotNull(), F.col("_salts")).otherwise(F.lit(1))
@@ -53,14 +54,22 @@ def salted_sides(
 
 
 def salted_lookup_join(
-    big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", partitions: int | None = None
+    big: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    partitions: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``big.join(lookup, keys, how)`` for ``how`` in ``inner``/``left``, balanced
     under hot keys.  Output columns: those of ``big``, then the non-key columns of
-    ``lookup``."""
+    ``lookup``.
+
+    ``counted`` has the keys of ``big`` in about the same numbers.  Name the table that ``big``
+    comes from if counting ``big`` itself would run a join twice."""
     if how not in ("inner", "left"):
         raise ValueError("salted_lookup_join supports inner and left joins")
     p = partitions or max(1, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    left, right = salted_sides(big, lookup, keys, p)
+    left, right = salted_sides(big, lookup, keys, p, counted)
     extra = [c for c in lookup.columns if c not in keys]
     return left.join(right, [*keys, "_salt"], how).select(*big.columns, *extra)

@@ -13,11 +13,8 @@ STEP_JOBS = [
     "next_concept_id",
     "assign_concept_ids",
     "resolve_targets",
-    "purge_custom_relationships",
-    "purge_orphan_relationships",
     "maps_to_edges",
     "maps_from_edges",
-    "rebuild_relationships",
 ]
 
 
