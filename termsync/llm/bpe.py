@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +17,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from termsync.llm.text_pieces import PieceEncoder
-from termsync.llm.words import slices, text_column
+from termsync.llm.words import text_function
 
 
 def byte_symbols() -> list[str]:
@@ -142,7 +140,7 @@ def piece_encoder(vocabulary: Vocabulary) -> PieceEncoder:
             known[piece] = b"".join([ids[p] if isinstance(p, bytes) else p.to_bytes(4, "little") for p in parts])
         return [known[piece] for piece in pieces]
 
-    return PieceEncoder(encode_pieces, remembered=500_000)
+    return PieceEncoder(encode_pieces, vocabulary.special, most_bytes=100 << 20)
 
 
 _encoders: dict[int, tuple[Vocabulary, PieceEncoder]] = {}
@@ -174,28 +172,17 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text_col: str = "tex
     packed = docs.select(F.struct("*").alias("doc"))
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batch: pa.RecordBatch) -> list[pa.Array]:
         encoder = shared_encoder(vocabulary.value)
         tokens = np.array(vocabulary.value.tokens, object)
-        for batch in slices(batches, f"doc.{text_col}"):
-            encoded = encoder.encode(text_column(batch, f"doc.{text_col}").to_pylist())
-            decoded = [decode(np.frombuffer(ids, "<u4"), tokens) for ids in encoded]
-            counts = pa.array([len(ids) // 4 for ids in encoded], pa.int64())
-            if digests:
-                encoded = [hashlib.sha256(ids).hexdigest() for ids in encoded]
-                decoded = [hashlib.sha256(text.encode()).hexdigest() for text in decoded]
-            columns = [
-                batch.column("doc"),
-                counts,
-                pa.array(encoded, pa.string() if digests else pa.binary()),
-                pa.array(decoded, pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "n_tokens", "ids", "decoded"])
-
-    fields = [
-        T.StructField("doc", packed.schema["doc"].dataType),
-        T.StructField("n_tokens", T.LongType()),
-        T.StructField("ids", T.StringType() if digests else T.BinaryType()),
-        T.StructField("decoded", T.StringType()),
-    ]
-    return packed.mapInArrow(run, T.StructType(fields))
+        encoded = encoder.encode(batch.column("text").to_pylist())
+        decoded = [decode(np.frombuffer(ids, "<u4"), tokens) for ids in encoded]
+        counts = pa.array([len(ids) // 4 for ids in encoded], pa.int64())
+        if digests:
+            encoded = [hashlib.sha256(ids).hexdigest() for ids in encoded]
+            decoded = [hashlib.sha256(text.encode()).hexdigest() for text in decoded]
+        return [counts, pa.array(encoded, pa.string() if digests else pa.binary()), pa.array(decoded, pa.string())]
+
+    code = text_function(run, f"n_tokens long, ids {'string' if digests else 'binary'}, decoded string")
+    coded = packed.select("doc", code(F.struct(F.col(f"doc.`{text_col}`").alias("text"))).alias("coded"))
+    return coded.select("doc", "coded.*")

@@ -99,7 +99,7 @@ def _library_encoder(specification: str) -> PieceEncoder:
             return [known[piece] for piece in pieces]
 
         _encoders.clear()
-        _encoders[specification] = PieceEncoder(encode_pieces)
+        _encoders[specification] = PieceEncoder(encode_pieces, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
     return _encoders[specification]
 
 

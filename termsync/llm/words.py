@@ -9,11 +9,12 @@ words, so all windows of a text are hashed in a few passes over its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 BYTE_STEP = 0xD6E8FEB86659FD93
 WORD_STEP = 0xA0761D6478BD642F
@@ -124,3 +125,21 @@ def text_column(batch: pa.RecordBatch | pa.Table, text: str) -> pa.Array:
             values = values.combine_chunks()
         values = values.flatten()[values.type.get_field_index(field)]
     return values
+
+
+def text_function(apply: Callable[[pa.RecordBatch], list[pa.Array]], returns: str, most_bytes: int = 1 << 20) -> Callable:
+    """A function of a struct column with a field ``text``, which returns a struct.
+
+    ``apply`` gets some rows at a time (see :func:`slices`) and returns the fields of the result.
+    Only the struct goes through Python; all other columns of a row stay where they are.  Spark
+    runs a function of this kind once per row, even if its result is used for a filter as well.
+    """
+    names = [field.split()[0] for field in returns.split(", ")]
+
+    def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for struct in structs:
+            rows = pa.RecordBatch.from_struct_array(struct)
+            parts = slices([rows], "text", most_bytes) if rows.num_rows else [rows]
+            yield pa.concat_arrays([pa.StructArray.from_arrays(apply(part), names) for part in parts])
+
+    return F.arrow_udf(run, returns).asNondeterministic()
