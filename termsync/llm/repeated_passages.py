@@ -3,17 +3,19 @@
 Every run of 20 consecutive words is a *window*.  To compare all windows of a corpus without
 comparing all documents, equal windows are brought together by their content:
 
-1. The *anchor* of a window is the least of the hashes of its runs of 4 words, so equal
+1. The *anchor* of a window is the least of the hashes of its runs of 8 words, so equal
    windows have equal anchors.  Neighbouring windows mostly share theirs; such a stretch of
    a text is a *piece*.  Anchors are counted, and pieces whose anchor occurs only once are
    done: their windows are unique.
-2. The other pieces go to shards by their anchor.  A shard builds an FM-index of its
-   distinct pieces, searches every window backwards, and finds the earliest place among
+2. Of pieces with the same words only the earliest goes on.  All others are repeated from end to
+   end, however many there are.
+3. The pieces left go to shards by their anchor.  A shard builds an FM-index of its
+   pieces, searches every window backwards, and finds the earliest place among
    the occurrences.
-3. Pieces with a very frequent anchor, such as those of a page footer, would overfill a
-   shard.  Their windows are compared by hash instead: the earliest place of each is an
-   aggregate that Spark combines before the shuffle.
-4. Words covered by a window that also starts earlier are cut from the texts.
+4. A line that many documents have, each time between other words, leaves many different pieces
+   with one anchor, which would overfill a shard.  Their windows are compared by hash instead:
+   the earliest place of each is an aggregate that Spark combines before the shuffle.
+5. Words covered by a window that also starts earlier are cut from the texts.
 """
 
 from __future__ import annotations
@@ -25,15 +27,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from termsync.llm.fm_index import FmIndex
-from termsync.llm.words import AS_IS, NOT_BLANK, WORD_STEP, RunHashes, Words, find_words, slices, text_column
+from termsync.llm.words import AS_IS, NOT_BLANK, WORD_STEP, RunHashes, Words, find_words, slices, text_function
 from termsync.sources.workspace import materialize
 
 WINDOW = 20
-ANCHOR = 4
-#: Pieces with one anchor that a shard takes, and pieces per shard.
+ANCHOR = 8
+#: Different pieces with one anchor that a shard takes, and pieces per shard.
 FREQUENT = 2_000
 SHARD = 16_000
 
@@ -73,6 +74,7 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words = find_words(batch.column("text"), NOT_BLANK, AS_IS)
         text, start, windows, anchor, again = _pieces(words)
         take = pa.array(text)
+        content = RunHashes(words.hash, WORD_STEP).of(start, start + windows + WINDOW - 1) if len(text) else anchor.astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id").take(take),
@@ -80,13 +82,14 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 pa.array((start - words.first[text]).astype(np.int32)),
                 pa.array(windows.astype(np.int32)),
                 pa.array(anchor),
+                pa.array(content.view(np.int64)),
                 pa.array(1 + again.astype(np.int32), pa.int32()),
             ],
-            ["id", "mark", "start", "windows", "anchor", "times"],
+            ["id", "mark", "start", "windows", "anchor", "content", "times"],
         )
 
 
-PIECES = "id long, mark long, start int, windows int, anchor long, times int"
+PIECES = "id long, mark long, start int, windows int, anchor long, content long, times int"
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[pa.RecordBatch]:
@@ -177,19 +180,18 @@ def _repeats_in_shard(shard: pa.Table) -> pa.Table:
 SPANS = "id long, mark long, start int, end int"
 
 
-def _remove(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, f"doc.{text_col}"):
-        totals, removed, texts = [], [], []
-        for text, spans in zip(text_column(batch, f"doc.{text_col}").to_pylist(), batch.column("spans").to_pylist()):
-            words = (text or "").encode().split()  # bytes are split at ASCII white space only
-            keep = np.ones(len(words), bool)
-            for span in spans or ():
-                keep[span["start"] : span["end"]] = False
-            totals.append(len(words))
-            removed.append(len(words) - int(np.count_nonzero(keep)))
-            texts.append(b" ".join(itertools.compress(words, keep.tolist())))
-        columns = [batch.column("doc"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary()).cast(pa.string())], ["doc", "n_words", "n_removed", "kept"])
+def _remove(batch: pa.RecordBatch) -> list[pa.Array]:
+    """Number of words, how many are cut, and the words that stay."""
+    totals, removed, texts = [], [], []
+    for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+        words = (text or "").encode().split()  # bytes are split at ASCII white space only
+        keep = np.ones(len(words), bool)
+        for span in spans or ():
+            keep[span["start"] : span["end"]] = False
+        totals.append(len(words))
+        removed.append(len(words) - int(np.count_nonzero(keep)))
+        texts.append(b" ".join(itertools.compress(words, keep.tolist())))
+    return [pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())]
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,13 +210,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     key = [F.coalesce(F.col(f"doc.`{id_col}`").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("mark")]
     texts = packed.select(*key, text.alias("text")).where(F.length("text") >= 2 * WINDOW - 1)
     pieces = texts.mapInArrow(_list_anchors, PIECES)
-    counts = pieces.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1")
-    counts = materialize(counts.select("anchor", "n", (F.col("n") > FREQUENT).alias("frequent")), "repeated_anchors")
+
+    def repeated_anchors(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1")
+
+    repeated = pieces.join(materialize(repeated_anchors(pieces).select("anchor"), "repeated_anchors"), "anchor")
+    repeated = materialize(repeated, "repeated_pieces").withColumn("place", F.struct("id", "mark", "start"))
+    firsts = materialize(repeated.groupBy("content").agg(F.min("place").alias("first")), "first_pieces")
+    repeated = materialize(repeated.join(firsts, "content").withColumn("copied", F.col("place") != F.col("first")).drop("place", "first"), "placed_pieces")
+    copies = repeated.where("copied").select("id", "mark", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
+    different = repeated.where("not copied")
+    counts = materialize(repeated_anchors(different).select("anchor", "n", (F.col("n") > FREQUENT).alias("frequent")), "compared_anchors")
     listed = materialize(
-        pieces.join(counts, "anchor")
+        different.join(counts, "anchor")
         .groupBy("id", "mark", "frequent")
         .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("pieces")),
-        "repeated_pieces",
+        "compared_pieces",
     )
 
     def cut(frequent: bool) -> DataFrame:
@@ -232,18 +243,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     windows = materialize(cut(True).select("anchor", F.struct("id", "mark", "start").alias("place")), "frequent_windows")
     firsts = materialize(windows.groupBy("anchor").agg(F.min("place").alias("first")), "first_windows")
     later = windows.join(firsts, "anchor").where("place > first").select("place.*", (F.col("place.start") + WINDOW).alias("end"))
-    spans = in_shards.union(later).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    schema = T.StructType(
-        [
-            T.StructField("doc", packed.schema["doc"].dataType),
-            T.StructField("n_words", T.LongType()),
-            T.StructField("n_removed", T.LongType()),
-            T.StructField("kept", T.StringType()),
-        ]
-    )
-    return (
-        packed.select("doc", *key)
-        .join(materialize(spans, "repeated_spans"), ["id", "mark"], "left")
-        .select("doc", "spans")
-        .mapInArrow(lambda batches: _remove(batches, text_col), schema)
-    )
+    spans = in_shards.union(later).union(copies).groupBy("id", "mark").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    remove = text_function(_remove, "n_words long, n_removed long, kept string")
+    cut_texts = packed.select("doc", *key).join(materialize(spans, "repeated_spans"), ["id", "mark"], "left")
+    cut_texts = cut_texts.select("doc", remove(F.struct(F.col(f"doc.`{text_col}`").alias("text"), "spans")).alias("cut"))
+    return cut_texts.select("doc", "cut.*")
