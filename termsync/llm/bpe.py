@@ -140,7 +140,7 @@ def piece_encoder(vocabulary: Vocabulary) -> PieceEncoder:
             known[piece] = b"".join([ids[p] if isinstance(p, bytes) else p.to_bytes(4, "little") for p in parts])
         return [known[piece] for piece in pieces]
 
-    return PieceEncoder(encode_pieces, vocabulary.special, most_bytes=100 << 20)
+    return PieceEncoder(encode_pieces, vocabulary.special, most_bytes=48 << 20)
 
 
 _encoders: dict[int, tuple[Vocabulary, PieceEncoder]] = {}

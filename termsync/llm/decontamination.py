@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from termsync.llm.fm_index import FmIndex
 from termsync.llm.words import ALPHANUMERIC, LOWER, find_words, slices, text_column
 
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 
 
 class Phrases(NamedTuple):

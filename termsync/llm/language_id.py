@@ -13,16 +13,14 @@ table with a column per language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from termsync.llm.words import LOWER, NOT_BLANK, buffers, slices, text_column
+from termsync.llm.words import LOWER, NOT_BLANK, buffers, text_function
 
 BUCKETS = 1 << 13
 UNKNOWN = "und"
@@ -47,11 +45,21 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys * np.uint32(2654435761)) >> np.uint32(32 - 13), owner, len(bounds) - 1
 
 
-def _averages(texts: pa.Array) -> np.ndarray:
-    """Share of each bucket in each text."""
-    buckets, owner, n = _buckets(texts)
-    counts = np.bincount(owner * BUCKETS + buckets, minlength=n * BUCKETS).reshape(n, BUCKETS)
-    return (counts / np.maximum(counts.sum(1, keepdims=True), 1)).astype(np.float32)
+class Shares:
+    """Share of each bucket in each text.  Only buckets that occur are kept."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        parts = [_buckets(texts[i : i + 1]) for i in range(len(texts))]
+        counted = [np.unique(buckets, return_counts=True) for buckets, _, _ in parts]
+        self.rows = [(buckets, (n / max(n.sum(), 1)).astype(np.float32)) for buckets, n in counted]
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        """The shares of some texts, with a column per bucket."""
+        out = np.zeros((len(rows), BUCKETS), np.float32)
+        for i, row in enumerate(rows):
+            buckets, shares = self.rows[row]
+            out[i, buckets] = shares
+        return out
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -63,9 +71,9 @@ def train(texts: pa.Array, languages: list[str], width: int = 16, epochs: int =
     """Train and calibrate on texts of known languages."""
     names = sorted(set(languages))
     target = np.eye(len(names), dtype=np.float32)[np.searchsorted(names, languages)]
-    features = _averages(texts)
+    features = Shares(texts)
     random = np.random.default_rng(0)
-    order = random.permutation(len(features))
+    order = random.permutation(len(texts))
     kept_back, learned = order[: len(order) // 5], order[len(order) // 5 :]
     embeddings = random.normal(0, 1 / width, (BUCKETS, width)).astype(np.float32)
     weights = random.normal(0, 1 / width, (width, len(names))).astype(np.float32)
@@ -75,15 +83,16 @@ def train(texts: pa.Array, languages: list[str], width: int = 16, epochs: int =
         random.shuffle(learned)
         for begin in range(0, len(learned), 32):
             batch = learned[begin : begin + 32]
-            hidden = features[batch] @ embeddings
+            shares = features.dense(batch)
+            hidden = shares @ embeddings
             error = (_softmax(hidden @ weights + constant) - target[batch]) / len(batch)
-            change = features[batch].T @ (error @ weights.T)
+            change = shares.T @ (error @ weights.T)
             weights -= step * 0.1 * hidden.T @ error
             constant -= step * 0.01 * error.sum(0)
             embeddings -= step * change
     table = embeddings @ weights
     checked = kept_back if len(kept_back) else order
-    scores = features[checked] @ table + constant
+    scores = np.concatenate([features.dense(checked[i : i + 1000]) @ table for i in range(0, len(checked), 1000)]) + constant
     right = target[checked].astype(bool)
     temperatures = np.geomspace(0.05, 20, 60)
     losses = [-np.log(_softmax(scores / t)[right] + 1e-12).mean() for t in temperatures]
@@ -95,16 +104,20 @@ def train(texts: pa.Array, languages: list[str], width: int = 16, epochs: int =
 
 
 def sample_texts(docs: DataFrame, learn: Column, text_col: str, language_col: str, texts_per_language: int) -> pa.Table:
-    """About ``texts_per_language`` whole texts of each language, chosen by their hash."""
+    """Up to ``texts_per_language`` whole texts of each language, chosen by a hash of their row.
+
+    About twice as many are drawn first, so that few texts are sorted for the exact number."""
     known = docs.where(learn & F.col(text_col).isNotNull() & F.col(language_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(language_col).alias("language")
+        F.col(text_col).alias("text"), F.col(language_col).alias("language"), F.xxhash64(*docs.columns).alias("draw")
     )
     counts = known.groupBy("language").count().collect()
     share = F.coalesce(
-        *[F.when(F.col("language") == row["language"], F.lit(min(1.0, texts_per_language / row["count"]))) for row in counts],
+        *[F.when(F.col("language") == row["language"], F.lit(min(1.0, 2 * texts_per_language / row["count"]))) for row in counts],
         F.lit(0.0),
     )
-    return known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).toArrow()
+    drawn = known.where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
+    number = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    return drawn.withColumn("number", number).where(F.col("number") <= texts_per_language).select("text", "language").toArrow()
 
 
 def identify_languages(
@@ -131,23 +144,16 @@ def identify_languages(
     model = train(sample["text"], sample["language"].to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batch: pa.RecordBatch) -> list[pa.Array]:
         languages, table, constant, _ = shared.value
-        for batch in slices(batches, f"doc.{text_col}"):
-            buckets, owner, n = _buckets(text_column(batch, f"doc.{text_col}"))
-            size = np.maximum(np.bincount(owner, minlength=n), 1)
-            sums = [np.bincount(owner, table[buckets, i], n) / size for i in range(len(languages))]
-            chances = _softmax(np.column_stack(sums) + constant)
-            best = chances.argmax(1)
-            columns = [batch.column("doc"), pa.array([languages[i] for i in best], pa.string()), pa.array(chances.max(1).astype(float))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "language", "score"])
-
-    fields = [
-        packed.schema["doc"],
-        T.StructField("language", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-    ]
-    predicted = packed.mapInArrow(predict, T.StructType([T.StructField("doc", fields[0].dataType), *fields[1:]]))
+        buckets, owner, n = _buckets(batch.column("text"))
+        size = np.maximum(np.bincount(owner, minlength=n), 1)
+        sums = [np.bincount(owner, table[buckets, i], n) / size for i in range(len(languages))]
+        chances = _softmax(np.column_stack(sums) + constant)
+        return [pa.array([languages[i] for i in chances.argmax(1)], pa.string()), pa.array(chances.max(1).astype(float))]
+
+    predicted = packed.select("doc", text_function(predict, "language string, score double")(F.struct(text.alias("text"))).alias("found"))
+    predicted = predicted.select("doc", "found.*")
     return predicted.select(
         "doc",
         F.when(has_letter, F.col("language")).otherwise(UNKNOWN).alias("language"),

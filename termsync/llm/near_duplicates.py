@@ -16,15 +16,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from termsync.llm.words import LOWER, NOT_BLANK, WORD_STEP, RunHashes, Words, find_words, slices, text_column
+from termsync.llm.words import LOWER, NOT_BLANK, WORD_STEP, RunHashes, Words, find_words, text_function
 from termsync.operators.components import connected_components
 from termsync.sources.workspace import materialize
 
@@ -83,31 +80,21 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, f"doc.{text}"):
-        values, bounds = shingle_sets(find_words(text_column(batch, f"doc.{text}"), NOT_BLANK, LOWER), size)
-        minima = _minima(values, bounds)
-        sizes = np.diff(bounds)
-        filled = sizes > 0
-        keys = (minima.reshape(BANDS, ROWS_PER_BAND, -1) * _BAND_FACTORS).sum(1, dtype=np.uint64)
-        keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)[:, None]
-        bands = np.zeros((len(sizes), BANDS), np.int64)
-        bands[filled] = keys.T.view(np.int64)
-        whole = np.zeros((len(sizes), 2), np.uint64)
-        if filled.any():
-            starts = bounds[:-1][filled]
-            whole[filled, 0] = np.add.reduceat(values, starts)
-            whole[filled, 1] = np.add.reduceat(values * (values >> np.uint64(31)), starts)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(np.where(filled, BANDS, 0))]), pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc"),
-                pa.array(sizes, pa.int64()),
-                _binary(whole),
-                pa.ListArray.from_arrays(offsets, pa.array(bands[filled].ravel())),
-            ],
-            ["doc", "n_shingles", "shingles", "bands"],
-        )
+def _sketch(batch: pa.RecordBatch, size: int) -> list[pa.Array]:
+    """Number of shingles, hash of the whole set and band keys of each text."""
+    values, bounds = shingle_sets(find_words(batch.column("text"), NOT_BLANK, LOWER), size)
+    minima = _minima(values, bounds)
+    sizes = np.diff(bounds)
+    filled = sizes > 0
+    keys = (minima.reshape(BANDS, ROWS_PER_BAND, -1) * _BAND_FACTORS).sum(1, dtype=np.uint64)
+    keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)[:, None]
+    whole = np.zeros((len(sizes), 2), np.uint64)
+    if filled.any():
+        starts = bounds[:-1][filled]
+        whole[filled, 0] = np.add.reduceat(values, starts)
+        whole[filled, 1] = np.add.reduceat(values * (values >> np.uint64(31)), starts)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(np.where(filled, BANDS, 0))]), pa.int32())
+    return [pa.array(sizes, pa.int64()), _binary(whole), pa.ListArray.from_arrays(offsets, pa.array(keys.T.view(np.int64).ravel()))]
 
 
 def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -196,13 +183,8 @@ def near_duplicate_groups(
     repeat an id are separate documents.
     """
     packed = docs.select(F.struct("*").alias("doc"))
-    fields = [
-        T.StructField("doc", packed.schema["doc"].dataType),
-        T.StructField("n_shingles", T.LongType()),
-        T.StructField("shingles", T.BinaryType()),
-        T.StructField("bands", T.ArrayType(T.LongType())),
-    ]
-    sketches = packed.mapInArrow(lambda batches: _sketch(batches, text_col, shingle_words), T.StructType(fields))
+    sketch = text_function(lambda batch: _sketch(batch, shingle_words), "n_shingles long, shingles binary, bands array<long>")
+    sketches = packed.select("doc", sketch(F.struct(F.col(f"doc.`{text_col}`").alias("text"))).alias("sketch")).select("doc", "sketch.*")
     sketches = materialize(sketches.withColumn("row", F.monotonically_increasing_id()), "document_sketches")
 
     id_of = F.col(f"doc.`{id_col}`")

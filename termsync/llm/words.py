@@ -104,7 +104,7 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray, fold: np.ndarray) -> Wor
     return Words(np.searchsorted(start, bounds), start, end, hashes, data)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes`` of text, so that memory doesn't
     depend on how long texts are; a longer text is a batch of its own.  ``text`` names
     a column, or a field of a struct column as ``column.field``."""
