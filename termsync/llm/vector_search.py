@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, a block of vectors at a time.
 
-Vectors are rounded to integers and kept in blocks of an id range.  For each of its small
-ranges a block knows the largest and smallest value of every component, which bounds the
-score that a query can reach there.  A query visits the ranges in order of their bounds,
+Vectors are rounded to integers and kept in blocks of an id range.  Within a block, similar
+vectors are put next to each other.  For each of its small ranges a block knows the largest and
+smallest value of every component, which bounds the score that a query can reach there.  A query visits the ranges in order of their bounds,
 scores whole ranges from the block's forward index, and stops when the next bound is below
 its k-th best score so far.
 
@@ -25,8 +25,10 @@ from termsync.sources.workspace import materialize
 BLOCK_BITS = 13
 RANGE = 128
 QUERIES = 512
-#: Components are held within this many units, so that scores are exact in 64-bit floats.
-LARGEST = 1 << 18
+#: Components are held within this many units, so that scores of 64 components fit 64 bits.
+LARGEST = 1 << 28
+#: Up to this size, scores are exact in 64-bit floats and leave room for a place beside them.
+SMALL_SCORE = 1 << (62 - BLOCK_BITS)
 NEVER = np.iinfo(np.int64).min
 
 
@@ -53,7 +55,24 @@ def _blocks(size: int, scale: float):
 
 def _read_block(rows: bytes, ids: bytes, units: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = np.frombuffer(rows, "<i8")
-    return rows, np.frombuffer(ids, "<i8"), np.frombuffer(units, "<i4").reshape(len(rows), -1).astype(np.float64)
+    return rows, np.frombuffer(ids, "<i8"), np.frombuffer(units, "<i4").reshape(len(rows), -1)
+
+
+def similar_order(vectors: np.ndarray) -> np.ndarray:
+    """An order of the vectors in which those of one range are alike: they are halved by the
+    component that varies most, again and again, down to ranges."""
+    parts, done = [np.arange(len(vectors))], []
+    while parts:
+        own = parts.pop()
+        if len(own) <= RANGE or not vectors.shape[1]:
+            done.append(own)
+            continue
+        component = vectors[own, int(np.argmax(vectors[own].std(0)))]
+        # the first half is a whole number of ranges, so no range has two halves in it
+        half = -(-len(own) // (2 * RANGE)) * RANGE
+        own = own[np.argsort(component, kind="stable")]
+        parts += [own[half:], own[:half]]
+    return np.concatenate(done) if done else np.zeros(0, np.int64)
 
 
 def best_in_block(
@@ -63,14 +82,23 @@ def best_in_block(
 
     Scores are kept together with the place of the vector in id order, lower places first
     among equals, in one integer; so the largest integers are the answer, ties included."""
-    order = np.argsort(ids, kind="stable")
-    rows, vectors = rows[order], vectors[order]
     width = min(queries.shape[1], vectors.shape[1])  # missing components are 0
-    queries, vectors = queries[:, :width], vectors[:, :width]
+    queries, vectors = queries[:, :width].astype(np.int64), vectors[:, :width].astype(np.int64)
+    by_id = np.argsort(ids, kind="stable")
+    if width * int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) >= SMALL_SCORE:
+        scores = queries @ vectors[by_id].T
+        best = [np.lexsort((np.arange(len(by_id)), -own))[: k + 1] for own in scores]
+        best = [own[rows[by_id[own]] != row][:k] for own, row in zip(best, query_rows)]
+        query, place = np.repeat(np.arange(len(queries)), [len(own) for own in best]), np.concatenate([np.zeros(0, np.int64), *best])
+        return query, by_id[place], scores[query, place]
+    queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
+    order = similar_order(vectors)
+    places = np.empty(len(rows), np.int64)
+    places[by_id] = (1 << BLOCK_BITS) - 1 - np.arange(len(rows))
+    rows, vectors, places = rows[order], vectors[order], places[order]
     starts = np.arange(0, len(rows), RANGE)
     most, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = (np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T).astype(np.int64)
-    places = (1 << BLOCK_BITS) - 1 - np.arange(len(rows))
     visits = np.argsort(-bounds, axis=1, kind="stable")
     best = np.full((len(queries), k), NEVER)
     everyone = np.arange(len(queries))
@@ -81,15 +109,21 @@ def best_in_block(
             break
         for part in np.unique(chosen[open_]):
             who = np.flatnonzero(open_ & (chosen == part))
-            span = slice(starts[part], starts[part] + RANGE)
-            scores = (queries[who] @ vectors[span].T).astype(np.int64) << BLOCK_BITS
-            scores += places[span]
-            scores[query_rows[who, None] == rows[span]] = NEVER
-            best[who] = np.partition(np.concatenate([best[who], scores], 1), -k, axis=1)[:, -k:]
+            best[who] = _better(best[who], queries[who], query_rows[who], starts[part], rows, vectors, places)
     query, at = np.nonzero(best != NEVER)
     packed = best[query, at]
     place = (1 << BLOCK_BITS) - 1 - (packed & ((1 << BLOCK_BITS) - 1))
-    return query, order[place], packed >> BLOCK_BITS
+    return query, by_id[place], packed >> BLOCK_BITS
+
+
+def _better(
+    best: np.ndarray, queries: np.ndarray, query_rows: np.ndarray, start: int, rows: np.ndarray, vectors: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """The best scores so far together with those of the range that begins at ``start``."""
+    span = slice(start, start + RANGE)
+    scores = ((queries @ vectors[span].T).astype(np.int64) << BLOCK_BITS) + places[span]
+    scores[query_rows[:, None] == rows[span]] = NEVER
+    return np.partition(np.concatenate([best, scores], 1), -best.shape[1], axis=1)[:, -best.shape[1] :]
 
 
 def top_k_neighbours(
@@ -99,7 +133,7 @@ def top_k_neighbours(
     inner product: ``query_id``, ``rank`` (from 1), ``id`` and ``score``; ties go to the
     smaller id.
 
-    A component x counts as ``floor(scale * x)``, held within 2**18.  Rows without an id,
+    A component x counts as ``floor(scale * x)``, held within 2**28.  Rows without an id,
     and vectors that are NULL or hold a NULL, infinite or NaN component, take no part.
     Shorter vectors count as filled up with zeros.  Rows that repeat an id are rows of
     their own: each is asked and found.
