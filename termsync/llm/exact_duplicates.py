@@ -30,9 +30,8 @@ def fold_ascii_case(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _filter_place(text: Column, words: int) -> tuple[Column, list[Column]]:
-    """Word of the filter that a text belongs to, and its three bits there as masks."""
-    spread = F.xxhash64(text)
+def _filter_place(spread: Column, words: int) -> tuple[Column, list[Column]]:
+    """Word of the filter that a hash belongs to, and its three bits there as masks."""
     bits = [F.shiftrightunsigned(spread, shift).bitwiseAND(F.lit(63)).cast("int") for shift in (46, 52, 58)]
     return spread.bitwiseAND(F.lit(words - 1)), [F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits]
 
@@ -48,20 +47,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     text = fold_ascii_case(F.col(text_col))
     words = 1 << max(0, math.ceil(math.log2(max(1, docs.count()) / ROWS_PER_WORD)))
-    word, bits = _filter_place(text, min(words, most_words))
-    set_bits = docs.select(word.alias("word"), F.explode(F.array_distinct(F.array(*bits))).alias("bit"))
+    word, bits = _filter_place(F.col("spread"), min(words, most_words))
+    set_bits = docs.select(F.xxhash64(text).alias("spread")).select(word.alias("word"), F.explode(F.array_distinct(F.array(*bits))).alias("bit"))
     repeated_bits = set_bits.groupBy("word", "bit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # at most most_words rows, whatever the size of the table
     bloom = materialize(repeated_bits.groupBy("word").agg(F.bit_or("bit").alias("repeated")), "repeated_bits")
 
-    wanted = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
-    packed = docs.select(
+    hashed = docs.select(
         F.struct("*").alias("doc"),
         F.col(id_col).alias("id"),
         F.sha2(text, 256).alias("text_sha256"),
-        word.alias("word"),
-        wanted.alias("wanted"),
-    ).join(F.broadcast(bloom), "word", "left")
+        F.xxhash64(text).alias("spread"),
+    )
+    wanted = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    packed = hashed.withColumns({"word": word, "wanted": wanted}).drop("spread").join(F.broadcast(bloom), "word", "left")
     may_repeat = F.coalesce(F.col("repeated").bitwiseAND(F.col("wanted")) == F.col("wanted"), F.lit(False))
     groups = (
         packed.where(may_repeat)
