@@ -1,17 +1,23 @@
-"""Score texts for toxicity with two Kneser-Ney language models, one per class.
+"""Score texts for toxicity with Kneser-Ney language models of characters and of words, one
+of each kind per class.
 
-Texts are read as runs of 5 characters over a folded alphabet of 32 symbols (letters, blanks,
-digits, punctuation, and what is beyond ASCII), which bounds a model to 2**25 entries
-whatever the corpus.  Each model discounts the counts of its own class and backs off to
-continuation counts that both share, gathered from the texts of all documents, labelled or
-not.  So a rare expression isn't toxic only because one class never saw it.
+**Characters.**  Texts are read as runs of 5 characters over a folded alphabet of 32 symbols
+(letters, blanks, digits, punctuation, and what is beyond ASCII), which bounds a model to
+2**25 entries whatever the corpus.  They judge the tone of a whole text: the log-likelihood
+ratio of the two models is divided by its length and by the root of its length.
 
-All labelled texts that are neither held out nor set aside teach the models.  Only these move
-between executors, to meet their labels.
+**Words.**  Their tables grow with the corpus and stay in Spark.  The context that a word
+continues is the text it stands in, so it counts once a text.  They find the few rude words
+in a long text, which its whole length would hide: the score takes the log-likelihood ratios
+of its most telling word and of its three most telling ones.
+
+Each model discounts the counts of its own class and backs off to continuation counts that
+both classes share, gathered from the texts of all documents, labelled or not.  So a rare
+expression isn't toxic only because one class never saw it.
 
-A text's score comes from the log-likelihood ratio of the two models, divided by its length
-and by the root of its length; a logistic regression on the labelled rows that were set
-aside turns the two into a probability.
+All labelled texts that are neither held out nor set aside teach the models.  Only these move
+between executors, to meet their labels.  A logistic regression on the labelled rows that
+were set aside turns the measures into a probability.
 """
 
 from __future__ import annotations
@@ -24,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termsync.llm.words import buffers, slices
+from termsync.llm.words import ALPHANUMERIC, LOWER, WORD_STEP, buffers, find_words, slices
 from termsync.sources.workspace import materialize
 
 ORDER = 5
@@ -32,6 +38,14 @@ SYMBOL_BITS = 5
 SYMBOLS = 1 << SYMBOL_BITS
 DISCOUNT = 0.75
 
+#: A telling word is at least so much likelier in toxic texts (natural logarithm).
+TELLING = 1.0
+MOST_TELLING = 3
+#: Size of the filter of telling words, in groups of 64 bits (16 MB).
+FILTER_GROUPS = 1 << 21
+#: Parts that every word is split into where texts meet the telling words.
+PARTS = 16
+
 #: Symbols: 0 to 25 letters, 26 blank, 27 digit, 28 punctuation, 29 and 30 UTF-8 bytes, 31 others.
 BLANK = 26
 FOLD = np.full(256, 31, np.int32)
@@ -58,15 +72,28 @@ def runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
+def words_once(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each text as numbers below 2**62, and the text each stands in."""
+    words = find_words(texts, ALPHANUMERIC, LOWER)
+    text = words.text_of()
+    _, first = np.unique(words.hash ^ (text.astype(np.uint64) * np.uint64(WORD_STEP)), return_index=True)
+    first.sort()
+    return words.hash[first] >> np.uint64(2), text[first]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each run occurs in toxic texts (``toxic`` 1) and in ordinary ones (0); runs of
-    texts without a label (-1) are listed too."""
+    """How often each run of characters occurs in toxic texts (``toxic`` 1), in ordinary ones (0)
+    and in texts read without their label (-1); and how many of these texts hold each word."""
     for batch in slices(batches, "text", 1 << 23):
+        kinds = batch.column("toxic").to_numpy().astype(np.int64) + 1
         numbers, bounds = runs(batch.column("text"))
-        kind = np.repeat(batch.column("toxic").to_numpy().astype(np.int32) + 1, np.diff(bounds))
-        both, counts = np.unique(numbers << 2 | kind, return_counts=True)
-        columns = [both >> 2, np.where(both & 3 == 2, counts, 0), np.where(both & 3 == 1, counts, 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "toxic", "ordinary"])
+        words, text = words_once(batch.column("text"))
+        found = [(False, numbers.astype(np.int64), np.repeat(kinds, np.diff(bounds))), (True, words.astype(np.int64), kinds[text])]
+        for is_word, item, kind in found:
+            both, counts = np.unique(item.view(np.uint64) << np.uint64(2) | kind.view(np.uint64), return_counts=True)
+            kind = both & np.uint64(3)
+            columns = [np.full(len(both), is_word), (both >> np.uint64(2)).astype(np.int64), *[np.where(kind == k, counts, 0) for k in (0, 1, 2)]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["is_word", "item", "all", "ordinary", "toxic"])
 
 
 def _discounted(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -102,6 +129,48 @@ def log_ratios(run: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.n
     return out.ravel()
 
 
+def _word_discounts(seen: list[int]) -> list[float]:
+    """Discounts of words that one, two, and three or more texts of a class hold, from the numbers
+    of words that exactly one, two, three and four hold."""
+    one, two, three, four = (max(1, n) for n in seen)
+    share = one / (one + 2 * two)
+    found = [1 - 2 * share * two / one, 2 - 3 * share * three / two, 3 - 4 * share * four / three]
+    return [min(max(discount, 0.1), most) for most, discount in enumerate(found, 1)]
+
+
+def telling_words(counts: DataFrame) -> DataFrame:
+    """Words that are much likelier in toxic texts, with the logarithm of how much (``evidence``).
+
+    ``counts`` holds for every ``item`` the number of texts with it: ``all``, ``toxic`` and
+    ``ordinary`` ones.  Each class leaves what it discounts to the shared counts.  Both are
+    taken relative to a word that neither class has seen, which is therefore no evidence.
+    """
+    classes = ("toxic", "ordinary")
+    numbers = [F.count_if(F.col(name) == n).alias(f"{name}{n}") for name in classes for n in (1, 2, 3, 4)]
+    kinds = [F.count_if(F.col(name) > 0).alias(name) for name in classes]
+    totals = counts.agg(F.sum("all").alias("all"), *kinds, *numbers).first()
+    shared = F.col("all") / F.lit(float(totals["all"] or 1))
+    likelihood = {}
+    for name in classes:
+        first, second, more = _word_discounts([totals[f"{name}{n}"] for n in (1, 2, 3, 4)])
+        left = first * totals[f"{name}1"] + second * totals[f"{name}2"] + more * (totals[name] - totals[f"{name}1"] - totals[f"{name}2"])
+        count = F.col(name)
+        discount = F.when(count == 0, 0.0).when(count == 1, first).when(count == 2, second).otherwise(more)
+        likelihood[name] = (count - discount) / F.lit(left or 1.0) + shared
+    evidence = F.log(likelihood["toxic"]) - F.log(likelihood["ordinary"])
+    return counts.where("toxic > 0").select(F.col("item").alias("word"), evidence.alias("evidence")).where(F.col("evidence") >= TELLING)
+
+
+def _word_filter(telling: DataFrame) -> np.ndarray:
+    """A bit for every telling word; others may share it.  Its size is fixed."""
+    group = F.shiftright("word", 6).bitwiseAND(F.lit(FILTER_GROUPS - 1)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("word").bitwiseAND(F.lit(63)).cast("int"))
+    rows = telling.groupBy(group.alias("group")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(FILTER_GROUPS, np.int64)
+    out[rows.column("group").to_numpy()] = rows.column("bits").to_numpy()
+    return out.view(np.uint64)
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Weights of a slightly regularised logistic regression, by Newton's method."""
     weights = np.zeros(x.shape[1])
@@ -132,7 +201,8 @@ def score_toxicity(
 
     Returns for each row of ``docs``: ``doc`` (a struct of its columns but the text),
     ``held_out`` and ``score``.  A NULL or empty text gets the score of a text without
-    evidence, and without labels of both classes every score is the share of toxic ones.
+    evidence.  If the labels set aside are not of both classes, every score is the share of toxic
+    ones among them and two more, one of each class: 0.5 without labels.
     """
     spark = docs.sparkSession
     others = [F.col(f"`{name}`") for name in docs.columns if name != text_col]
@@ -148,17 +218,20 @@ def score_toxicity(
     share = min(1.0, calibration_rows / max(1, marks.where(set_aside).count()))
     sample = F.broadcast(marks.where(set_aside & (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))))
     teaching = rows.where(~F.col("held_out") & ~set_aside & F.col("text").isNotNull()).select("id", "text")
-    counted = "run int, toxic long, ordinary long"
-    counts = (
-        rows.where(F.col("text").isNotNull())
-        .select("text", F.lit(-1).alias("toxic"))
-        .mapInArrow(_count, counted)
-        .unionByName(teaching.join(marks.hint("shuffle_hash"), "id").select("text", "toxic").mapInArrow(_count, counted))
-        .groupBy("run")
-        .agg(*[F.sum(name).cast("float").alias(name) for name in ("toxic", "ordinary")])
-        .toArrow()
+    counted = "is_word boolean, item long, all long, ordinary long, toxic long"
+    unlabelled = rows.where(F.col("text").isNotNull()).select("text", F.lit(-1).alias("toxic"))
+    labelled = teaching.join(marks.hint("shuffle_hash"), "id").select("text", "toxic")
+    counts = materialize(
+        unlabelled.mapInArrow(_count, counted)
+        .unionByName(labelled.mapInArrow(_count, counted))
+        .groupBy("is_word", "item")
+        .agg(*[F.sum(name).alias(name) for name in ("all", "ordinary", "toxic")]),
+        "toxicity_counts",
     )
-    ratios = spark.sparkContext.broadcast(log_ratios(*(counts.column(name).to_numpy() for name in ("run", "toxic", "ordinary"))))
+    of_runs = counts.where(~F.col("is_word")).select(F.col("item").cast("int"), F.col("toxic").cast("float"), F.col("ordinary").cast("float")).toArrow()
+    ratios = spark.sparkContext.broadcast(log_ratios(*(column.to_numpy() for column in of_runs.columns)))
+    telling = materialize(telling_words(counts.where("is_word")), "telling_words")
+    maybe_telling = spark.sparkContext.broadcast(_word_filter(telling))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -166,17 +239,38 @@ def score_toxicity(
             sums = np.zeros(len(numbers) + 1)
             np.cumsum(ratios.value[numbers], dtype=np.float64, out=sums[1:])
             total, length = sums[bounds[1:]] - sums[bounds[:-1]], np.maximum(np.diff(bounds), 1)
-            columns = [batch.column(name) for name in ("doc", "id", "held_out")]
+            words, text = words_once(batch.column("text"))
+            group = (words >> np.uint64(6)) & np.uint64(FILTER_GROUPS - 1)
+            maybe = (maybe_telling.value[group] >> (words & np.uint64(63)) & np.uint64(1)).astype(bool)
+            first = np.searchsorted(text[maybe], np.arange(batch.num_rows + 1)).astype(np.int32)
+            asked = pa.ListArray.from_arrays(pa.array(first), pa.array(words[maybe].astype(np.int64)))
+            columns = [batch.column(name) for name in ("doc", "id", "held_out", "row")]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(total / length), pa.array(total / np.sqrt(length))],
-                ["doc", "id", "held_out", "per_character", "per_root"],
+                [*columns, pa.array(total / length), pa.array(total / np.sqrt(length)), asked],
+                ["doc", "id", "held_out", "row", "per_character", "per_root", "words"],
             )
 
-    fields = [rows.schema[name] for name in ("doc", "id", "held_out")]
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    fields = [rows.schema[name] for name in ("doc", "id", "held_out", "row")]
     fields += [T.StructField(name, T.DoubleType()) for name in ("per_character", "per_root")]
-    measured = materialize(rows.mapInArrow(measure, T.StructType(fields)), "toxicity_ratios")
-    known = measured.where(~F.col("held_out") & set_aside).join(sample, "id").select("per_character", "per_root", "toxic").toArrow()
-    x = np.column_stack([np.ones(len(known)), *(known.column(name).to_numpy() * scale for name, scale in (("per_character", 10), ("per_root", 1)))])
-    constant, character, root = _logistic(x, known.column("toxic").to_numpy()).tolist()
-    evidence = constant + 10 * character * F.col("per_character") + root * F.col("per_root")
+    fields += [T.StructField("words", T.ArrayType(T.LongType()))]
+    read = materialize(rows.mapInArrow(measure, T.StructType(fields)), "toxicity_ratios")
+    # a word may stand in a third of all texts, so each is looked up in several parts
+    asked = read.select("row", F.explode("words").alias("word"), F.pmod("row", F.lit(PARTS)).cast("int").alias("part"))
+    parts = telling.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    strongest = F.slice(F.sort_array(F.collect_list("evidence"), asc=False), 1, MOST_TELLING)
+    found = asked.join(parts, ["word", "part"]).groupBy("row").agg(strongest.alias("strongest"))
+    first = F.coalesce(F.get("strongest", F.lit(0)), F.lit(0.0))
+    several = F.coalesce(F.aggregate("strongest", F.lit(0.0), lambda total, one: total + one), F.lit(0.0))
+    measures = [F.lit(1.0), 10 * F.col("per_character"), F.col("per_root"), first, several]
+    measured = materialize(
+        read.drop("words").join(found, "row", "left").select("doc", "id", "held_out", F.array(*measures).alias("measures")), "toxicity_measures"
+    )
+    known = measured.where(~F.col("held_out") & set_aside).join(sample, "id").select("measures", "toxic").toArrow()
+    toxic = known.column("toxic").to_numpy()
+    if 0 < toxic.sum() < len(toxic):
+        weights = _logistic(np.array(known.column("measures").to_pylist()), toxic)
+    else:
+        weights = np.array([np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)), 0, 0, 0, 0])
+    evidence = sum((F.col("measures")[i] * weight for i, weight in enumerate(weights.tolist())), F.lit(0.0))
     return measured.select("doc", "held_out", (1 / (1 + F.exp(-evidence))).alias("score"))
