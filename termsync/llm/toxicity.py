@@ -84,7 +84,7 @@ def words_once(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each run of characters occurs in toxic texts (``toxic`` 1), in ordinary ones (0)
     and in texts read without their label (-1); and how many of these texts hold each word."""
-    for batch in slices(batches, "text", 1 << 23):
+    for batch in slices(batches, "text", 1 << 21):
         kinds = batch.column("toxic").to_numpy().astype(np.int64) + 1
         numbers, bounds = runs(batch.column("text"))
         words, text = words_once(batch.column("text"))
