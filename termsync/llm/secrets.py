@@ -27,7 +27,6 @@ PATTERNS = {
     "hex": r"([0-9a-f]{16,})",
 }
 LEAST_VALUE = 12
-LIST_SIZE = 128
 KINDS = [*PATTERNS, "entropy"]
 WINDOW = 20
 #: Bits per character that a window must exceed, by the characters of the string.  Twenty
@@ -64,30 +63,31 @@ PATH_NUMBER = r"-[0-9]{5,12}\z"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right as ``start``, ``end`` (in code points, end exclusive) and
-    ``match``, the text found.
+    """All matches from left to right as ``start``, ``end`` (in code points, end exclusive).
 
     The text between the matches gives their places: what is left of a split, and the
-    matches themselves, have known lengths.  An array is copied whenever it grows, so spans are
-    gathered in lists of at most :data:`LIST_SIZE`, and time grows in step with the matches."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    matches themselves, have known lengths."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     between = F.transform(F.split(text, pattern, -1), F.length)
-    spans = "array<struct<start:int,end:int,match:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("last"), F.array().cast(f"array<{spans}>").alias("full"))
-
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + x["gap"]
-        end = begin + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.array(F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match")))
-        is_full = F.size(done["last"]) >= LIST_SIZE
-        return F.struct(
-            end.alias("at"),
-            F.when(x["match"].isNull(), done["last"]).when(is_full, span).otherwise(F.concat(done["last"], span)).alias("last"),
-            F.when(x["match"].isNotNull() & is_full, F.concat(done["full"], F.array(done["last"]))).otherwise(done["full"]).alias("full"),
-        )
-
-    places = F.arrays_zip(between.alias("gap"), found.alias("match"))
-    return F.aggregate(places, start, step, lambda done: F.flatten(F.concat(done["full"], F.array(done["last"]))))
+    places = F.arrays_zip(between.alias("gap"), found.alias("size"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    return F.aggregate(
+        places,
+        start,
+        lambda done, x: F.struct(
+            (done["at"] + x["gap"] + F.coalesce(x["size"], F.lit(0))).alias("at"),
+            F.when(
+                x["size"].isNotNull(),
+                F.concat(
+                    done["spans"],
+                    F.array(F.struct((done["at"] + x["gap"]).alias("start"), (done["at"] + x["gap"] + x["size"]).alias("end"))),
+                ),
+            )
+            .otherwise(done["spans"])
+            .alias("spans"),
+        ),
+        lambda done: done["spans"],
+    )
 
 
 def _long_value(match: Column) -> Column:
@@ -99,7 +99,7 @@ def _spans(text: Column, kind: str, pattern: str, keep: Callable[[Column], Colum
     order = KINDS.index(kind)
     spans = _matches(text, pattern)
     if keep:
-        spans = F.filter(spans, lambda s: keep(s["match"]))
+        spans = F.filter(spans, lambda s: keep(F.substring(text, s["start"] + 1, s["end"] - s["start"])))
     return F.transform(
         spans,
         lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind")),

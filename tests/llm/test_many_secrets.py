@@ -7,10 +7,10 @@ import random
 from termsync.llm import secrets
 
 
-def test_places_of_more_matches_than_a_list_holds(spark):
+def test_places_of_many_matches(spark):
     random_ = random.Random(0)
     docs = []
-    for n in (0, 1, secrets.LIST_SIZE, secrets.LIST_SIZE + 1, 5 * secrets.LIST_SIZE + 3):
+    for n in (0, 1, 128, 643):
         text, expected = "é", []
         for _ in range(n):
             text += " " * random_.randint(1, 3)
