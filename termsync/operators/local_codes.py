@@ -52,6 +52,11 @@ def _variants(text: Column) -> Column:
     return F.concat(F.array(text), _with_one_less(text), F.flatten(F.transform(_with_one_less(text), _with_one_less)))
 
 
+def _variant_hashes(variants: Column) -> Column:
+    """Each distinct variant once, as a number: codes that meet by chance are told apart by their distance."""
+    return F.array_distinct(F.transform(variants, lambda variant: F.xxhash64(variant)))
+
+
 def misspelled_codes(records: DataFrame, source_map: DataFrame) -> DataFrame:
     """Known codes within two typing errors of each local code that the map lacks.
 
@@ -59,18 +64,20 @@ def misspelled_codes(records: DataFrame, source_map: DataFrame) -> DataFrame:
     or replacements have a text in common once up to two characters are taken out of each.
     So only codes that share such a text are compared, never all codes.  Long codes are looked up by
     their first 16 characters, against which the other code's start may be up to two longer or shorter.
+    A code has dozens of such texts, which the size of its table does not tell, so neither side is broadcast.
     """
     key = ["local_vocabulary_id", "local_code"]
     known = source_map.select(F.col("source_vocabulary_id").alias(key[0]), F.col("source_code").alias(key[1])).distinct()
     used = records.where(F.col(key[0]).isNotNull() & F.col(key[1]).isNotNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("n_records"))
     unknown = used.join(known, key, "left_anti").withColumn("code", F.lower(F.trim("local_code")))
     starts = F.transform(F.sequence(F.lit(PREFIX - 2), F.lit(PREFIX + 2)), lambda n: F.substr("code", F.lit(1), n))
-    asked = unknown.withColumn("variant", F.explode(F.array_distinct(F.flatten(F.transform(F.array_distinct(starts), _variants)))))
-    listed = known.select("local_vocabulary_id", F.col("local_code").alias("known_code"), F.lower(F.trim("local_code")).alias("like"))
-    listed = listed.withColumn("variant", F.explode(F.array_distinct(_variants(F.substr("like", F.lit(1), F.lit(PREFIX))))))
+    asked = unknown.withColumn("variant", F.explode(_variant_hashes(F.flatten(F.transform(F.array_distinct(starts), _variants)))))
+    like = F.lower(F.trim("known_code"))
+    listed = known.select("local_vocabulary_id", F.col("local_code").alias("known_code"))
+    listed = listed.withColumn("variant", F.explode(_variant_hashes(_variants(F.substr(like, F.lit(1), F.lit(PREFIX))))))
     close = (
-        asked.join(listed, ["local_vocabulary_id", "variant"])
-        .withColumn("distance", F.levenshtein("code", "like", 2))
+        asked.join(listed.hint("merge"), ["local_vocabulary_id", "variant"])
+        .withColumn("distance", F.levenshtein("code", like, 2))
         .where("distance >= 0")
         .groupBy(*key, "n_records", "distance")
         .agg(F.collect_set("known_code").alias("known_codes"))

@@ -70,3 +70,10 @@ def test_nearest_shared_ancestors(spark):
         map(str, [("V", "tie", 10, 2, 2), ("V", "tie", 11, 2, 2), (None, "tie", 10, 2, 2), (None, "tie", 11, 2, 2), (None, "three", 12, 3, 3),
                   ("V", "itself", 2, 1, 2), ("V", "apart", None, None, 2), ("V", "missing", None, None, 2)])
     )
+
+
+def test_lists_of_typing_errors_are_not_broadcast(spark, capsys):
+    found = misspelled_codes(records(spark, [("abcd", "V", 0)]), map_rows(spark, [("abce", "V", "d", 1)]))
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "variant" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
