@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -12,9 +15,14 @@ from pyspark.sql import functions as F
 from termsync.functions.text import word_set
 from termsync.operators.map_quality import with_resolved_flag
 from termsync.operators.skew import salted_lookup_join
+from termsync.sources.workspace import materialize
 
 _CODE = ["source_vocabulary_id", "source_code", "source_code_description"]
 
+#: Word sets that one task compares with one another.
+CODES_IN_BLOCK = 16_384
+CONCEPTS_IN_BLOCK = 65_536
+
 
 # --- domain prediction ---------------------------------------------------------------
 
@@ -95,90 +103,86 @@ def unresolved_codes(source_map: DataFrame, concept: DataFrame) -> DataFrame:
     )
 
 
-def _suggestion_inputs(source_map: DataFrame, concept: DataFrame):
-    """Codes with their word sets, candidates with theirs, and the inverted index."""
-    codes = (
-        unresolved_codes(source_map, concept)
-        .withColumn("_qw", word_set(F.col("source_code_description")))
-        .where(F.size("_qw") > 0)
-        .withColumn("_qid", F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in _CODE]))
-    )
-    candidates = (
-        concept.where((F.col("standard_concept") == F.lit("S")) & F.col("invalid_reason").isNull())
-        .select("concept_id", word_set(F.col("concept_name")).alias("_cw"))
-        .where(F.col("_cw").isNotNull() & (F.size("_cw") > 0))
-    )
-    index = candidates.select("concept_id", F.size("_cw").alias("_m"), F.explode("_cw").alias("_w"))
-    return codes, candidates, index
-
-
-def _score(pairs: DataFrame, codes: DataFrame, candidates: DataFrame) -> DataFrame:
-    full = pairs.join(codes.select("_qid", "_qw"), "_qid").join(candidates, "concept_id")
-    inter = F.size(F.array_intersect("_qw", "_cw"))
-    union = F.size("_qw") + F.size("_cw") - inter
-    return full.select("_qid", "concept_id", (inter / union).cast("double").alias("similarity"))
-
-
-def _best_first():
-    return [F.col("similarity").desc(), F.col("concept_id")]
-
-
-def candidate_pairs(codes: DataFrame, candidates: DataFrame, index: DataFrame, top: int, seed_per_word: int) -> DataFrame:
-    """Every (code, concept) pair that can reach a code's ``top`` best similarities."""
-    rarity = index.groupBy("_w").agg(F.count(F.lit(1)).alias("_df"))
-    # words of each code in global order, rarest first (words no concept holds drop out)
-    q_words = (
-        codes.select("_qid", F.size("_qw").alias("_n"), F.explode("_qw").alias("_w"))
-        .join(rarity, "_w")
-        .withColumn("_pos", F.row_number().over(Window.partitionBy("_qid").orderBy("_df", "_w")))
-    )
-    # 1. seed threshold from a bounded sample of concepts holding the rarest word
-    seed_index = index.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("_w").orderBy("concept_id"))
-    ).where(F.col("_k") <= seed_per_word)
-    seed_pairs = q_words.where(F.col("_pos") == 1).select("_qid", "_w").join(seed_index.select("_w", "concept_id"), "_w")
-    seeded = _score(seed_pairs.select("_qid", "concept_id").distinct(), codes, candidates)
-    threshold = (
-        seeded.withColumn("_r", F.row_number().over(Window.partitionBy("_qid").orderBy(*_best_first())))
-        .where(F.col("_r") == top)
-        .select("_qid", F.col("similarity").alias("_t"))
-    )
-    # 2. prefix and size filtering against the threshold
-    eps = F.lit(1e-9)
-    bounded = q_words.join(threshold, "_qid", "left").withColumn("_t", F.coalesce(F.col("_t"), F.lit(0.0)))
-    need = F.ceil(F.col("_t") * F.col("_n") - eps)
-    prefix = bounded.where(F.col("_pos") <= F.col("_n") - need + F.lit(1))
-    return prefix.join(index, "_w").where(
-        (F.col("_t") <= F.lit(0.0))
-        | ((F.col("_m") >= F.col("_t") * F.col("_n") - eps) & (F.col("_m") * F.col("_t") <= F.col("_n") + eps))
-    ).select("_qid", "concept_id").distinct()
-
-
-def suggest_target_concepts(
-    source_map: DataFrame, concept: DataFrame, top: int = 3, seed_per_word: int = 256
-) -> DataFrame:
+def _nearest_in_block(top: int):
+    """Compare all word sets of one block of codes with all of one block of concepts."""
+
+    def nearest(codes: pa.Table, concepts: pa.Table) -> pa.Table:
+        if not codes.num_rows or not concepts.num_rows:
+            return pa.table({"set_id": pa.array([], "int64"), "concept_id": pa.array([], "int64"), "similarity": pa.array([], "float64")})
+        # in the order of their ids, so that the first of equal concepts is the one to take
+        concepts = concepts.sort_by("concept_id").combine_chunks()
+        held = concepts["words"].combine_chunks()
+        asked = codes["words"].combine_chunks()
+        held, asked = (x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for x in (held, asked))
+        known = pc.unique(held.flatten())
+        sizes = pc.list_value_length(held).to_numpy()
+        word = pc.index_in(held.flatten(), known).to_numpy()
+        holders = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(word, kind="stable")]
+        by_word = np.split(holders, np.cumsum(np.bincount(word))[:-1])
+        words = pc.fill_null(pc.index_in(asked.flatten(), known), -1).to_numpy()
+        ends = np.cumsum(pc.list_value_length(asked).to_numpy())
+        found = []
+        for at, (end, set_id) in enumerate(zip(ends, codes["set_id"].to_pylist())):
+            own = words[ends[at - 1] if at else 0 : end]
+            lists = [by_word[w] for w in own if w >= 0]
+            if not lists:
+                continue
+            shared = np.bincount(np.concatenate(lists), minlength=len(sizes))
+            similarity = shared / (len(own) + sizes - shared)
+            for _ in range(min(top, len(sizes))):
+                best = similarity.argmax()
+                if similarity[best] <= 0:
+                    break
+                found.append((set_id, best, similarity[best]))
+                similarity[best] = 0
+        set_ids, places, similarities = zip(*found) if found else ((), (), ())
+        return pa.table(
+            {
+                "set_id": pa.array(set_ids, "int64"),
+                "concept_id": concepts["concept_id"].take(pa.array(places, "int64")),
+                "similarity": pa.array(similarities, "float64"),
+            }
+        )
+
+    return nearest
+
+
+def _in_blocks(sets: DataFrame, own: str, other: str, blocks: int, others: int) -> DataFrame:
+    """``sets`` dealt to ``blocks`` blocks, and repeated for each block of the other side."""
+    own_block = F.pmod(F.xxhash64("words"), F.lit(blocks)).cast("int")
+    return sets.withColumn(own, own_block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+
+
+def suggest_target_concepts(source_map: DataFrame, concept: DataFrame, top: int = 3) -> DataFrame:
     """For each unresolved code, the ``top`` valid standard concepts whose names share
     the most words with its description (Jaccard similarity of word sets; ties go to
     the smaller concept id).  Exact.
 
-    Joining every code to every concept that shares a word grows with the square of
-    the data when words are common.  Instead:
-
-    1. each code gets a threshold ``t``: the ``top``-th best similarity among a bounded
-       seed of real candidates (concepts holding its rarest word), which is a lower
-       bound of the true ``top``-th best;
-    2. a concept reaches ``t`` only if it holds at least ``ceil(t * |Q|)`` of the
-       code's ``|Q|`` words, so it must hold one of the code's
-       ``|Q| - ceil(t * |Q|) + 1`` rarest words, and its size ``m`` must lie within
-       ``t * |Q| <= m <= |Q| / t``; only such pairs are generated;
-    3. the generated pairs are scored exactly and ranked.
+    Where words are common, the pairs of codes and concepts that share one grow with the
+    square of the data, so they are never written out.  Codes and concepts are dealt into
+    blocks of bounded size.  Each task compares one block of codes with one of concepts,
+    counts shared words along the lists of concepts that hold each word, and passes on
+    only the ``top`` best of every code.  Equal word sets are compared once.
     """
-    codes, candidates, index = _suggestion_inputs(source_map, concept)
-    pairs = candidate_pairs(codes, candidates, index, top, seed_per_word)
-    ranked = (
-        _score(pairs, codes, candidates)
-        .where(F.col("similarity") > F.lit(0.0))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("_qid").orderBy(*_best_first())).cast("int"))
-        .where(F.col("rank") <= top)
+    codes = unresolved_codes(source_map, concept).withColumn("words", F.array_sort(word_set(F.col("source_code_description"))))
+    codes = materialize(codes.where(F.size("words") > 0), "unresolved_codes")
+    sets = materialize(codes.select("words").distinct().select(F.monotonically_increasing_id().alias("set_id"), "words"), "code_words")
+    valid = concept.where((F.col("standard_concept") == F.lit("S")) & F.col("invalid_reason").isNull() & F.col("concept_id").isNotNull())
+    named = valid.select("concept_id", F.array_sort(word_set(F.col("concept_name"))).alias("words")).where(F.size("words") > 0)
+    # of concepts with equal words, only the first can be among the best
+    first = F.row_number().over(Window.partitionBy("words").orderBy("concept_id"))
+    candidates = materialize(named.withColumn("_n", first).where(F.col("_n") <= top).drop("_n"), "concept_words")
+
+    code_blocks = sets.count() // CODES_IN_BLOCK + 1
+    concept_blocks = candidates.count() // CONCEPTS_IN_BLOCK + 1
+    pair = ["code_block", "concept_block"]
+    best = (
+        _in_blocks(sets, *pair, code_blocks, concept_blocks)
+        .groupBy(*pair)
+        .cogroup(_in_blocks(candidates, *reversed(pair), concept_blocks, code_blocks).groupBy(*pair))
+        .applyInArrow(_nearest_in_block(top), "set_id long, concept_id long, similarity double")
     )
-    return ranked.join(codes.select("_qid", *_CODE), "_qid").select(*_CODE, "rank", "concept_id", "similarity")
+    best_first = Window.partitionBy("set_id").orderBy(F.col("similarity").desc(), "concept_id")
+    ranked = best.withColumn("rank", F.row_number().over(best_first).cast("int")).where(F.col("rank") <= top)
+    ranked = materialize(ranked, "suggested_concepts")
+    return codes.join(sets, "words").join(ranked, "set_id").select(*_CODE, "rank", "concept_id", "similarity")

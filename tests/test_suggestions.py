@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from termsync.operators import suggestions as S
 from termsync.plans import suggestions
+from termsync.schemas import CONCEPT
 from termsync.sources.tables import Tables
+from tests.test_semantics import map_rows
 
 
 def test_domain_prediction_held_out_accuracy(spark, sf001):
@@ -62,3 +66,19 @@ def test_suggest_target_concepts_matches_brute_force(spark, sf001):
         for r in suggestions.suggest_target_concepts(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_suggestions_are_the_same_however_words_are_dealt_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(S, "CODES_IN_BLOCK", 2)
+    monkeypatch.setattr(S, "CONCEPTS_IN_BLOCK", 3)
+    day = dt.date(2024, 1, 1)
+    names = {i: name for i, name in enumerate(["a b", "B a", "a  b b", "a b", "a", "c d e", "x", "c d", None, " "], start=1)}
+    concept = spark.createDataFrame([(i, name, "Drug", "V", "c", "S", str(i), day, day, None) for i, name in names.items()], CONCEPT)
+    texts = {"k1": "b A", "k2": "a b", "k3": "a c", "k4": "none", "k5": "", "k6": "d c e f"}
+    found = S.suggest_target_concepts(map_rows(spark, [(code, "V", text, 0) for code, text in texts.items()]), concept).collect()
+    expected = set()
+    for code, text in texts.items():
+        asked = _words(text)
+        scored = sorted((-len(asked & _words(name)) / len(asked | _words(name)), i) for i, name in names.items() if asked & _words(name))
+        expected |= {("V", code, text, rank, i, -score) for rank, (score, i) in enumerate(scored[:3], start=1)}
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
