@@ -11,13 +11,17 @@ from termsync.operators.records import current_records
 from termsync.operators.skew import salted_lookup_join
 from termsync.sources.workspace import materialize
 
+#: What tells the current version of a record and its drug, besides ``record_id``.
+CODE_COLUMNS = ["loaded_at", "drug_source_value", "local_code", "local_vocabulary_id"]
+
 
 def records_with_drugs(records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> DataFrame:
     """Every current record once for each of its standard drugs, as ``drug_concept_id``.
 
     The drugs of a record come from its drug code, whose smallest concept is ``source_drug``.
     Where that leads to none, they are the targets of its local code in ``map_in_force``; a
-    record without either keeps one row with drug 0.
+    record without either keeps one row with drug 0.  All other columns of ``records`` travel
+    along, so leave out those that are not needed.
     """
     drugs = concept.where((F.col("standard_concept") == "S") & (F.col("domain_id") == "Drug") & (F.col("concept_id") != 0))
     drugs = drugs.select("concept_id").distinct()
@@ -36,11 +40,12 @@ def records_with_drugs(records: DataFrame, concept: DataFrame, concept_relations
         .distinct()
         .join(drugs.withColumnRenamed("concept_id", "local_drug"), "local_drug", "left_semi")
     )
-    current = materialize(normalize_ndc(current_records(records)), "current_drug_records")
+    current = normalize_ndc(current_records(records)).drop("loaded_at", "ndc_layout", "ndc_542")
+    current = materialize(current, "current_drug_records")
     coded = salted_lookup_join(current, by_code, ["ndc_key"])
     # a record whose drug code led to a drug must not match by its local code as well
     coded = coded.withColumn("local_code", F.when(F.col("coded_drug").isNull(), F.col("local_code")))
-    found = salted_lookup_join(materialize(coded, "coded_drug_records"), by_local_code, ["local_code", "local_vocabulary_id"])
+    found = salted_lookup_join(coded, by_local_code, ["local_code", "local_vocabulary_id"], counted=current)
     return found.withColumn("drug_concept_id", F.coalesce("coded_drug", "local_drug", F.lit(0).cast("long"))).drop("coded_drug", "local_drug")
 
 
@@ -48,7 +53,8 @@ def drug_exposures(records: DataFrame, concept: DataFrame, concept_relationship:
     """One row per current record and distinct standard drug (see :func:`records_with_drugs`),
     without an id yet.  An exposure without a positive ``days_supply`` ends on the day it starts.
     """
-    found = records_with_drugs(records, concept, concept_relationship, map_in_force)
+    columns = ["record_id", "person_id", "start_date", "days_supply", "quantity", *CODE_COLUMNS]
+    found = records_with_drugs(records.select(*columns), concept, concept_relationship, map_in_force)
     days = F.when(F.col("days_supply") > 0, F.col("days_supply") - 1).otherwise(0)
     return found.select(
         "record_id",

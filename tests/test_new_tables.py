@@ -58,6 +58,14 @@ def test_exposures_by_drug_code_then_local_code(spark):
     ]
 
 
+def test_exposures_write_only_needed_columns_of_records(spark):
+    concept = concept_rows(spark, [(1, "a", "Drug", "RxNorm", "c", "S", "a")])
+    with workspace.intermediate_folders() as made:
+        drug_exposures(spark.createDataFrame([_record(1, CODE)], DRUG_RECORDS), concept, edge_rows(spark, [(1, 1, "Maps to")]), map_rows(spark, [("x", "L", "d", 1)]))
+    written = [spark.read.parquet(folder).columns for folder in made if "key_counts" not in folder]
+    assert len(written) == 1 and not {"drug_source_name", "recorded_at", "site_id", "ndc_542"} & set(written[0])
+
+
 def test_outdated_targets_move_to_the_next_valid_standard_concepts(spark):
     good = [(i, "n", "Drug", f"V{i}", "c", "S", str(i)) for i in (1, 2, 3)]
     concept = concept_rows(spark, good + [(i, "n", "Drug", "OLD", "c", None, str(i)) for i in (10, 11, 12, 13)])
