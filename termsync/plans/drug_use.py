@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termsync.config import SyncConfig
 from termsync.operators import drug_use as U
 from termsync.operators.ancestors import ingredient_descendants
-from termsync.operators.exposures import records_with_drugs
+from termsync.operators.exposures import CODE_COLUMNS, records_with_drugs
 from termsync.operators.map_quality import current_map_rows
 from termsync.plans.drug_feed import drug_exposure_table
 from termsync.plans.hierarchy import drug_era_table
@@ -30,7 +30,8 @@ def exposure_totals_cube(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     share without any data on single persons."""
     t = Tables(spark, tables_dir)
     in_force = current_map_rows(t.source_to_concept_map, as_of or SyncConfig().resolved_run_date(spark))
-    return U.exposure_totals(records_with_drugs(t.drug_records, t.concept, t.concept_relationship, in_force), _ingredients(t))
+    records = t.drug_records.select("record_id", "person_id", "site_id", "start_date", *CODE_COLUMNS)
+    return U.exposure_totals(records_with_drugs(records, t.concept, t.concept_relationship, in_force), _ingredients(t))
 
 
 def new_user_cohort_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
