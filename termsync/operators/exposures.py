@@ -74,21 +74,20 @@ def drug_eras(exposures: DataFrame, concept: DataFrame, ancestors: DataFrame, ma
 
     A gap runs from the latest end so far to the next start.  ``gap_days`` counts the days of
     the era that no exposure covers.  Exposures with equal dates are counted together first.
+    ``exposures`` is read twice, so it should be a written table.
     """
     ingredients = concept.where(F.col("concept_class_id") == "Ingredient").select(F.col("concept_id").alias("ancestor_concept_id"))
     lookup = ancestors.join(ingredients.distinct(), "ancestor_concept_id", "left_semi").select(
         F.col("descendant_concept_id").alias("drug_concept_id"), F.col("ancestor_concept_id").alias("ingredient")
     )
     start, end = F.col("drug_exposure_start_date"), F.col("drug_exposure_end_date")
-    counted = (
-        exposures.where(F.col("drug_concept_id") != 0)
-        .groupBy("person_id", "drug_concept_id", start.alias("start"), end.alias("end"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    taken = exposures.where(F.col("drug_concept_id") != 0).select("person_id", "drug_concept_id", start.alias("start"), end.alias("end"))
+    # everything from here on happens within a person and ingredient, so rows are moved only once
     dated = (
-        salted_lookup_join(materialize(counted, "counted_exposures"), lookup.distinct(), ["drug_concept_id"], "inner")
+        salted_lookup_join(taken, lookup.distinct(), ["drug_concept_id"], "inner")
+        .repartition("person_id", "ingredient")
         .groupBy("person_id", "ingredient", "start", "end")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     in_order = Window.partitionBy("person_id", "ingredient").orderBy("start", "end")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -132,6 +132,15 @@ def test_eras_join_exposures_across_gaps_of_thirty_days(spark):
     ]
 
 
+def test_eras_move_the_rows_of_a_person_only_once(spark, capsys):
+    exposures = spark.createDataFrame(
+        [(7, 1, DAY, DAY)], "person_id long, drug_concept_id long, drug_exposure_start_date date, drug_exposure_end_date date"
+    )
+    concept = concept_rows(spark, [(1, "i", "Drug", "V", "Ingredient", "S", "1")])
+    drug_eras(exposures, concept, spark.createDataFrame([(1, 1)], "ancestor_concept_id long, descendant_concept_id long")).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(person_id") == 1
+
+
 def test_shared_folder_has_to_be_named(monkeypatch):
     class Context:
         master = "spark://host:7077"
