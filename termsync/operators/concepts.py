@@ -264,8 +264,8 @@ def sync_concept_table(
     ``remaining``, ``inserts``, ``updates``, ``changes``).  The post-delete table and
     the resolved map rows are each used by several steps, so they are written to the
     shared folder once instead of being recomputed (each is a shuffle join).  Inserts
-    are fixed once their ids are assigned, updates are written, and the change set is
-    checked for conflicts before it is merged.
+    are fixed once their ids are assigned, updates are written, and they are checked for
+    conflicts before they are merged.
     """
     start = next_concept_id_value(concept, cfg.id_floor)
     stale = stale_concepts(concept, source_map, cfg)
@@ -274,7 +274,8 @@ def sync_concept_table(
     inserts = inserts_after_delete(remaining, source_map, start, cfg, resolved)
     updates = materialize(updates_after_delete(remaining, source_map, cfg, resolved), "sync_updates")
     changes = inserts.unionByName(updates)
-    merged = merge_concepts(remaining, changes, check=True)
+    # fresh ids are above all ids of the table, so only updates can replace rows or conflict
+    merged = merge_concepts(remaining, updates, check=True).unionByName(inserts)
     return merged, {
         "stale": stale,
         "remaining": remaining,

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from termsync.operators.concepts import MergeConflictError
+from termsync.operators.concepts import MergeConflictError, sync_concept_table
 from termsync.operators.exposures import drug_eras, drug_exposures
 from termsync.operators.map_refresh import refreshed_map
 from termsync.plans import sync
@@ -175,3 +175,14 @@ def test_sync_that_stops_on_a_conflict_leaves_no_folders(spark):
             spark, vocab_rows(spark, [("STD", "Std", "external")]), known, edge_rows(spark, []), torn, workspace.new_work_dir(spark, "sync")
         )
     assert folders() == before
+
+
+def test_new_concepts_are_not_looked_up_among_old_ones(spark, capsys):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # to see whole paths
+    try:
+        merged, _ = sync_concept_table(concept_rows(spark, standard(spark)), map_rows(spark, [("k", "CH_X", "d", 10)]))
+        merged.explain()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    # once for the rows and once for the sizes of their partitions
+    assert capsys.readouterr().out.count("/dense_ids/") == 2
