@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsync.config import ID_FLOOR, SyncConfig
@@ -79,9 +79,10 @@ def _publish(spark, vocabulary, concept, concept_relationship, source_map, out_r
     write_snapshot_table(folder, "concept", new_concept)
     written = snapshot_tables(spark, folder)
     merged = written.concept
-    kept_edges = purge_relationships(concept_relationship, merged, cfg)
-    new_edges = mapping_edges(merged, source_map, cfg)
-    write_snapshot_table(folder, "concept_relationship", kept_edges.unionByName(new_edges))
+    # written one after the other, so that kept and new edges can be counted without a second purge
+    write_snapshot_table(folder, "concept_relationship", purge_relationships(concept_relationship, merged, cfg))
+    n_rel_kept = written.concept_relationship.count() if with_counts else 0
+    write_snapshot_table(folder, "concept_relationship", mapping_edges(merged, source_map, cfg), append=True)
     commit_snapshot(spark, folder, SYNCED_TABLES)
 
     outcome = SyncOutcome(folder)
@@ -93,15 +94,13 @@ def _publish(spark, vocabulary, concept, concept_relationship, source_map, out_r
         n_vocab_in, n_vocab_kept = vocabulary.count(), pruned.count()
         n_vocab_out = written.vocabulary.count()
         n_concept_in, n_concept_kept = concept.count(), parts["remaining"].count()
-        n_rel_in, n_rel_kept = concept_relationship.count(), kept_edges.count()
+        n_rel_in, n_rel_out = concept_relationship.count(), written.concept_relationship.count()
         outcome.counts = {
             "vocabulary": _counts(n_vocab_in, n_vocab_kept, n_vocab_out - n_vocab_kept, 0, n_vocab_out),
             "concept": _counts(
                 n_concept_in, n_concept_kept, parts["inserts"].count(), overwritten.count(), merged.count()
             ),
-            "concept_relationship": _counts(
-                n_rel_in, n_rel_kept, new_edges.count(), 0, written.concept_relationship.count()
-            ),
+            "concept_relationship": _counts(n_rel_in, n_rel_kept, n_rel_out - n_rel_kept, 0, n_rel_out),
         }
     return outcome
 
@@ -367,28 +366,38 @@ def _content(vocabulary: DataFrame, concept: DataFrame, relationship: DataFrame)
         "concept_id", F.xxhash64("vocabulary_id", "concept_code", "concept_name").alias("stands_for")
     ).distinct()
     concepts = concept.withColumn("concept_id", F.when(~custom, F.col("concept_id")))
-    edges = relationship
-    for end in ("concept_id_1", "concept_id_2"):
+    ends = ["concept_id_1", "concept_id_2"]
+    rest = _row_hash([c for c in relationship.columns if c not in ends]).alias("rest")
+    edges = relationship = relationship.select(*ends, rest)
+    for end in ends:
         named = names.select(F.col("concept_id").alias(end), "stands_for")
-        edges = salted_lookup_join(edges, named, [end], "left").withColumn(end, F.coalesce("stands_for", end)).drop("stands_for")
+        edges = salted_lookup_join(edges, named, [end], "left", counted=relationship)
+        edges = edges.withColumn(end, F.coalesce("stands_for", end)).drop("stands_for")
     return _distinct_rows(vocabulary, concepts, edges)
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """Hash of a row.  Hashing skips NULLs, so each column's NULL flag is hashed too."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def _hash_sum(hashes: DataFrame) -> tuple:
+    """Number and sum of the hashes in the only column."""
+    h = F.col(hashes.columns[0]).cast("decimal(38,0)")
+    return tuple(hashes.agg(F.count(h), F.sum(h)).first())
+
+
 def _distinct_rows(*tables: DataFrame) -> tuple:
-    """Row count and hash sum of each table without its repeated rows.  Hashing skips NULLs,
-    so each column's NULL flag is hashed too."""
-    out = []
-    for table in tables:
-        columns = [F.col(c) for c in table.columns]
-        row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns])
-        hashes = table.distinct().select(row_hash.cast("decimal(38,0)").alias("h"))
-        out.append(tuple(hashes.agg(F.count("h"), F.sum("h")).first()))
-    return tuple(out)
+    """Row count and hash sum of each table without its repeated rows, which are told by their
+    hashes, so that no whole rows are moved."""
+    return tuple(_hash_sum(table.select(_row_hash(table.columns)).distinct()) for table in tables)
 
 
 def _changed(before: tuple[DataFrame, ...], after: Tables) -> bool:
-    """Whether any of the three tables differs as a bag."""
-    for old, new in zip(before, (after.vocabulary, after.concept, after.concept_relationship)):
-        if not old.exceptAll(new).isEmpty() or not new.exceptAll(old).isEmpty():
+    """Whether any of the three tables differs as a bag.  Different hash sums prove it without
+    moving rows; only tables with equal sums are compared row by row."""
+    pairs = list(zip(before, (after.vocabulary, after.concept, after.concept_relationship)))
+    for old, new in pairs:
+        if _hash_sum(old.select(_row_hash(old.columns))) != _hash_sum(new.select(_row_hash(old.columns))):
             return True
-    return False
+    return any(not changed_copies(old, new).isEmpty() for old, new in pairs)

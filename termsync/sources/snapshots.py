@@ -40,9 +40,9 @@ def begin_snapshot(root: str, snapshot_id: str | None = None) -> str:
     return f"{root.rstrip('/')}/snapshots/{snapshot_id}"
 
 
-def write_snapshot_table(folder: str, name: str, df: DataFrame) -> None:
-    """Write one table of an uncommitted snapshot."""
-    df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+def write_snapshot_table(folder: str, name: str, df: DataFrame, append: bool = False) -> None:
+    """Write one table of an uncommitted snapshot, or ``append`` further rows to it."""
+    df.write.mode("append" if append else "errorifexists").parquet(f"{folder}/{name}")
 
 
 def commit_snapshot(spark: SparkSession, folder: str, names: list[str]) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -186,3 +187,11 @@ def test_new_concepts_are_not_looked_up_among_old_ones(spark, capsys):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     # once for the rows and once for the sizes of their partitions
     assert capsys.readouterr().out.count("/dense_ids/") == 2
+
+
+def test_copies_of_a_row_count_as_a_change(spark):
+    vocabulary, concept = vocab_rows(spark, [("STD", "Std", "external")]), concept_rows(spark, standard(spark))
+    once, twice = (edge_rows(spark, [(10, 11, "Maps to"), (None, 11, "Maps to")] * n) for n in (1, 2))
+    after = SimpleNamespace(vocabulary=vocabulary, concept=concept, concept_relationship=twice)
+    assert sync._changed((vocabulary, concept, once), after)
+    assert not sync._changed((vocabulary, concept, twice), after)
