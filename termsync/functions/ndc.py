@@ -22,62 +22,78 @@ from termsync.functions.text import strip_ws
 
 INVALID = "invalid"
 
-# Dashed layouts by the lengths of their three digit groups.
-DASHED_LAYOUTS = {"442": "4-4-2", "532": "5-3-2", "541": "5-4-1", "542": "5-4-2"}
 ELEVEN_DIGITS = "11-digit"
 
-_DASHED = r"^[0-9]{4,5}-[0-9]{3,4}-[0-9]{1,2}$"
-_PLAIN = r"^[0-9]{11}$"
-_WIDTHS = (5, 4, 2)
+_PLAIN = "0" * 11
+# Layout by the outline of the code, in which every digit is a 0.
+_LAYOUTS = {
+    _PLAIN: ELEVEN_DIGITS,
+    "0000-0000-00": "4-4-2",
+    "00000-000-00": "5-3-2",
+    "00000-0000-0": "5-4-1",
+    "00000-0000-00": "5-4-2",
+}
+
+
+def _outline(value: Column) -> Column:
+    """``value`` with 0 for every ASCII digit, so that a plain comparison tells its layout."""
+    return F.translate(value, "123456789", "0" * 9)
 
 
 class _Parts:
-    """Row-level pieces of a trimmed code ``value``.
+    """Row-level pieces of a trimmed code ``value`` with the given ``outline``.
 
-    Every output is a single ``CASE`` over two plain tests (eleven digits; dashed
-    groups of an accepted shape).  Keeping the tests flat matters: filters such as
-    ``ndc_key IS NOT NULL`` that Spark infers for joins are pushed below these
-    projections, and nested ``CASE`` expressions would be expanded there branch by
+    Every output is a single flat ``CASE`` that cuts the code at fixed places.  Keeping it flat
+    matters: filters such as ``ndc_key IS NOT NULL`` that Spark infers for joins are pushed
+    below these projections, and nested ``CASE`` expressions would be expanded there branch by
     branch.
     """
 
-    def __init__(self, value: Column):
+    def __init__(self, value: Column, outline: Column):
         self.value = value
-        groups = F.split(value, "-")
-        self.groups = [F.get(groups, i) for i in range(3)]
-        self.shape = F.concat(*[F.length(g).cast("string") for g in self.groups])
-        self.plain = value.rlike(_PLAIN)
-        self.dashed = value.rlike(_DASHED) & F.array_contains(
-            F.array(*[F.lit(k) for k in DASHED_LAYOUTS]), self.shape
-        )
-        self.padded = [F.lpad(g, w, "0") for g, w in zip(self.groups, _WIDTHS)]
-        self.split_plain = [F.substring(value, 1, 5), F.substring(value, 6, 4), F.substring(value, 10, 2)]
+        self.outline = outline
+
+    def _joined(self, dash: str) -> Column:
+        """The code in its 5-4-2 form, with ``dash`` between the groups; NULL if it is invalid."""
+        found = None
+        for outline in _LAYOUTS:
+            widths = [5, 4, 2] if outline == _PLAIN else [len(group) for group in outline.split("-")]
+            gap = 0 if outline == _PLAIN else 1
+            pieces, at = [], 1
+            for i, (width, full) in enumerate(zip(widths, (5, 4, 2))):
+                lead = (dash if i else "") + "0" * (full - width)
+                pieces += [F.lit(lead)] * bool(lead) + [F.substring(self.value, at, width)]
+                at += width + gap
+            fits = self.outline == F.lit(outline)
+            found = F.when(fits, F.concat(*pieces)) if found is None else found.when(fits, F.concat(*pieces))
+        return found
 
     def layout(self) -> Column:
-        names = F.create_map(*[x for k, v in DASHED_LAYOUTS.items() for x in (F.lit(k), F.lit(v))])
-        return (
-            F.when(self.plain, F.lit(ELEVEN_DIGITS))
-            .when(self.dashed, F.try_element_at(names, self.shape))
-            .otherwise(F.lit(INVALID))
-        )
+        found = F
+        for outline, name in _LAYOUTS.items():
+            found = found.when(self.outline == F.lit(outline), F.lit(name))
+        return found.otherwise(F.lit(INVALID))
 
     def form_542(self) -> Column:
-        return F.when(self.plain, F.concat_ws("-", *self.split_plain)).when(
-            self.dashed, F.concat_ws("-", *self.padded)
-        )
+        return self._joined("-")
 
     def key(self) -> Column:
-        return F.when(self.plain, self.value).when(self.dashed, F.concat(*self.padded))
+        return self._joined("")
+
+
+def _parts_of(raw: Column) -> _Parts:
+    value = strip_ws(raw)
+    return _Parts(value, _outline(value))
 
 
 def ndc_layout(raw: Column) -> Column:
     """Layout name of a raw drug code, ``'invalid'`` when it fits none."""
-    return _Parts(strip_ws(raw)).layout()
+    return _parts_of(raw).layout()
 
 
 def ndc_542(raw: Column) -> Column:
     """The 5-4-2 form with dashes, NULL for invalid codes."""
-    return _Parts(strip_ws(raw)).form_542()
+    return _parts_of(raw).form_542()
 
 
 def ndc_key(ndc542: Column) -> Column:
@@ -88,13 +104,14 @@ def ndc_key(ndc542: Column) -> Column:
 def with_ndc_columns(df: DataFrame, raw_col: str = "drug_source_value") -> DataFrame:
     """Add ``ndc_layout``, ``ndc_542`` and ``ndc_key`` computed from ``raw_col``.
 
-    The trimmed code is computed once, as a column, and shared by the three outputs.
+    The trimmed code and its outline are computed once, as columns, and shared by the three outputs.
     """
-    parts = _Parts(F.col("_ndc_value"))
+    parts = _Parts(F.col("_ndc_value"), F.col("_ndc_outline"))
     return (
         df.withColumn("_ndc_value", strip_ws(F.col(raw_col)))
+        .withColumn("_ndc_outline", _outline(F.col("_ndc_value")))
         .withColumn("ndc_layout", parts.layout())
         .withColumn("ndc_542", parts.form_542())
         .withColumn("ndc_key", parts.key())
-        .drop("_ndc_value")
+        .drop("_ndc_value", "_ndc_outline")
     )

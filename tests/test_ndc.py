@@ -29,3 +29,9 @@ def test_layouts(spark, raw, layout, form, key):
     df = spark.createDataFrame([(1, raw)], "record_id bigint, drug_source_value string")
     row = normalize_ndc(df).first()
     assert (row["ndc_layout"], row["ndc_542"], row["ndc_key"]) == (layout, form, key)
+
+
+def test_codes_are_read_without_regular_expressions(spark):
+    df = spark.createDataFrame([("0002-3227-30",)], "drug_source_value string")
+    plan = normalize_ndc(df)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "translate(" in plan and "rlike" not in plan and "split(" not in plan
