@@ -8,6 +8,8 @@ table) are joined to each micro-batch.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +46,19 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+@contextlib.contextmanager
+def _only_batches_with_rows(spark: SparkSession):
+    """Streams started inside the block run no extra micro-batch just to release old state;
+    the next one with rows does that."""
+    name = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stream_map_drug_records(
     records: DataFrame, concept: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -155,8 +170,8 @@ def stream_daily_drug_counts(
     """Daily record counts per drug-code concept by event time.
 
     The watermark trails the newest ``recorded_at`` seen by ``allowed_lateness``;
-    rows later than that may be dropped, and the state of days older than the
-    watermark is released.  The stream counts rows per (day, drug code) without any
+    rows later than that may be dropped, and the next micro-batch releases the state of
+    days older than the watermark.  The stream counts rows per (day, drug code) without any
     join; each micro-batch then maps its updated counts, which are few, to the
     concepts of their codes (a concept's records are exactly those whose code is the
     concept's code) and upserts them by (day, concept).  Read the table with
@@ -164,9 +179,8 @@ def stream_daily_drug_counts(
     """
     spark = records.sparkSession
     table = UpsertLog(spark, target_root, ["day", "drug_concept_id"])
-    keyed = N.normalize_ndc(
-        records.select("drug_source_value", "recorded_at").withWatermark("recorded_at", allowed_lateness)
-    ).where(F.col("ndc_key").isNotNull())
+    # invalid codes are counted too, as one key a day: to leave them out here would read every code twice
+    keyed = N.normalize_ndc(records.select("drug_source_value", "recorded_at").withWatermark("recorded_at", allowed_lateness))
     counts = keyed.groupBy(F.window("recorded_at", "1 day"), "ndc_key").agg(F.count(F.lit(1)).alias("n_records"))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
@@ -178,7 +192,8 @@ def stream_daily_drug_counts(
         _maybe_compact(table, _DAILY_SCHEMA, epoch_id, compact_every)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
-    return _start(writer, available_now)
+    with _only_batches_with_rows(spark):
+        return _start(writer, available_now)
 
 
 def read_daily_drug_counts(spark: SparkSession, target_root: str) -> DataFrame:

@@ -105,6 +105,15 @@ def test_stream_daily_counts_keep_on_time_rows(spark):
     assert got == {(dt.date(2024, 1, 1), 500): 4, (dt.date(2024, 1, 3), 501): 1, (dt.date(2023, 12, 30), 500): 1}
 
 
+def test_daily_counts_run_one_micro_batch_per_delivery(spark):
+    landing, target, ckpt = _folders()
+    for batch in (FIRST, SECOND):
+        _deliver(spark, landing, batch)
+        DS.stream_daily_drug_counts(DS.read_drug_record_stream(spark, landing), _concepts(spark), target, ckpt).awaitTermination()
+    assert len(os.listdir(os.path.join(target, "epochs"))) == 2
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
+
+
 def test_latest_versions_with_compaction_after_every_epoch(spark):
     landing, target, ckpt = _folders()
     for batch in (FIRST, SECOND):
