@@ -20,7 +20,7 @@ from termsync.operators import ndc as N
 from termsync.operators.drug_reports import site_counts
 from termsync.operators.records import current_records
 from termsync.schemas import DRUG_RECORD_COLUMNS, DRUG_RECORDS
-from termsync.streaming.upsert_log import UpsertLog
+from termsync.streaming.upsert_log import TotalsLog, UpsertLog
 
 _MAPPED_COLUMNS = [*DRUG_RECORD_COLUMNS, "ndc_layout", "ndc_542", "ndc_key", "drug_concept_id"]
 
@@ -212,8 +212,8 @@ _SITE_CODE_SCHEMA = T.StructType(
 )
 
 
-def _site_code_table(spark: SparkSession, root: str) -> UpsertLog:
-    return UpsertLog(spark, root, ["site_id", "ndc_layout", "ndc_key"])
+def _site_code_table(spark: SparkSession, root: str) -> TotalsLog:
+    return TotalsLog(spark, root, ["site_id", "ndc_layout", "ndc_key"], ["_n"])
 
 
 def stream_site_match_rate(
@@ -225,23 +225,20 @@ def stream_site_match_rate(
 ) -> StreamingQuery:
     """Running per-site counts of malformed, unmatched and matched codes.
 
-    The stream keeps a running row count per (site, layout, drug code) and upserts
-    the counts each micro-batch changes; no join runs inside the stream.  Reading
-    flags each code as matched or not and folds the counts per site, see
-    :func:`read_site_match_rate`, which takes the concept table.
+    Each micro-batch counts its own rows per (site, layout, drug code) and adds them to
+    the table, so nothing is kept in memory between micro-batches, and a replayed one
+    rewrites its own counts.  Reading flags each code as matched or not and folds the
+    counts per site, see :func:`read_site_match_rate`, which takes the concept table.
     """
-    spark = records.sparkSession
-    table = _site_code_table(spark, target_root)
-    keyed = N.normalize_ndc(records.select("site_id", "drug_source_value"))
-    totals = keyed.groupBy("site_id", "ndc_layout", "ndc_key").agg(F.count(F.lit(1)).alias("_n"))
+    table = _site_code_table(records.sparkSession, target_root)
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        table.write_batch(batch.select("site_id", "ndc_layout", "ndc_key", F.col("_n").cast("bigint")), epoch_id)
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        # a code is sent again and again, so it is read once per site and spelling
+        spelled = batch.groupBy("site_id", "drug_source_value").agg(F.count(F.lit(1)).alias("_n"))
+        table.write_batch(N.normalize_ndc(spelled).select("site_id", "ndc_layout", "ndc_key", "_n"), epoch_id)
         _maybe_compact(table, _SITE_CODE_SCHEMA, epoch_id, compact_every)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    writer = records.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     return _start(writer, available_now)
 
 

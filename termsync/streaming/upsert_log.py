@@ -71,17 +71,17 @@ class UpsertLog:
         names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
         return sorted(int(name) for name in names if name.isdigit())
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         order = self.newest_first + [F.col(_EPOCH).desc()]
         newest = Window.partitionBy(*self.keys).orderBy(*order)
         return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """The current table: the newest row per key."""
-        return self._newest(self._rows(schema)).drop(_EPOCH)
+        """The current table: one row per key."""
+        return self._current(self._rows(schema)).drop(_EPOCH)
 
     def compact(self, schema: T.StructType, epoch_id: int) -> str:
-        """Publish the newest rows of all epochs up to ``epoch_id`` as a base snapshot.
+        """Publish the current rows of all epochs up to ``epoch_id`` as a base snapshot.
 
         Run it between micro-batches.  Epoch folders are left in place; readers skip
         the ones the newest base covers.  If a replayed batch compacts an epoch again, a
@@ -90,7 +90,23 @@ class UpsertLog:
         base = latest_snapshot(self.spark, f"{self.root}/compacted")
         if self._base_epoch(base) >= epoch_id:
             return base
-        folded = self._newest(self._rows(schema, up_to=epoch_id))
+        folded = self._current(self._rows(schema, up_to=epoch_id))
         return publish_snapshot(
             self.spark, f"{self.root}/compacted", {"rows": folded}, snapshot_id=f"{int(epoch_id):012d}-{uuid.uuid4().hex[:8]}"
         )
+
+
+class TotalsLog(UpsertLog):
+    """A table of totals per key, to which every micro-batch adds its own numbers.
+
+    A stream that counts this way needs no running state: what it holds does not grow with the
+    rows seen so far.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], totals: list[str]):
+        super().__init__(spark, root, keys)
+        self.totals = totals
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        added = [F.sum(name).alias(name) for name in self.totals]
+        return rows.groupBy(*self.keys).agg(*added, F.max(_EPOCH).alias(_EPOCH))

@@ -114,6 +114,18 @@ def test_daily_counts_run_one_micro_batch_per_delivery(spark):
     assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
 
 
+def test_site_match_rate_keeps_no_running_state(spark):
+    landing, target, ckpt = _folders()
+    concept = _concepts(spark)
+    for batch in (FIRST, SECOND, FIRST):
+        _deliver(spark, landing, batch)
+        stream = DS.read_drug_record_stream(spark, landing)
+        DS.stream_site_match_rate(stream, target, ckpt, compact_every=1).awaitTermination()
+    expected = drug_reports.site_match_rate(spark.createDataFrame(FIRST + SECOND + FIRST, DRUG_RECORDS), concept)
+    assert _bag(DS.read_site_match_rate(spark, target, concept)) == _bag(expected)
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_latest_versions_with_compaction_after_every_epoch(spark):
     landing, target, ckpt = _folders()
     for batch in (FIRST, SECOND):
