@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsync.operators.drug_reports import standard_drug_targets
@@ -15,13 +15,15 @@ from termsync.sources.workspace import materialize
 CODE_COLUMNS = ["loaded_at", "drug_source_value", "local_code", "local_vocabulary_id"]
 
 
-def records_with_drugs(records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> DataFrame:
+def records_with_drugs(
+    records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame, carried: list[str] | None = None
+) -> DataFrame:
     """Every current record once for each of its standard drugs, as ``drug_concept_id``.
 
     The drugs of a record come from its drug code, whose smallest concept is ``source_drug``.
     Where that leads to none, they are the targets of its local code in ``map_in_force``; a
     record without either keeps one row with drug 0.  All other columns of ``records`` travel
-    along, so leave out those that are not needed.
+    along, or only those in ``carried``, so leave out those that are not needed.
     """
     drugs = concept.where((F.col("standard_concept") == "S") & (F.col("domain_id") == "Drug") & (F.col("concept_id") != 0))
     drugs = drugs.select("concept_id").distinct()
@@ -41,6 +43,8 @@ def records_with_drugs(records: DataFrame, concept: DataFrame, concept_relations
         .join(drugs.withColumnRenamed("concept_id", "local_drug"), "local_drug", "left_semi")
     )
     current = normalize_ndc(current_records(records)).drop("loaded_at", "ndc_layout", "ndc_542")
+    if carried is not None:
+        current = current.select(*carried, "ndc_key", "local_code", "local_vocabulary_id")
     current = materialize(current, "current_drug_records")
     coded = salted_lookup_join(current, by_code, ["ndc_key"])
     # a record whose drug code led to a drug must not match by its local code as well
@@ -49,19 +53,38 @@ def records_with_drugs(records: DataFrame, concept: DataFrame, concept_relations
     return found.withColumn("drug_concept_id", F.coalesce("coded_drug", "local_drug", F.lit(0).cast("long"))).drop("coded_drug", "local_drug")
 
 
+def _last_day() -> Column:
+    return F.date_add("start_date", F.when(F.col("days_supply") > 0, F.col("days_supply") - 1).otherwise(0))
+
+
+def exposure_dates(records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> DataFrame:
+    """The rows of :func:`drug_exposures` with a known drug, by person, drug and dates only.
+
+    That is all that eras need, so nothing else of a record is moved or written.
+    """
+    columns = ["record_id", "person_id", "start_date", "days_supply", *CODE_COLUMNS]
+    carried = ["person_id", "start_date", "days_supply"]
+    found = records_with_drugs(records.select(*columns), concept, concept_relationship, map_in_force, carried)
+    return found.where(F.col("drug_concept_id") != 0).select(
+        "person_id",
+        "drug_concept_id",
+        F.col("start_date").alias("drug_exposure_start_date"),
+        _last_day().alias("drug_exposure_end_date"),
+    )
+
+
 def drug_exposures(records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> DataFrame:
     """One row per current record and distinct standard drug (see :func:`records_with_drugs`),
     without an id yet.  An exposure without a positive ``days_supply`` ends on the day it starts.
     """
     columns = ["record_id", "person_id", "start_date", "days_supply", "quantity", *CODE_COLUMNS]
     found = records_with_drugs(records.select(*columns), concept, concept_relationship, map_in_force)
-    days = F.when(F.col("days_supply") > 0, F.col("days_supply") - 1).otherwise(0)
     return found.select(
         "record_id",
         "person_id",
         "drug_concept_id",
         F.col("start_date").alias("drug_exposure_start_date"),
-        F.date_add("start_date", days).alias("drug_exposure_end_date"),
+        _last_day().alias("drug_exposure_end_date"),
         "days_supply",
         "quantity",
         "drug_source_value",

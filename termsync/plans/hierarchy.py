@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termsync.config import SyncConfig
 from termsync.operators import ancestors as A
 from termsync.operators import graph as G
-from termsync.operators.exposures import drug_eras
-from termsync.plans.drug_feed import drug_exposure_table
+from termsync.operators.exposures import drug_eras, exposure_dates
+from termsync.operators.map_quality import current_map_rows
 from termsync.sources.tables import Tables
-from termsync.sources.workspace import new_work_dir
+from termsync.sources.workspace import materialize, new_work_dir
 
 
 def is_a_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def drug_era_table(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out_dir = out_dir or new_work_dir(spark, "drug_era")
     t = Tables(spark, tables_dir)
     ingredients = A.ingredient_descendants(t.concept, t.concept_relationship)
-    eras = drug_eras(drug_exposure_table(spark, tables_dir), t.concept, ingredients)
+    in_force = current_map_rows(t.source_to_concept_map, SyncConfig().resolved_run_date(spark))
+    exposures = materialize(exposure_dates(t.drug_records, t.concept, t.concept_relationship, in_force), "exposure_dates")
+    eras = drug_eras(exposures, t.concept, ingredients)
     eras.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 

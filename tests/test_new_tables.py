@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from termsync.operators.concepts import MergeConflictError, sync_concept_table
-from termsync.operators.exposures import drug_eras, drug_exposures
+from termsync.operators.exposures import drug_eras, drug_exposures, exposure_dates
 from termsync.operators.map_refresh import refreshed_map
 from termsync.plans import sync
 from termsync.schemas import DRUG_RECORDS
@@ -67,6 +67,20 @@ def test_exposures_write_only_needed_columns_of_records(spark):
     assert len(written) == 1 and not {"drug_source_name", "recorded_at", "site_id", "ndc_542"} & set(written[0])
 
 
+def test_eras_need_only_persons_drugs_and_dates(spark):
+    concept = concept_rows(spark, [(1, "a", "Drug", "RxNorm", "c", "S", "a"), (5, "code", "Drug", "NDC", "c", None, CODE)])
+    tables = concept, edge_rows(spark, [(5, 1, "Maps to")]), map_rows(spark, [("x", "L", "d", 1)])
+    records = spark.createDataFrame([_record(1, CODE), _record(1, CODE, loaded=2), _record(2, None, "x"), _record(3, None)], DRUG_RECORDS)
+    found = exposure_dates(records, *tables)
+    assert found.columns == ["person_id", "drug_concept_id", "drug_exposure_start_date", "drug_exposure_end_date"]
+    known = drug_exposures(records, *tables).where("drug_concept_id != 0").select(*found.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, known.collect())) and known.count() == 2
+    with workspace.intermediate_folders() as made:
+        exposure_dates(records, *tables)
+    written = spark.read.parquet(next(folder for folder in made if "current_drug_records" in folder))
+    assert "record_id" not in written.columns and "drug_source_value" not in written.columns
+
+
 def test_outdated_targets_move_to_the_next_valid_standard_concepts(spark):
     good = [(i, "n", "Drug", f"V{i}", "c", "S", str(i)) for i in (1, 2, 3)]
     concept = concept_rows(spark, good + [(i, "n", "Drug", "OLD", "c", None, str(i)) for i in (10, 11, 12, 13)])
