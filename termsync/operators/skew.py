@@ -60,16 +60,22 @@ def salted_lookup_join(
     how: str = "left",
     partitions: int | None = None,
     counted: DataFrame | None = None,
+    lookup_hint: str | None = None,
 ) -> DataFrame:
     """``big.join(lookup, keys, how)`` for ``how`` in ``inner``/``left``, balanced
     under hot keys.  Output columns: those of ``big``, then the non-key columns of
     ``lookup``.
 
     ``counted`` has the keys of ``big`` in about the same numbers.  Name the table that ``big``
-    comes from if counting ``big`` itself would run a join twice."""
+    comes from if counting ``big`` itself would run a join twice.
+
+    ``lookup_hint`` is Spark's join hint for the lookup side.  With ``"merge"`` it is never
+    broadcast, which suits a large lookup that many small batches use in turn."""
     if how not in ("inner", "left"):
         raise ValueError("salted_lookup_join supports inner and left joins")
     p = partitions or max(1, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     left, right = salted_sides(big, lookup, keys, p, counted)
+    if lookup_hint:
+        right = right.hint(lookup_hint)
     extra = [c for c in lookup.columns if c not in keys]
     return left.join(right, [*keys, "_salt"], how).select(*big.columns, *extra)

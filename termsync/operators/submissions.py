@@ -36,7 +36,8 @@ def standard_concept_ids(concept: DataFrame) -> DataFrame:
 def with_status(submissions: DataFrame, concept: DataFrame) -> DataFrame:
     """Add ``status`` to every submission."""
     standard = standard_concept_ids(concept).select(F.col("_std_id").alias("target_concept_id"), F.lit(True).alias("_std"))
-    joined = salted_lookup_join(submissions, standard, ["target_concept_id"], "left")
+    # the ids of all standard concepts would pass through the driver for every batch of submissions
+    joined = salted_lookup_join(submissions, standard, ["target_concept_id"], "left", lookup_hint="merge")
     status = (
         F.when(is_blank(F.col("source_value")), F.lit(MISSING_SOURCE))
         .when(F.col("target_concept_id").isNull(), F.lit(MISSING_TARGET))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from termsync.operators.submissions import validate_mappings
 from termsync.plans import submissions
 from termsync.plans.sql import expected_sql
 from tests.helpers import assert_same_bag, spark_rows, sql_rows
@@ -41,3 +42,11 @@ def test_approx_distinct_codes_per_vocabulary(spark, duck001, sf001):
             assert got[vocab] == n
         else:
             assert abs(got[vocab] - n) <= 0.05 * n
+
+
+def test_standard_concepts_are_not_sent_through_the_driver(spark):
+    sent = spark.createDataFrame([(1, "a", 7), (2, "b", 8), (3, " ", 7)], "submission_id long, source_value string, target_concept_id long")
+    concept = spark.createDataFrame([(7, "S"), (8, None)], "concept_id long, standard_concept string")
+    found = validate_mappings(sent, concept)
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["submission_id"], r["status"]) for r in found.collect()) == [(1, "valid"), (2, "not_standard"), (3, "missing_source")]
