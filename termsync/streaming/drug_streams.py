@@ -48,15 +48,18 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 
 @contextlib.contextmanager
 def _only_batches_with_rows(spark: SparkSession):
-    """Streams started inside the block run no extra micro-batch just to release old state;
-    the next one with rows does that."""
-    name = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "false")
+    """Streams started inside the block run no extra micro-batch just to release old state; the
+    next one with rows does that.  Having one stateful step, they also judge late rows by the
+    newest watermark, not by the one before it, as if the extra micro-batch had run."""
+    names = ["spark.sql.streaming.noDataMicroBatches.enabled", "spark.sql.streaming.statefulOperator.allowMultiple"]
+    before = {name: spark.conf.get(name) for name in names}
     try:
+        for name in names:
+            spark.conf.set(name, "false")
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stream_map_drug_records(
