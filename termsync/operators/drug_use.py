@@ -144,8 +144,9 @@ def frequent_sequences(eras: DataFrame, least_persons: int = 10, least_share: fl
     # the share as a fraction of whole numbers, so that no rounding decides
     enough = (F.col("n_persons") >= least_persons) & (F.col("n_persons") * 10_000 >= round(least_share * 10_000) * persons)
 
+    # each usual ingredient takes its share of all persons, so there are few, and the starts stay where they are
     usual = starts.groupBy("next").agg(F.count(F.lit(1)).alias("n_persons")).where(enough).select("next")
-    starts = materialize(starts.join(usual, "next", "left_semi"), "frequent_starts")
+    starts = materialize(starts.join(F.broadcast(usual), "next", "left_semi"), "frequent_starts")
     reached = starts.select("person_id", F.array("next").alias("ingredients"), F.col("start").alias("reached"))
     pairs, found = None, []
     while True:

@@ -15,16 +15,9 @@ from termsync.sources.workspace import materialize
 CODE_COLUMNS = ["loaded_at", "drug_source_value", "local_code", "local_vocabulary_id"]
 
 
-def records_with_drugs(
-    records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame, carried: list[str] | None = None
-) -> DataFrame:
-    """Every current record once for each of its standard drugs, as ``drug_concept_id``.
-
-    The drugs of a record come from its drug code, whose smallest concept is ``source_drug``.
-    Where that leads to none, they are the targets of its local code in ``map_in_force``; a
-    record without either keeps one row with drug 0.  All other columns of ``records`` travel
-    along, or only those in ``carried``, so leave out those that are not needed.
-    """
+def _drugs_of_codes(concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The standard drugs (``coded_drug``) and smallest concept (``source_drug``) of each drug code,
+    and the standard drugs of each local code (``local_drug``)."""
     drugs = concept.where((F.col("standard_concept") == "S") & (F.col("domain_id") == "Drug") & (F.col("concept_id") != 0))
     drugs = drugs.select("concept_id").distinct()
     codes = ndc_concepts(concept)
@@ -42,9 +35,19 @@ def records_with_drugs(
         .distinct()
         .join(drugs.withColumnRenamed("concept_id", "local_drug"), "local_drug", "left_semi")
     )
+    return by_code, by_local_code
+
+
+def records_with_drugs(records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> DataFrame:
+    """Every current record once for each of its standard drugs, as ``drug_concept_id``.
+
+    The drugs of a record come from its drug code, whose smallest concept is ``source_drug``.
+    Where that leads to none, they are the targets of its local code in ``map_in_force``; a
+    record without either keeps one row with drug 0.  All other columns of ``records`` travel
+    along, so leave out those that are not needed.
+    """
+    by_code, by_local_code = _drugs_of_codes(concept, concept_relationship, map_in_force)
     current = normalize_ndc(current_records(records)).drop("loaded_at", "ndc_layout", "ndc_542")
-    if carried is not None:
-        current = current.select(*carried, "ndc_key", "local_code", "local_vocabulary_id")
     current = materialize(current, "current_drug_records")
     coded = salted_lookup_join(current, by_code, ["ndc_key"])
     # a record whose drug code led to a drug must not match by its local code as well
@@ -60,14 +63,23 @@ def _last_day() -> Column:
 def exposure_dates(records: DataFrame, concept: DataFrame, concept_relationship: DataFrame, map_in_force: DataFrame) -> DataFrame:
     """The rows of :func:`drug_exposures` with a known drug, by person, drug and dates only.
 
-    That is all that eras need, so nothing else of a record is moved or written.
+    That is all that eras need, so nothing else of a record is moved or written.  Local codes are
+    looked up first, for the records that have one; the rest meet them at the drug codes.
     """
-    columns = ["record_id", "person_id", "start_date", "days_supply", *CODE_COLUMNS]
-    carried = ["person_id", "start_date", "days_supply"]
-    found = records_with_drugs(records.select(*columns), concept, concept_relationship, map_in_force, carried)
-    return found.where(F.col("drug_concept_id") != 0).select(
+    by_code, by_local_code = _drugs_of_codes(concept, concept_relationship, map_in_force)
+    local = ["local_code", "local_vocabulary_id"]
+    current = normalize_ndc(current_records(records.select("record_id", "person_id", "start_date", "days_supply", *CODE_COLUMNS)))
+    current = materialize(current.select("person_id", "start_date", "days_supply", "ndc_key", *local), "current_drug_records")
+    has_local = F.col("local_code").isNotNull() & F.col("local_vocabulary_id").isNotNull()
+    local_drugs = by_local_code.groupBy(*local).agg(F.collect_set("local_drug").alias("local_drugs"))
+    known = salted_lookup_join(current.where(has_local), local_drugs, local).drop(*local)
+    known = known.unionByName(current.where(~has_local).drop(*local), allowMissingColumns=True)
+    found = salted_lookup_join(known, by_code.select("ndc_key", "coded_drug"), ["ndc_key"], counted=current)
+    # a record whose drug code leads to a drug does not match by its local code as well
+    drugs = F.when(F.col("coded_drug").isNotNull(), F.array("coded_drug")).otherwise(F.col("local_drugs"))
+    return found.select(
         "person_id",
-        "drug_concept_id",
+        F.explode(drugs).alias("drug_concept_id"),
         F.col("start_date").alias("drug_exposure_start_date"),
         _last_day().alias("drug_exposure_end_date"),
     )

@@ -81,6 +81,18 @@ def test_eras_need_only_persons_drugs_and_dates(spark):
     assert "record_id" not in written.columns and "drug_source_value" not in written.columns
 
 
+def test_only_records_with_a_local_code_are_moved_to_look_it_up(spark, capsys):
+    concept = concept_rows(spark, [(i, "a", "Drug", "RxNorm", "c", "S", str(i)) for i in (1, 2, 3)] + [(5, "code", "Drug", "NDC", "c", None, CODE)])
+    records = [_record(1, CODE, "x"), _record(2, CODE), _record(3, None, "x"), _record(4, None, "x", None), _record(5, None, "gone"), _record(6, None)]
+    tables = concept, edge_rows(spark, [(5, 1, "Maps to")]), map_rows(spark, [("x", "L", "d", 2), ("x", "L", "d", 3)])
+    found = exposure_dates(spark.createDataFrame(records, DRUG_RECORDS), *tables)
+    assert sorted(r["drug_concept_id"] for r in found.collect()) == [1, 1, 2, 3]
+    found.explain()
+    plan = capsys.readouterr().out
+    with_code, without = plan[plan.index("Union") :].split("FileScan parquet", 2)[1:]
+    assert "IsNotNull(local_code)" in with_code and "IsNull(local_code)" in without
+
+
 def test_outdated_targets_move_to_the_next_valid_standard_concepts(spark):
     good = [(i, "n", "Drug", f"V{i}", "c", "S", str(i)) for i in (1, 2, 3)]
     concept = concept_rows(spark, good + [(i, "n", "Drug", "OLD", "c", None, str(i)) for i in (10, 11, 12, 13)])
