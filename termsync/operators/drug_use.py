@@ -89,12 +89,25 @@ def exposure_totals(records: DataFrame, ingredients: DataFrame) -> DataFrame:
     )
 
 
+def observation_periods(records: DataFrame) -> DataFrame:
+    """Per person, the first and the last day on which a current record starts.
+
+    Given its own result it returns that, so a job that needs the periods twice can write them once.
+    """
+    if "seen_from" in records.columns:
+        return records
+    current = current_records(records.select("record_id", "loaded_at", "person_id", "start_date"))
+    return current.groupBy("person_id").agg(F.min("start_date").alias("seen_from"), F.max("start_date").alias("seen_to"))
+
+
 def new_user_cohorts(eras: DataFrame, records: DataFrame, days_before: int = 365) -> DataFrame:
     """Per ingredient, the persons whose first era of it starts at least ``days_before`` days
-    after their earliest current record of any kind."""
-    first = eras.groupBy("person_id", "drug_concept_id").agg(F.min(F.struct("drug_era_start_date", "drug_era_end_date")).alias("era"))
-    seen = current_records(records.select("record_id", "loaded_at", "person_id", "start_date"))
-    seen = seen.groupBy("person_id").agg(F.min("start_date").alias("seen_from"))
+    after their earliest current record of any kind.  ``records`` may be given as their
+    :func:`observation_periods`."""
+    # all of a person's eras go to one place, where they also meet the person's earliest record
+    known = eras.where(F.col("person_id").isNotNull()).repartition("person_id")
+    first = known.groupBy("person_id", "drug_concept_id").agg(F.min(F.struct("drug_era_start_date", "drug_era_end_date")).alias("era"))
+    seen = observation_periods(records).select("person_id", "seen_from")
     start = F.col("era.drug_era_start_date")
     return (
         first.join(seen, "person_id")
@@ -113,9 +126,10 @@ def persistence_curves(cohorts: DataFrame, records: DataFrame, quiet_days: int =
 
     A person stops at the end of the era if the data go on for ``quiet_days`` after it; else it
     is not known when they stop.  Persons are counted per ingredient and number of days first,
-    so the running totals see one row for each.
+    so the running totals see one row for each.  ``records`` may be given as their
+    :func:`observation_periods`.
     """
-    last_day = current_records(records.select("record_id", "loaded_at", "start_date")).agg(F.max("start_date")).scalar()
+    last_day = observation_periods(records).agg(F.max("seen_to")).scalar()
     days = F.datediff("cohort_end_date", "cohort_start_date") + 1
     stops = (F.datediff(last_day, F.col("cohort_end_date")) >= quiet_days).cast("long")
     counted = cohorts.groupBy(F.col("cohort_definition_id").alias("ingredient_concept_id"), days.alias("days")).agg(

@@ -34,18 +34,21 @@ def exposure_totals_cube(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     return U.exposure_totals(records_with_drugs(records, t.concept, t.concept_relationship, in_force), _ingredients(t))
 
 
-def new_user_cohort_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def new_user_cohort_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None, periods: DataFrame | None = None) -> DataFrame:
     """Write the cohorts that drug studies start from: for every ingredient, the persons who first
-    take it after at least a year of earlier records."""
+    take it after at least a year of earlier records.  ``periods`` are the observation periods of
+    the drug records, if they are known already."""
     out_dir = out_dir or new_work_dir(spark, "cohort")
-    cohorts = U.new_user_cohorts(drug_era_table(spark, tables_dir), Tables(spark, tables_dir).drug_records)
+    records = Tables(spark, tables_dir).drug_records if periods is None else periods
+    cohorts = U.new_user_cohorts(drug_era_table(spark, tables_dir), records)
     cohorts.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 
 def drug_persistence_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What share of an ingredient's new users still take it after any number of days."""
-    return U.persistence_curves(new_user_cohort_table(spark, tables_dir), Tables(spark, tables_dir).drug_records)
+    periods = materialize(U.observation_periods(Tables(spark, tables_dir).drug_records), "observation_periods")
+    return U.persistence_curves(new_user_cohort_table(spark, tables_dir, periods=periods), periods)
 
 
 def frequent_drug_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,6 +102,18 @@ def test_new_users_have_a_year_of_earlier_records(spark):
     assert sorted(map(tuple, found)) == [(7, 1, day(365), day(400)), (8, 2, day(500), day(500))]
 
 
+def test_cohorts_move_the_eras_of_a_person_only_once(spark, capsys):
+    seen = records(spark, [(1, 1, 0, 0), (2, 2, 0, 0), (2, 2, -900, -1), (3, None, 9, 0)])
+    periods = drug_use.observation_periods(seen)
+    assert {tuple(r) for r in periods.collect()} == {(1, day(0), day(0)), (2, day(0), day(0)), (None, day(9), day(9))}
+    drug_eras = eras(spark, [(1, 7, 365, 400), (2, 7, 364, 400), (None, 7, 800, 810)])
+    found = drug_use.new_user_cohorts(drug_eras, periods)
+    assert [tuple(r) for r in found.collect()] == [(7, 1, day(365), day(400))]
+    drug_use.new_user_cohorts(drug_eras, spark.createDataFrame([], periods.schema).hint("merge")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(person_id") == 2 and "SortMergeJoin" in plan  # the eras and the periods
+
+
 def test_persistence_allows_for_data_that_end_early(spark):
     schema = "cohort_definition_id long, subject_id long, cohort_start_date date, cohort_end_date date"
     # the last record starts on day 100, so whoever ends after day 70 may go on
